@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-ID_PATTERN = r"^[0-9]{1,26}$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Whole-text patterns; \z (not $) so a trailing line break never matches.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+ID_PATTERN = r"^[0-9]{1,26}\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def empty_to_null(text: Column) -> Column:

@@ -49,8 +49,8 @@ def truncated_percent(part: str, whole: str) -> Column:
 
 
 def format_percent(pct: Column, decimals: int = 3) -> Column:
-    """``pct`` rounded half up and written with ``decimals`` places and a '%' sign."""
-    return F.format_string(f"%.{decimals}f%%", F.round(pct, decimals))
+    """``pct`` rounded half up and written with ``decimals`` places and a '%' sign; NULL stays NULL."""
+    return F.when(pct.isNotNull(), F.format_string(f"%.{decimals}f%%", F.round(pct, decimals)))
 
 
 def exact_sum(values: Column, scale: int = 9) -> Column:

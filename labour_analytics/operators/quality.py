@@ -1,10 +1,9 @@
 """Data-quality operators: label checks, duplicates and join coverage.
 
-Label checks look every category value up in the codebook.  The codebook is
-tiny and fixed, so each of the nine category columns gets a broadcast left
-join against that variable's labels: the lookup runs inside the scan task,
-nothing is shuffled, and the row count never changes because the label list
-is de-duplicated first.
+Label and code checks look values up in the small lookup tables with
+broadcast hash joins: the lookup list is de-duplicated first so a value
+listed twice can never multiply rows, broadcast after checking its size, and
+probed inside each scan task, with nothing of the large table shuffled.
 """
 
 from __future__ import annotations
@@ -15,34 +14,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labour_analytics import schema as S
-from labour_analytics.operators.joins import DIMENSION_MAX_ROWS, fits_broadcast
+from labour_analytics.operators.joins import bounded_broadcast, fits_broadcast
 from labour_analytics.operators.tabulate import n_rows
 
 
-def with_label_flags(
-    df: DataFrame,
-    codebook: DataFrame,
-    columns: Sequence[str] = S.CATEGORY_COLUMNS,
-    max_rows: int = DIMENSION_MAX_ROWS,
+def with_membership_flag(
+    df: DataFrame, column: str | Column, values: DataFrame, name: str
 ) -> DataFrame:
-    """Add ``_label_ok_<column>``: the value is exactly a codebook label of that variable.
+    """Add ``name``: true when ``column`` is one of ``values`` (a one-column table), NULL for NULL."""
+    probe = F.col(column) if isinstance(column, str) else column
+    known = bounded_broadcast(
+        values.select(values.columns[0]).distinct().select(F.col(values.columns[0]).alias(f"_{name}"))
+    )
+    joined = df.join(known, probe == known[f"_{name}"], "left")
+    flag = F.when(probe.isNotNull(), F.col(f"_{name}").isNotNull())
+    return joined.withColumn(name, flag).drop(f"_{name}")
 
-    NULL when the value itself is NULL.
-    """
-    labels = codebook.select("variable", "etiqueta").where(F.col("etiqueta").isNotNull()).distinct()
-    small = fits_broadcast(labels, max_rows)
+
+def with_label_flags(
+    df: DataFrame, codebook: DataFrame, columns: Sequence[str] = S.CATEGORY_COLUMNS
+) -> DataFrame:
+    """Add ``_label_ok_<column>``: the value is exactly a codebook label of that variable."""
     out = df
     for column in columns:
-        known = labels.where(F.col("variable") == column).select(
-            F.col("etiqueta").alias(f"_label_{column}")
-        )
-        if small:
-            known = F.broadcast(known)
-        out = out.join(known, out[column] == known[f"_label_{column}"], "left")
-        out = out.withColumn(
-            f"_label_ok_{column}",
-            F.when(F.col(column).isNotNull(), F.col(f"_label_{column}").isNotNull()),
-        ).drop(f"_label_{column}")
+        labels = codebook.where((F.col("variable") == column) & F.col("etiqueta").isNotNull())
+        out = with_membership_flag(out, column, labels.select("etiqueta"), f"_label_ok_{column}")
     return out
 
 

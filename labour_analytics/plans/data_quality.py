@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from labour_analytics import schema as S
 from labour_analytics.operators import quality as Q
-from labour_analytics.operators.joins import bounded_broadcast
 from labour_analytics.operators.tabulate import n_rows
 from labour_analytics.plans.analyses import _q
 
@@ -43,27 +42,15 @@ def validate_respondents(
     are one scan with broadcast lookups; the repeated-key rule counts keys in
     a second aggregation.
     """
-    codes = bounded_broadcast(
-        provinces.select(F.col("codigo_provincia").alias("_code"))
-        .unionByName(provinces.sparkSession.createDataFrame([(S.NON_DELIMITED_ZONE,)], "_code string"))
-        .where(F.col("_code").isNotNull())
-        .distinct()
-        .select(F.col("_code"), F.lit(True).alias("_province_ok"))
-    )
-    canton_ids = bounded_broadcast(
-        cantons.where(F.col("idCanton").isNotNull())
-        .select(F.col("idCanton").alias("_canton"))
-        .distinct()
-        .select("_canton", F.lit(True).alias("_canton_ok"))
-    )
-    checked = (
-        respondents.join(codes, respondents["provincia"] == codes["_code"], "left")
-        .join(canton_ids, F.col("canton") == F.col("_canton"), "left")
+    codes = provinces.select("codigo_provincia").unionByName(
+        provinces.sparkSession.createDataFrame([(S.NON_DELIMITED_ZONE,)], "codigo_provincia string")
     )
+    checked = Q.with_membership_flag(respondents, "provincia", codes, "_province_ok")
+    checked = Q.with_membership_flag(checked, "canton", cantons.select("idCanton"), "_canton_ok")
     checked = Q.with_label_flags(checked, codebook)
     counts = checked.agg(
-        F.count_if(F.col("_province_ok").isNull()).alias("provincia_desconocida"),
-        F.count_if(F.col("_canton_ok").isNull()).alias("canton_desconocido"),
+        F.count_if(~F.coalesce(F.col("_province_ok"), F.lit(False))).alias("provincia_desconocida"),
+        F.count_if(~F.coalesce(F.col("_canton_ok"), F.lit(False))).alias("canton_desconocido"),
         F.count_if(Q.unknown_label()).alias("etiqueta_desconocida"),
         F.count_if(F.col("condicion_actividad").isNull()).alias("condicion_nula"),
         F.count_if(F.col("ingreso_laboral") == S.INCOME_SENTINEL).alias("ingreso_centinela"),

@@ -29,6 +29,7 @@ late files are applied whatever their delay: no watermark drops anything.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +56,18 @@ DEDUP_COLUMNS = ["id_linea", "archivo", "num_linea", "texto"]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A cluster must name one; only a local session without it gets a fresh
+    folder of its own.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="labour-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -193,3 +193,24 @@ def employed_year_province_as_published(spark: SparkSession, tables_dir: str) ->
 def province_employed_by_gender_as_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As published: every respondent with a known status counts as employed."""
     return A.province_employed_by_gender(survey(spark, tables_dir), as_published=True)
+
+
+def publish_survey_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the prepared survey and every analysis; one row per written table.
+
+    Outputs go to a new folder under the cluster's shared checkpoint folder;
+    each row gives the table's name, folder and row count.
+    """
+    from labour_analytics.plans.publish import publish_survey_results as publish
+    from labour_analytics.streaming.deliveries import new_run_folder
+
+    out_dir = new_run_folder(spark, "publish_survey_results")
+    written = publish(
+        spark,
+        tables.respondents(spark, tables_dir),
+        tables.cantons(spark, tables_dir),
+        tables.provinces(spark, tables_dir),
+        out_dir,
+    )
+    index = [(name, path, spark.read.parquet(path).count()) for name, path in written]
+    return spark.createDataFrame(index, "tabla string, ruta string, filas long")

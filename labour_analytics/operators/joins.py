@@ -19,9 +19,18 @@ from pyspark.sql import functions as F
 DIMENSION_MAX_ROWS = 200_000
 
 
+# Size proofs already made in this process, by (session, plan, bound).  Reading
+# the same dimension files again reuses the proof instead of counting again; a
+# dimension rewritten in place is re-checked by a new session.
+_PROVEN: dict[tuple[int, int, int], bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _PROVEN:
+        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _PROVEN[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:

@@ -202,7 +202,7 @@ def publish_survey_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     each row gives the table's name, folder and row count.
     """
     from labour_analytics.plans.publish import publish_survey_results as publish
-    from labour_analytics.streaming.deliveries import new_run_folder
+    from labour_analytics.checkpoints import new_run_folder
 
     out_dir = new_run_folder(spark, "publish_survey_results")
     written = publish(

@@ -29,15 +29,13 @@ late files are applied whatever their delay: no watermark drops anything.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from labour_analytics import schema as S
+from labour_analytics.checkpoints import checkpoint_root, new_run_folder
 from labour_analytics.operators import deliveries as D
 from labour_analytics.operators.joins import bounded_broadcast
 
@@ -55,27 +53,6 @@ WAVE = ["anio", "mes"]
 DEDUP_COLUMNS = ["id_linea", "archivo", "num_linea", "texto"]
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    A cluster must name one; only a local session without it gets a fresh
-    folder of its own.
-    """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="labour-checkpoints-"))
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
-
-
-def new_run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's tables and checkpoints under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def read_delivery_stream(
     spark: SparkSession,
     landing_dir: str,

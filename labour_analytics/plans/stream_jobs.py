@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labour_analytics.checkpoints import new_run_folder
 from labour_analytics.sources import tables
 from labour_analytics.streaming import deliveries as SD
 
 
 def _run_ingest(spark: SparkSession, tables_dir: str, name: str) -> str:
-    run = SD.new_run_folder(spark, name)
+    run = new_run_folder(spark, name)
     lines = SD.read_delivery_stream(spark, tables_dir, "survey_lines.parquet")
     started = SD.start_delivery_ingest(
         lines,
@@ -45,7 +46,7 @@ def stream_wave_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First copy of every line text within its file after streaming every line."""
-    run = SD.new_run_folder(spark, "stream_dedup_lines")
+    run = new_run_folder(spark, "stream_dedup_lines")
     lines = SD.read_delivery_stream(spark, tables_dir, "survey_lines.parquet")
     SD.start_line_dedup(lines, f"{run}/lines", f"{run}/checkpoint").awaitTermination()
     return SD.first_copies(spark, f"{run}/lines")

@@ -35,7 +35,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from labour_analytics import schema as S
-from labour_analytics.checkpoints import checkpoint_root, new_run_folder
 from labour_analytics.operators import deliveries as D
 from labour_analytics.operators.joins import bounded_broadcast
 

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labour_analytics import schema as S
+from labour_analytics.checkpoints import new_run_folder
 from labour_analytics.operators import deliveries as D
 from labour_analytics.sources import tables
 from labour_analytics.streaming import deliveries as SD
@@ -61,7 +62,7 @@ def _ingest(spark, landing, run, codebook):
 def test_ingest_matches_batch_across_restart(spark, sf001, staged):
     files, landing = staged
     codebook = tables.codebook(spark, sf001)
-    run = SD.new_run_folder(spark, "test-ingest")
+    run = new_run_folder(spark, "test-ingest")
     half = len(files) // 2
     _stage(sf001, landing, files[:half])
     _ingest(spark, landing, run, codebook)
@@ -86,7 +87,7 @@ def test_ingest_matches_batch_across_restart(spark, sf001, staged):
 def test_replaying_a_batch_does_not_double(spark, sf001, staged):
     files, landing = staged
     codebook = tables.codebook(spark, sf001)
-    run = SD.new_run_folder(spark, "test-replay")
+    run = new_run_folder(spark, "test-replay")
     if not os.listdir(landing):
         _stage(sf001, landing, files)
     _ingest(spark, landing, run, codebook)
@@ -100,7 +101,7 @@ def test_line_dedup_keeps_first_copy(spark, sf001, staged):
     files, landing = staged
     if len(os.listdir(landing)) < len(files):
         _stage(sf001, landing, files)
-    run = SD.new_run_folder(spark, "test-dedup")
+    run = new_run_folder(spark, "test-dedup")
     lines = SD.read_delivery_stream(spark, landing, max_files_per_trigger=6)
     SD.start_line_dedup(lines, f"{run}/lines", f"{run}/cp").awaitTermination()
     got = SD.first_copies(spark, f"{run}/lines")

@@ -386,3 +386,56 @@ PROVINCE_PROFILE_SQL = _with_survey(
   COUNT(*) FILTER (WHERE nivel_de_instruccion = {_q(S.LITERACY_CENTRE)}) AS n_literacy
 FROM survey GROUP BY provincia"""
 )
+
+
+def informality_by_province_year(survey: DataFrame) -> DataFrame:
+    """Informal-sector share of employed respondents with a listed sector, per (year, province)."""
+    sector = F.col("sectorizacion")
+    counts = survey.where(C.employed()).groupBy("anio", "provincia").agg(
+        F.count_if(sector.isin(*S.SECTOR_LABELS)).alias("n_sector"),
+        F.count_if(sector == S.INFORMAL).alias("n_informal"),
+    )
+    return counts.withColumn("pct_informal", percent(F.col("n_informal"), F.col("n_sector"))).orderBy(
+        "anio", F.col("provincia").asc_nulls_last()
+    )
+
+
+INFORMALITY_BY_PROVINCE_YEAR_SQL = _with_survey(
+    f"""SELECT anio, provincia,
+  COUNT(*) FILTER (WHERE {_in('sectorizacion', S.SECTOR_LABELS)}) AS n_sector,
+  COUNT(*) FILTER (WHERE sectorizacion = {_q(S.INFORMAL)}) AS n_informal,
+  {_pct_sql(f"COUNT(*) FILTER (WHERE sectorizacion = {_q(S.INFORMAL)})",
+            f"COUNT(*) FILTER (WHERE {_in('sectorizacion', S.SECTOR_LABELS)})")} AS pct_informal
+FROM survey WHERE condicion_actividad IS NOT NULL AND NOT {UNEMPLOYED_SQL}
+GROUP BY anio, provincia"""
+)
+
+
+def weighted_status_share_by_year(survey: DataFrame) -> DataFrame:
+    """Each activity status as a percentage of its year's population (expansion factors).
+
+    Only rows with a listed status and a known weight count; weights are summed exactly.
+    """
+    status = F.col("condicion_actividad")
+    weights = (
+        survey.where(status.isin(*S.STATUS_LABELS) & F.col("factor_expansion").isNotNull())
+        .groupBy("anio", "condicion_actividad")
+        .agg(exact_sum(F.col("factor_expansion")).alias("poblacion"))
+    )
+    total = F.sum("poblacion").over(Window.partitionBy("anio"))
+    return weights.withColumn(
+        "pct", F.try_divide(F.lit(100.0) * F.col("poblacion"), total)
+    ).orderBy("anio", "condicion_actividad")
+
+
+WEIGHTED_STATUS_SHARE_BY_YEAR_SQL = _with_survey(
+    f""", w AS (
+  SELECT anio, condicion_actividad, {_exact_sum_sql('factor_expansion')} AS poblacion
+  FROM survey WHERE {_in('condicion_actividad', S.STATUS_LABELS)} AND factor_expansion IS NOT NULL
+  GROUP BY anio, condicion_actividad
+)
+SELECT anio, condicion_actividad, poblacion,
+  CASE WHEN SUM(poblacion) OVER (PARTITION BY anio) = 0 THEN NULL
+       ELSE 100.0::DOUBLE * poblacion / SUM(poblacion) OVER (PARTITION BY anio) END AS pct
+FROM w"""
+)

@@ -76,6 +76,8 @@ SURVEY_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "income_deciles_by_year": I.income_deciles_by_year,
     "ethnicity_by_year": I.ethnicity_by_year,
     "province_profile": I.province_profile,
+    "informality_by_province_year": I.informality_by_province_year,
+    "weighted_status_share_by_year": I.weighted_status_share_by_year,
     "approx_median_income_by_province": X.approx_median_income_by_province,
     "approx_income_quantiles_by_sector": X.approx_income_quantiles_by_sector,
 }

@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labour_analytics import schema as S
 from labour_analytics.operators import deliveries as D
-from labour_analytics.operators.joins import bounded_broadcast
+from labour_analytics.operators.joins import DIMENSION_MAX_ROWS
 
 DELIVERY_COLUMNS = ["id_linea", *S.SURVEY_COLUMNS, *D.DELIVERY_ORDER]
 DELIVERY_SCHEMA = T.StructType(
@@ -138,9 +138,17 @@ def start_delivery_ingest(
                 deliveries_path,
                 [*WAVE, "batch_id"],
             )
-            touched = bounded_broadcast(changes.select(*WAVE).distinct())
-            versions = read_deliveries(spark, deliveries_path).join(touched, WAVE, "left_semi")
+            # The waves this batch touched: counted per batch (their rows change
+            # from batch to batch), broadcast when few, so the recount reads only
+            # those waves' partitions.
+            touched = changes.select(*WAVE).distinct().persist()
+            if touched.count() <= DIMENSION_MAX_ROWS:
+                touched_side = F.broadcast(touched)
+            else:
+                touched_side = touched
+            versions = read_deliveries(spark, deliveries_path).join(touched_side, WAVE, "left_semi")
             _replace_partitions(wave_counts(D.latest_per_key(versions)), counts_path, WAVE)
+            touched.unpersist()
         finally:
             changes.unpersist()
 

@@ -7,6 +7,8 @@ as is.  NULL inputs make a predicate NULL, which ``where`` treats as false.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,11 +74,15 @@ def reported_income() -> Column:
     return income.isNotNull() & (income != S.INCOME_SENTINEL)
 
 
-def age_band() -> Column:
-    """Band label of ``edad``; NULL for NULL ages and ages under the first band."""
+def age_band(bands: Sequence[tuple[str, int, int | None]] = S.AGE_BANDS) -> Column:
+    """Band label of ``edad``; NULL for NULL ages and ages in no band.
+
+    ``bands`` lists ``(label, low, high)`` with inclusive bounds; ``high=None``
+    leaves the last band open.
+    """
     edad = F.col("edad")
     expr = None
-    for label, low, high in S.AGE_BANDS:
+    for label, low, high in bands:
         cond = edad >= low if high is None else edad.between(low, high)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr

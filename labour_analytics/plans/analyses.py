@@ -196,13 +196,15 @@ MIN_AGE_UNPAID_YEAR_PROVINCE_SQL = _province_wide_sql(
 )
 
 
-def _banded(survey: DataFrame) -> DataFrame:
-    return survey.withColumn("banda", C.age_band()).where(F.col("banda").isNotNull())
+def _banded(survey: DataFrame, bands: Sequence[tuple[str, int, int | None]]) -> DataFrame:
+    return survey.withColumn("banda", C.age_band(bands)).where(F.col("banda").isNotNull())
 
 
-def age_bands_by_province(survey: DataFrame) -> DataFrame:
-    """Respondents per age band (15-30, 31-50, 51-70, 71+) and province, all years."""
-    counts = T.count_by(_banded(survey), ["banda", "provincia"])
+def age_bands_by_province(
+    survey: DataFrame, bands: Sequence[tuple[str, int, int | None]] = S.AGE_BANDS
+) -> DataFrame:
+    """Respondents per age band (by default 15-30, 31-50, 51-70, 71+) and province, all years."""
+    counts = T.count_by(_banded(survey, bands), ["banda", "provincia"])
     return counts.orderBy("banda", F.col("n").desc(), F.col("provincia").asc_nulls_last())
 
 
@@ -217,9 +219,11 @@ AGE_BANDS_BY_PROVINCE_SQL = _with_survey(
 )
 
 
-def age_bands_year_province(survey: DataFrame) -> DataFrame:
+def age_bands_year_province(
+    survey: DataFrame, bands: Sequence[tuple[str, int, int | None]] = S.AGE_BANDS
+) -> DataFrame:
     """Respondents per age band and year, by province."""
-    return T.pivot_table(_banded(survey), ["banda", "anio"], "provincia", PROVINCE_VALUES)
+    return T.pivot_table(_banded(survey, bands), ["banda", "anio"], "provincia", PROVINCE_VALUES)
 
 
 AGE_BANDS_YEAR_PROVINCE_SQL = _with_survey(

@@ -199,3 +199,28 @@ def test_employed_plus_unemployed_is_as_published(spark, sf001):
 def test_count_rows_of_empty_input_is_zero(spark):
     empty = respondents_df(spark, [])
     assert T.count_rows(empty).collect()[0]["n"] == 0
+
+
+def test_shares_add_up_to_100(spark, sf001):
+    from labour_analytics.plans.survey_jobs import survey
+
+    base = survey(spark, sf001)
+    for table in [A.status_share_by_year(base), A.sector_share_by_year(base)]:
+        for row in table.groupBy("anio").agg(F.sum("pct").alias("s")).collect():
+            assert abs(row["s"] - 100.0) < 1e-9
+    rate = A.province_sector_rate(base).agg(F.sum("pct").alias("s")).first()["s"]
+    listed = base.where(F.col("provincia") == "Loja").where(
+        F.col("sectorizacion").isNull() | F.col("sectorizacion").isin(*S.SECTOR_LABELS)
+    ).count()
+    assert abs(rate - 100.0 * listed / base.where(F.col("provincia") == "Loja").count()) < 1e-9
+
+
+def test_age_bands_partition_ages_from_15(spark, sf001):
+    from labour_analytics.plans.survey_jobs import survey
+
+    base = survey(spark, sf001)
+    banded = A.age_bands_by_province(base).agg(F.sum("n").alias("s")).first()["s"]
+    assert banded == base.where(F.col("edad") >= 15).count()
+    custom = A.age_bands_by_province(base, bands=[("15-24", 15, 24), ("25+", 25, None)])
+    assert {r["banda"] for r in custom.collect()} == {"15-24", "25+"}
+    assert custom.agg(F.sum("n")).first()[0] == banded

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labour_analytics import schema as S
+from labour_analytics.operators.joins import bounded_broadcast
 from labour_analytics.operators.quality import drop_label_flags, unknown_label, with_label_flags
 from labour_analytics.sources.delivery_lines import (
     FIELDS_PER_LINE,
@@ -97,15 +98,19 @@ def upsert(
 
     ``changes`` must hold one row per key.  Target rows with a NULL key part
     can never match and skip the join, so they cannot pile up in one task; the
-    rest are anti-joined against the changed keys (a shuffle on the key, with
-    adaptive execution splitting any skewed partition).  Running it again with
-    the same changes gives the same rows.
+    rest are anti-joined against the changed keys.  When the changed keys are
+    few (their count is checked) they are broadcast and the target is never
+    shuffled; otherwise the anti-join shuffles on the key, with adaptive
+    execution splitting any skewed partition.  Running it again with the same
+    changes gives the same rows.  Pass ``changes`` materialised (see
+    ``labour_analytics.checkpoints.materialised``) so the check does not
+    compute it twice.
     """
     complete = F.lit(True)
     for k in key:
         complete = complete & F.col(k).isNotNull()
     columns = target.columns
-    changed_keys = changes.select(*[F.col(k).alias(f"_c_{k}") for k in key])
+    changed_keys = bounded_broadcast(changes.select(*[F.col(k).alias(f"_c_{k}") for k in key]))
     cond = None
     for k in key:
         eq = F.col(k) == F.col(f"_c_{k}")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labour_analytics import schema as S
+from labour_analytics.checkpoints import materialised
 from labour_analytics.operators import deliveries as D
 from labour_analytics.sources.delivery_lines import parse_lines
 from labour_analytics.plans.analyses import _q
@@ -40,7 +41,7 @@ def upsert_survey_deliveries(
 
     Rows whose key was not delivered stay as they are, repeats included.
     """
-    changes = latest_deliveries(lines, codebook).select(*S.SURVEY_COLUMNS)
+    changes = materialised(latest_deliveries(lines, codebook).select(*S.SURVEY_COLUMNS))
     return D.upsert(respondents.select(*S.SURVEY_COLUMNS), changes)
 
 
@@ -60,7 +61,7 @@ def write_upsert(
     """
     judged = D.judge_lines(lines, codebook)
     D.quarantined(judged).write.mode("overwrite").parquet(quarantine_path)
-    changes = D.latest_per_key(D.accepted(judged)).select(*S.SURVEY_COLUMNS)
+    changes = materialised(D.latest_per_key(D.accepted(judged)).select(*S.SURVEY_COLUMNS))
     merged = D.upsert(respondents.select(*S.SURVEY_COLUMNS), changes)
     merged.write.mode("overwrite").partitionBy("anio", "mes").parquet(target_path)
 

@@ -97,3 +97,98 @@ def test_province_sector_shares_leave_null_out(spark):
     total = sum(sum(v) for v in LOJA_SECTOR_BY_YEAR.values())
     assert total == 19004
     assert A.province_respondents(survey, "Loja").collect()[0]["n"] == total
+
+
+# Total labour income per province, as published (largest first).
+INCOME_BY_PROVINCE = [
+    ("Pichincha", 34235056), ("Guayas", 31664839), ("Tungurahua", 23517342), ("Azuay", 21332500),
+    ("El Oro", 16794428), ("Manabi", 11287022), ("Imbabura", 10098023), ("Cotopaxi", 9528130),
+    ("Los Rios", 8751887), ("Esmeraldas", 7735284), ("Loja", 6232299),
+    ("Santo Domingo de los Tsachilas", 5880012), ("Chimborazo", 5778422), ("Pastaza", 5221846),
+    ("Orellana", 5120025), ("Napo", 5091745), ("Santa Elena", 5082248), ("Sucumbios", 5052343),
+    ("Carchi", 4889173), ("Galapagos", 4732774), ("Cañar", 4651791), ("Morona Santiago", 4596818),
+    ("Zamora Chinchipe", 4572014), ("Bolivar", 4018774),
+]
+
+# Literacy-centre respondents per year (2015-2019) and province; None where the table is empty.
+LITERACY_YEAR_PROVINCE = {
+    "Azuay": [29, 13, 36, 52, 33], "Bolivar": [50, 36, 72, 19, 13], "Carchi": [22, 7, 14, 5, None],
+    "Cañar": [27, 15, 23, 18, 20], "Chimborazo": [127, 66, 86, 146, 162], "Cotopaxi": [158, 88, 81, 65, 62],
+    "El Oro": [13, 15, 19, 13, 12], "Esmeraldas": [14, 10, 13, 6, 6], "Galapagos": [1, 2, 1, None, None],
+    "Guayas": [23, 30, 35, 46, 30], "Imbabura": [61, 44, 73, 19, 27], "Loja": [35, 15, 26, 37, 26],
+    "Los Rios": [28, 22, 35, 25, 13], "Manabi": [34, 12, 12, 43, 31], "Morona Santiago": [5, 18, 16, 5, 3],
+    "Napo": [19, 25, 20, None, 6], "Orellana": [19, 21, 26, 6, 4], "Pastaza": [32, 18, 19, 5, 5],
+    "Pichincha": [30, 23, 14, 24, 27], "Santa Elena": [13, 5, 15, 4, 1],
+    "Santo Domingo de los Tsachilas": [19, 7, 8, 5, 5], "Sucumbios": [22, 12, 5, None, None],
+    "Tungurahua": [93, 35, 49, 72, 54], "Zamora Chinchipe": [31, 18, 29, 6, 10],
+}
+
+# One province's unemployed and "employed as published" respondents per year and gender.
+LOJA_UNEMPLOYED_BY_GENDER = {2015: (95, 112), 2016: (67, 76), 2017: (68, 85), 2018: (55, 62), 2019: (66, 77)}
+LOJA_EMPLOYED_AS_PUBLISHED = {
+    2015: (2396, 1824), 2016: (1839, 1495), 2017: (2235, 1790), 2018: (2033, 1639), 2019: (2008, 1745),
+}
+
+
+def test_income_ranking(spark):
+    survey = spark.createDataFrame(INCOME_BY_PROVINCE, "provincia string, ingreso_laboral int")
+    got = [(r["provincia"], r["total_income"]) for r in A.income_by_province(survey).collect()]
+    assert got == INCOME_BY_PROVINCE
+
+
+def test_literacy_tables(spark):
+    cells = [
+        (y, p, S.LITERACY_CENTRE, n)
+        for p, counts in LITERACY_YEAR_PROVINCE.items()
+        for y, n in zip(YEARS, counts)
+        if n is not None
+    ]
+    survey = _expand(spark, cells, "nivel_de_instruccion")
+    wide = A.literacy_year_province(survey)
+    assert wide.columns[1:5] == ["azuay", "bolivar", "carchi", "canar"]
+    rows = {r["anio"]: r for r in wide.collect()}
+    for p, counts in LITERACY_YEAR_PROVINCE.items():
+        column = S.column_name_for(p)
+        assert [rows[y][column] for y in YEARS] == counts
+    ranking = A.literacy_by_province(survey).collect()
+    assert ranking[0]["provincia"] == "Chimborazo" and ranking[0]["n"] == 587
+    assert sum(r["n"] for r in ranking) == 3360 and ranking[-1]["provincia"] == "Galapagos"
+
+
+def test_literacy_area_share(spark):
+    counts = spark.createDataFrame(
+        [("Chimborazo", S.LITERACY_CENTRE, S.RURAL, 566), ("Chimborazo", S.LITERACY_CENTRE, S.URBAN, 21)],
+        "provincia string, nivel_de_instruccion string, area string, c int",
+    )
+    survey = counts.select(
+        "provincia", "nivel_de_instruccion", "area", F.explode(F.sequence(F.lit(1), F.col("c"))).alias("_i")
+    )
+    got = [(r["area"], r["n"]) for r in A.literacy_area_share(survey).collect()]
+    assert got == [(S.RURAL, 566), (S.URBAN, 21)]
+
+
+def test_province_gender_tables(spark):
+    def cells(table, status):
+        return [
+            (y, "Loja", g, status, n)
+            for y, pair in table.items()
+            for g, n in zip(S.GENDER_LABELS, pair)
+        ]
+
+    counts = spark.createDataFrame(
+        cells(LOJA_UNEMPLOYED_BY_GENDER, S.OPEN_UNEMPLOYMENT)
+        + cells({y: (a - u, b - v) for (y, (a, b)), (u, v) in
+                 zip(LOJA_EMPLOYED_AS_PUBLISHED.items(), LOJA_UNEMPLOYED_BY_GENDER.values())}, S.ADEQUATE),
+        "anio int, provincia string, genero string, condicion_actividad string, c int",
+    )
+    survey = counts.select(
+        "anio", "provincia", "genero", "condicion_actividad",
+        F.explode(F.sequence(F.lit(1), F.col("c"))).alias("_i"),
+    )
+    unemployed = {r["anio"]: (r["genero_1_hombre"], r["genero_2_mujer"])
+                  for r in A.province_unemployed_by_gender(survey).collect()}
+    published = {r["anio"]: (r["genero_1_hombre"], r["genero_2_mujer"])
+                 for r in A.province_employed_by_gender(survey, as_published=True).collect()}
+    assert unemployed == LOJA_UNEMPLOYED_BY_GENDER
+    assert published == LOJA_EMPLOYED_AS_PUBLISHED
+    assert sum(map(sum, published.values())) == 19004

@@ -111,3 +111,23 @@ def test_line_dedup_keeps_first_copy(spark, sf001, staged):
     ).select(F.col("f.id_linea"), "archivo", F.col("f.num_linea"), "texto")
     assert _rows(got) == _rows(expected)
     assert got.count() < all_lines.count()
+
+
+def test_files_out_of_arrival_order_give_the_same_result(spark, sf001):
+    files = list(reversed(_arrival_order(sf001)))
+    landing = tempfile.mkdtemp(prefix="landing-reversed-")
+    _stage(sf001, landing, files)
+    codebook = tables.codebook(spark, sf001)
+    run = new_run_folder(spark, "test-reversed")
+    lines = SD.read_delivery_stream(spark, landing, max_files_per_trigger=8)
+    for query in SD.start_delivery_ingest(
+        lines, codebook, f"{run}/deliveries", f"{run}/counts", f"{run}/quarantine", f"{run}/cp"
+    ):
+        query.awaitTermination()
+    batch_latest = D.latest_per_key(D.accepted(D.judge_lines(tables.survey_lines(spark, sf001), codebook)))
+    assert _rows(SD.current_deliveries(spark, f"{run}/deliveries")) == _rows(
+        batch_latest.select("id_linea", *S.SURVEY_COLUMNS)
+    )
+    assert _rows(SD.current_wave_counts(spark, f"{run}/counts")) == _rows(
+        SD.wave_counts(batch_latest).select("anio", "mes", "provincia", "n")
+    )

@@ -1,6 +1,6 @@
-"""Judging, de-duplicating and merging survey deliveries.
+"""Assessing, de-duplicating and merging survey deliveries.
 
-A delivery line is judged once, in a fixed rule order; the first rule that
+A delivery line is assessed once, in a fixed rule order; the first rule that
 holds is its reason for quarantine:
 
 1. ``field_count``: not exactly 17 tab-separated fields (after removing one
@@ -38,11 +38,11 @@ DELIVERY_ORDER = ["recibido", "archivo", "num_linea"]
 REASONS = ["field_count", "bad_number", "missing_key", "bad_label"]
 
 
-def judge_lines(lines: DataFrame, codebook: DataFrame) -> DataFrame:
+def assess_lines(lines: DataFrame, codebook: DataFrame) -> DataFrame:
     """Typed data lines with ``motivo``: the quarantine reason, NULL for a good line.
 
     Keeps ``id_linea, archivo, num_linea, recibido`` and the 17 survey columns.
-    Header and empty lines are not judged and do not appear.
+    Header and empty lines are not assessed and do not appear.
     """
     parsed = data_lines(lines).select(
         "id_linea",
@@ -63,18 +63,18 @@ def judge_lines(lines: DataFrame, codebook: DataFrame) -> DataFrame:
         .when(missing_key, F.lit("missing_key"))
         .when(unknown_label(), F.lit("bad_label"))
     )
-    judged = flagged.withColumn("motivo", motivo)
-    return drop_label_flags(judged).drop("_field_count", "_bad_number")
+    assessed = flagged.withColumn("motivo", motivo)
+    return drop_label_flags(assessed).drop("_field_count", "_bad_number")
 
 
-def quarantined(judged: DataFrame) -> DataFrame:
+def quarantined(assessed: DataFrame) -> DataFrame:
     """Bad lines with their reason."""
-    return judged.where(F.col("motivo").isNotNull()).select("id_linea", "archivo", "num_linea", "motivo")
+    return assessed.where(F.col("motivo").isNotNull()).select("id_linea", "archivo", "num_linea", "motivo")
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(assessed: DataFrame) -> DataFrame:
     """Good lines as typed rows, with their line id and delivery order columns."""
-    return judged.where(F.col("motivo").isNull()).drop("motivo")
+    return assessed.where(F.col("motivo").isNull()).drop("motivo")
 
 
 def latest_per_key(

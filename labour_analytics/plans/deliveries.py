@@ -26,12 +26,12 @@ def read_survey_lines(lines: DataFrame) -> DataFrame:
 
 def validate_survey_deliveries(lines: DataFrame, codebook: DataFrame) -> DataFrame:
     """One row per data line that cannot become a survey row, with its reason."""
-    return D.quarantined(D.judge_lines(lines, codebook))
+    return D.quarantined(D.assess_lines(lines, codebook))
 
 
 def latest_deliveries(lines: DataFrame, codebook: DataFrame) -> DataFrame:
     """Good lines, one per (person, year, month): the latest delivery wins."""
-    return D.latest_per_key(D.accepted(D.judge_lines(lines, codebook)))
+    return D.latest_per_key(D.accepted(D.assess_lines(lines, codebook)))
 
 
 def upsert_survey_deliveries(
@@ -59,9 +59,9 @@ def write_upsert(
     point readers at it; running again on that output with the same
     deliveries writes the same rows.
     """
-    judged = D.judge_lines(lines, codebook)
-    D.quarantined(judged).write.mode("overwrite").parquet(quarantine_path)
-    changes = materialised(D.latest_per_key(D.accepted(judged)).select(*S.SURVEY_COLUMNS))
+    assessed = D.assess_lines(lines, codebook)
+    D.quarantined(assessed).write.mode("overwrite").parquet(quarantine_path)
+    changes = materialised(D.latest_per_key(D.accepted(assessed)).select(*S.SURVEY_COLUMNS))
     merged = D.upsert(respondents.select(*S.SURVEY_COLUMNS), changes)
     merged.write.mode("overwrite").partitionBy("anio", "mes").parquet(target_path)
 
@@ -72,7 +72,7 @@ def late_delivery_report(lines: DataFrame, codebook: DataFrame, late_days: int =
     A line is late when it arrived after midnight UTC of the first day of the
     month after its wave, plus ``late_days`` days.  Repeated lines count each time.
     """
-    good = D.accepted(D.judge_lines(lines, codebook)).where(
+    good = D.accepted(D.assess_lines(lines, codebook)).where(
         F.col("anio").isNotNull() & F.col("mes").isNotNull()
     )
     following = F.col("anio").cast("long") * 12 + F.col("mes")
@@ -125,7 +125,7 @@ def _typed_sql() -> tuple[list[str], list[str]]:
     return typed, bad
 
 
-def _judged_sql() -> str:
+def _assessed_sql() -> str:
     typed, bad = _typed_sql()
     labels = " OR ".join(
         f"({c} IS NOT NULL AND {c} NOT IN (SELECT etiqueta FROM codebook WHERE variable = {_q(c)}))"
@@ -143,7 +143,7 @@ WITH data AS (
     ({' OR '.join(bad)}) AS bad_number,
     {', '.join(typed)}
   FROM split
-), judged AS (
+), assessed AS (
   SELECT *, CASE
     WHEN n_fields <> {len(S.SURVEY_COLUMNS)} THEN 'field_count'
     WHEN bad_number THEN 'bad_number'
@@ -153,26 +153,26 @@ WITH data AS (
 )"""
 
 
-JUDGED_LINES_SQL = _judged_sql()
+ASSESSED_LINES_SQL = _assessed_sql()
 
 READ_SURVEY_LINES_SQL = (
-    JUDGED_LINES_SQL + f"\nSELECT id_linea, {', '.join(S.SURVEY_COLUMNS)} FROM judged"
+    ASSESSED_LINES_SQL + f"\nSELECT id_linea, {', '.join(S.SURVEY_COLUMNS)} FROM assessed"
 )
 
 VALIDATE_SURVEY_DELIVERIES_SQL = (
-    JUDGED_LINES_SQL
-    + "\nSELECT id_linea, archivo, num_linea, motivo FROM judged WHERE motivo IS NOT NULL"
+    ASSESSED_LINES_SQL
+    + "\nSELECT id_linea, archivo, num_linea, motivo FROM assessed WHERE motivo IS NOT NULL"
 )
 
 _LATEST_SQL = f""", latest AS (
   SELECT * FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY id_persona, anio, mes
       ORDER BY recibido DESC, archivo DESC, num_linea DESC) AS rn
-    FROM judged WHERE motivo IS NULL) WHERE rn = 1
+    FROM assessed WHERE motivo IS NULL) WHERE rn = 1
 )"""
 
 UPSERT_SURVEY_DELIVERIES_SQL = (
-    JUDGED_LINES_SQL
+    ASSESSED_LINES_SQL
     + _LATEST_SQL
     + f"""
 SELECT {', '.join(S.SURVEY_COLUMNS)} FROM respondents r
@@ -183,12 +183,12 @@ SELECT {', '.join(S.SURVEY_COLUMNS)} FROM latest"""
 )
 
 LATE_DELIVERY_REPORT_SQL = (
-    JUDGED_LINES_SQL
+    ASSESSED_LINES_SQL
     + """
 SELECT anio, mes, COUNT(*) AS n_lines, MIN(recibido) AS first_recibido, MAX(recibido) AS last_recibido,
   COUNT(*) FILTER (WHERE recibido > make_timestamp(
       CAST(floor((anio * 12 + mes) / 12) AS BIGINT), CAST((anio * 12 + mes) % 12 + 1 AS BIGINT),
       1, 0, 0, 0) + INTERVAL 60 DAY) AS n_late
-FROM judged WHERE motivo IS NULL AND anio IS NOT NULL AND mes IS NOT NULL
+FROM assessed WHERE motivo IS NULL AND anio IS NOT NULL AND mes IS NOT NULL
 GROUP BY anio, mes"""
 )

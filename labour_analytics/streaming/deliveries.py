@@ -3,7 +3,7 @@
 Delivery lines (``survey_lines`` rows) arrive as Parquet files in a landing
 folder.  Two streaming jobs read them:
 
-* ``start_delivery_ingest`` parses and judges every line with the batch rules
+* ``start_delivery_ingest`` parses and assesses every line with the batch rules
   and writes quarantined lines to a side table (an exactly-once file sink).
   Good lines feed a streaming aggregation that keeps, per (person, year,
   month), the latest delivery: the greatest (arrival time, file, line).  That
@@ -77,7 +77,7 @@ def latest_delivery_changes(lines: DataFrame, codebook: DataFrame) -> DataFrame:
     In update mode each micro-batch emits the keys that received lines, with
     their latest delivery over everything seen so far.
     """
-    good = D.accepted(D.judge_lines(lines, codebook)).select(*DELIVERY_COLUMNS)
+    good = D.accepted(D.assess_lines(lines, codebook)).select(*DELIVERY_COLUMNS)
     return D.latest_per_key(good)
 
 
@@ -123,7 +123,7 @@ def start_delivery_ingest(
     """
     spark = lines.sparkSession
     quarantine = (
-        D.quarantined(D.judge_lines(lines, codebook))
+        D.quarantined(D.assess_lines(lines, codebook))
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_path}/quarantine")
         .trigger(**_trigger(available_now))

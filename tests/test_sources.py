@@ -115,5 +115,5 @@ def test_quarantine_reasons_in_rule_order(spark):
         "\t".join(_fields(etnia=unicodedata.normalize("NFD", S.ETHNIC_LABELS[0]))),
         "\t".join(_fields(sectorizacion="")),
     ]
-    bad = {r["id_linea"]: r["motivo"] for r in D.quarantined(D.judge_lines(_lines(spark, texts), codebook)).collect()}
+    bad = {r["id_linea"]: r["motivo"] for r in D.quarantined(D.assess_lines(_lines(spark, texts), codebook)).collect()}
     assert bad == {3: "field_count", 4: "bad_number", 5: "missing_key", 6: "bad_label", 7: "bad_label", 8: "bad_label"}

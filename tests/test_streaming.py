@@ -70,7 +70,7 @@ def test_ingest_matches_batch_across_restart(spark, sf001, staged):
     _ingest(spark, landing, run, codebook)
 
     lines = tables.survey_lines(spark, sf001)
-    batch_latest = D.latest_per_key(D.accepted(D.judge_lines(lines, codebook)))
+    batch_latest = D.latest_per_key(D.accepted(D.assess_lines(lines, codebook)))
     streamed = SD.current_deliveries(spark, f"{run}/deliveries")
     assert _rows(streamed) == _rows(batch_latest.select("id_linea", *S.SURVEY_COLUMNS))
 
@@ -79,7 +79,7 @@ def test_ingest_matches_batch_across_restart(spark, sf001, staged):
     assert _rows(counts) == _rows(expected)
 
     quarantine = spark.read.parquet(f"{run}/quarantine")
-    assert _rows(quarantine) == _rows(D.quarantined(D.judge_lines(lines, codebook)))
+    assert _rows(quarantine) == _rows(D.quarantined(D.assess_lines(lines, codebook)))
     batches = spark.read.parquet(f"{run}/deliveries").select("batch_id").distinct().count()
     assert batches > 2
 
@@ -124,7 +124,7 @@ def test_files_out_of_arrival_order_give_the_same_result(spark, sf001):
         lines, codebook, f"{run}/deliveries", f"{run}/counts", f"{run}/quarantine", f"{run}/cp"
     ):
         query.awaitTermination()
-    batch_latest = D.latest_per_key(D.accepted(D.judge_lines(tables.survey_lines(spark, sf001), codebook)))
+    batch_latest = D.latest_per_key(D.accepted(D.assess_lines(tables.survey_lines(spark, sf001), codebook)))
     assert _rows(SD.current_deliveries(spark, f"{run}/deliveries")) == _rows(
         batch_latest.select("id_linea", *S.SURVEY_COLUMNS)
     )

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labour_analytics.checkpoints import new_run_folder
 from labour_analytics.operators.prepare import prepare_survey
 from labour_analytics.plans import analyses as A
+from labour_analytics.plans import publish
 from labour_analytics.sources import tables
 
 
@@ -201,11 +203,8 @@ def publish_survey_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     Outputs go to a new folder under the cluster's shared checkpoint folder;
     each row gives the table's name, folder and row count.
     """
-    from labour_analytics.plans.publish import publish_survey_results as publish
-    from labour_analytics.checkpoints import new_run_folder
-
     out_dir = new_run_folder(spark, "publish_survey_results")
-    written = publish(
+    written = publish.publish_survey_results(
         spark,
         tables.respondents(spark, tables_dir),
         tables.cantons(spark, tables_dir),

@@ -74,7 +74,7 @@ def pivot_table(
     df: DataFrame,
     rows: Sequence[str],
     pivot_column: str,
-    values: Sequence[tuple[object, str]],
+    values: Sequence[tuple[object, str]] | None,
     measure: Column | None = None,
 ) -> DataFrame:
     """Cross-tabulate: one row per ``rows`` group, one column per listed value.
@@ -82,9 +82,15 @@ def pivot_table(
     ``values`` lists ``(value, output column)``; a ``None`` value makes a
     column of NULL ``pivot_column`` rows.  Listing the values fixes the schema
     and spares the scan Spark otherwise runs to discover them.  Unlisted values
-    count in no cell, and a cell with no rows is NULL, not 0.  ``measure``
-    defaults to the row count.
+    count in no cell, and a cell with no rows is NULL, not 0.  ``values=None``
+    discovers the values from the data instead (an extra scan; columns named
+    by the values, NULL first as ``null``, then in binary string order).
+    ``measure`` defaults to the row count.
     """
+    if values is None:
+        grouped = df.groupBy(*rows).pivot(pivot_column)
+        out = grouped.agg(measure) if measure is not None else grouped.agg(n_rows())
+        return out.orderBy(*rows)
     grouped = df.groupBy(*rows).pivot(pivot_column, [v for v, _ in values])
     out = grouped.agg(measure) if measure is not None else grouped.agg(n_rows())
     return out.toDF(*rows, *[name for _, name in values]).orderBy(*rows)
@@ -108,7 +114,11 @@ def share_within_group(
 
 
 def share_of_total(df: DataFrame, category: str, name: str = "pct") -> DataFrame:
-    """Each category value's percentage of all rows; NULL is a category of its own."""
+    """Each category value's percentage of all rows; NULL is a category of its own.
+
+    The total is a window over the whole (already aggregated, one row per
+    category) table, so the one-partition window sees only a few rows.
+    """
     counts = count_by(df, [category])
     return counts.withColumn(name, percent(F.col(N), F.sum(N).over(Window.partitionBy())))
 

@@ -106,8 +106,13 @@ EMPLOYED_AS_PUBLISHED_SQL = (
 LITERACY_SQL = f"nivel_de_instruccion = {_q(S.LITERACY_CENTRE)}"
 
 
-def _province_wide(cohort: DataFrame) -> DataFrame:
-    return T.pivot_table(cohort, ["anio"], "provincia", PROVINCE_VALUES)
+# Column lists of the cross-tabulations; every wide analysis takes ``values``
+# to override its list, or ``values=None`` to discover the values from the data.
+Values = Sequence[tuple[object, str]] | None
+
+
+def _province_wide(cohort: DataFrame, values: Values = PROVINCE_VALUES) -> DataFrame:
+    return T.pivot_table(cohort, ["anio"], "provincia", values)
 
 
 def _rank_provinces(cohort: DataFrame) -> DataFrame:
@@ -149,9 +154,9 @@ MINORS_UNPAID_BY_PROVINCE_SQL = _rank_sql(
 )
 
 
-def minors_unpaid_year_province(survey: DataFrame) -> DataFrame:
+def minors_unpaid_year_province(survey: DataFrame, values: Values = PROVINCE_VALUES) -> DataFrame:
     """Respondents aged 15 to 17 in unpaid work, year by province."""
-    return _province_wide(survey.where(C.minors() & C.status_in(S.UNPAID)))
+    return _province_wide(survey.where(C.minors() & C.status_in(S.UNPAID)), values)
 
 
 MINORS_UNPAID_YEAR_PROVINCE_SQL = _province_wide_sql(
@@ -185,10 +190,10 @@ MIN_AGE_UNPAID_BY_PROVINCE_SQL = _rank_sql(
 
 
 def min_age_unpaid_year_province(
-    survey: DataFrame, age: int = S.MINIMUM_WORKING_AGE
+    survey: DataFrame, age: int = S.MINIMUM_WORKING_AGE, values: Values = PROVINCE_VALUES
 ) -> DataFrame:
     """Respondents of exactly the minimum working age in unpaid work, year by province."""
-    return _province_wide(_min_age_unpaid(survey, age))
+    return _province_wide(_min_age_unpaid(survey, age), values)
 
 
 MIN_AGE_UNPAID_YEAR_PROVINCE_SQL = _province_wide_sql(
@@ -286,11 +291,9 @@ GROUP BY s.provincia, s.rama_actividad"""
 )
 
 
-def income_year_province(survey: DataFrame) -> DataFrame:
+def income_year_province(survey: DataFrame, values: Values = PROVINCE_VALUES) -> DataFrame:
     """Total labour income, year by province."""
-    return T.pivot_table(
-        survey, ["anio"], "provincia", PROVINCE_VALUES, F.sum("ingreso_laboral")
-    )
+    return T.pivot_table(survey, ["anio"], "provincia", values, F.sum("ingreso_laboral"))
 
 
 INCOME_YEAR_PROVINCE_SQL = _with_survey(
@@ -349,9 +352,9 @@ LITERACY_AREA_SHARE_SQL = _with_survey(
 )
 
 
-def literacy_year_province(survey: DataFrame) -> DataFrame:
+def literacy_year_province(survey: DataFrame, values: Values = PROVINCE_VALUES) -> DataFrame:
     """Literacy-centre respondents, year by province."""
-    return _province_wide(survey.where(C.literacy_centre()))
+    return _province_wide(survey.where(C.literacy_centre()), values)
 
 
 LITERACY_YEAR_PROVINCE_SQL = _province_wide_sql(LITERACY_SQL)
@@ -360,9 +363,9 @@ LITERACY_YEAR_PROVINCE_SQL = _province_wide_sql(LITERACY_SQL)
 # ---------------------------------------------------------- employment status
 
 
-def status_by_year(survey: DataFrame) -> DataFrame:
+def status_by_year(survey: DataFrame, values: Values = STATUS_VALUES) -> DataFrame:
     """Respondents, year by activity status."""
-    return T.pivot_table(survey, ["anio"], "condicion_actividad", STATUS_VALUES)
+    return T.pivot_table(survey, ["anio"], "condicion_actividad", values)
 
 
 STATUS_BY_YEAR_SQL = _with_survey(
@@ -399,9 +402,9 @@ def unemployed_by_province(
 UNEMPLOYED_BY_PROVINCE_SQL = _years_sql(UNEMPLOYED_SQL, S.DEFAULT_YEARS)
 
 
-def unemployed_year_province(survey: DataFrame) -> DataFrame:
+def unemployed_year_province(survey: DataFrame, values: Values = PROVINCE_VALUES) -> DataFrame:
     """Unemployed respondents (open or hidden), year by province."""
-    return _province_wide(survey.where(C.unemployed()))
+    return _province_wide(survey.where(C.unemployed()), values)
 
 
 UNEMPLOYED_YEAR_PROVINCE_SQL = _province_wide_sql(UNEMPLOYED_SQL)
@@ -432,9 +435,11 @@ EMPLOYED_BY_PROVINCE_SQL = _years_sql(EMPLOYED_SQL, S.DEFAULT_YEARS)
 EMPLOYED_BY_PROVINCE_AS_PUBLISHED_SQL = _years_sql(EMPLOYED_AS_PUBLISHED_SQL, S.DEFAULT_YEARS)
 
 
-def employed_year_province(survey: DataFrame, as_published: bool = False) -> DataFrame:
+def employed_year_province(
+    survey: DataFrame, as_published: bool = False, values: Values = PROVINCE_VALUES
+) -> DataFrame:
     """Employed respondents, year by province (see ``employed_by_province``)."""
-    return _province_wide(survey.where(C.employed(as_published)))
+    return _province_wide(survey.where(C.employed(as_published)), values)
 
 
 EMPLOYED_YEAR_PROVINCE_SQL = _province_wide_sql(EMPLOYED_SQL)
@@ -449,9 +454,9 @@ def adequate_by_province(survey: DataFrame, years: Sequence[int] = S.DEFAULT_YEA
 ADEQUATE_BY_PROVINCE_SQL = _years_sql(f"condicion_actividad = {_q(S.ADEQUATE)}", S.DEFAULT_YEARS)
 
 
-def adequate_year_province(survey: DataFrame) -> DataFrame:
+def adequate_year_province(survey: DataFrame, values: Values = PROVINCE_VALUES) -> DataFrame:
     """Respondents in adequate employment, year by province."""
-    return _province_wide(survey.where(C.status_in(S.ADEQUATE)))
+    return _province_wide(survey.where(C.status_in(S.ADEQUATE)), values)
 
 
 ADEQUATE_YEAR_PROVINCE_SQL = _province_wide_sql(f"condicion_actividad = {_q(S.ADEQUATE)}")
@@ -468,9 +473,9 @@ ADEQUATE_TOTAL_BY_PROVINCE_SQL = _rank_sql(f"condicion_actividad = {_q(S.ADEQUAT
 # --------------------------------------------------------------------- sector
 
 
-def sector_by_year(survey: DataFrame) -> DataFrame:
+def sector_by_year(survey: DataFrame, values: Values = SECTOR_VALUES) -> DataFrame:
     """Respondents, year by employment sector, with a column for missing sector."""
-    return T.pivot_table(survey, ["anio"], "sectorizacion", SECTOR_VALUES)
+    return T.pivot_table(survey, ["anio"], "sectorizacion", values)
 
 
 SECTOR_BY_YEAR_SQL = _with_survey(
@@ -488,9 +493,11 @@ def sector_share_by_year(survey: DataFrame) -> DataFrame:
 SECTOR_SHARE_BY_YEAR_SQL = _share_sql("sectorizacion", S.SECTOR_LABELS)
 
 
-def province_sector_by_year(survey: DataFrame, province: str = S.DEFAULT_PROVINCE) -> DataFrame:
+def province_sector_by_year(
+    survey: DataFrame, province: str = S.DEFAULT_PROVINCE, values: Values = SECTOR_VALUES
+) -> DataFrame:
     """One province's respondents, year by employment sector."""
-    return sector_by_year(survey.where(C.in_province(province)))
+    return sector_by_year(survey.where(C.in_province(province)), values)
 
 
 PROVINCE_SECTOR_BY_YEAR_SQL = _with_survey(

@@ -224,3 +224,12 @@ def test_age_bands_partition_ages_from_15(spark, sf001):
     custom = A.age_bands_by_province(base, bands=[("15-24", 15, 24), ("25+", 25, None)])
     assert {r["banda"] for r in custom.collect()} == {"15-24", "25+"}
     assert custom.agg(F.sum("n")).first()[0] == banded
+
+
+def test_pivot_values_can_be_overridden_or_discovered(spark):
+    survey = _survey(spark, [respondent(sectorizacion=None), respondent(), respondent(sectorizacion=S.INFORMAL)])
+    discovered = A.sector_by_year(survey, values=None)
+    assert discovered.columns == ["anio", "null", S.FORMAL, S.INFORMAL]
+    pinned = A.sector_by_year(survey, values=[(S.INFORMAL, "informal"), ("9 - Otro", "otro")])
+    row = pinned.collect()[0]
+    assert pinned.columns == ["anio", "informal", "otro"] and row["informal"] == 1 and row["otro"] is None

@@ -76,6 +76,7 @@ def late_delivery_report(lines: DataFrame, codebook: DataFrame, late_days: int =
         F.col("anio").isNotNull() & F.col("mes").isNotNull()
     )
     following = F.col("anio").cast("long") * 12 + F.col("mes")
+    # Midnight UTC of the first day of the following month, whatever the session time zone.
     due = F.try_make_timestamp(
         F.floor(following / 12).cast("int"),
         (F.pmod(following, F.lit(12)) + 1).cast("int"),
@@ -83,6 +84,7 @@ def late_delivery_report(lines: DataFrame, codebook: DataFrame, late_days: int =
         F.lit(0),
         F.lit(0),
         F.lit(0),
+        F.lit("UTC"),
     ) + F.make_interval(days=F.lit(late_days))
     return (
         good.groupBy("anio", "mes")

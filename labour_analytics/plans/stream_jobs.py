@@ -16,9 +16,22 @@ from labour_analytics.sources import tables
 from labour_analytics.streaming import deliveries as SD
 
 
+def survey_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's ``survey_lines`` table read as a stream.
+
+    A table stored as a folder of part files streams that folder; a single
+    ``survey_lines.parquet`` file streams from the table folder, filtered by name.
+    """
+    path = tables.table_path(tables_dir, "survey_lines")
+    files = tables.survey_lines(spark, tables_dir).inputFiles()
+    if files and all("/survey_lines.parquet/" in f for f in files):
+        return SD.read_delivery_stream(spark, path)
+    return SD.read_delivery_stream(spark, tables_dir, "survey_lines.parquet")
+
+
 def _run_ingest(spark: SparkSession, tables_dir: str, name: str) -> str:
     run = new_run_folder(spark, name)
-    lines = SD.read_delivery_stream(spark, tables_dir, "survey_lines.parquet")
+    lines = survey_lines_stream(spark, tables_dir)
     started = SD.start_delivery_ingest(
         lines,
         tables.codebook(spark, tables_dir),
@@ -47,6 +60,6 @@ def stream_wave_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First copy of every line text within its file after streaming every line."""
     run = new_run_folder(spark, "stream_dedup_lines")
-    lines = SD.read_delivery_stream(spark, tables_dir, "survey_lines.parquet")
+    lines = survey_lines_stream(spark, tables_dir)
     SD.start_line_dedup(lines, f"{run}/lines", f"{run}/checkpoint").awaitTermination()
     return SD.first_copies(spark, f"{run}/lines")

@@ -131,3 +131,19 @@ def test_files_out_of_arrival_order_give_the_same_result(spark, sf001):
     assert _rows(SD.current_wave_counts(spark, f"{run}/counts")) == _rows(
         SD.wave_counts(batch_latest).select("anio", "mes", "provincia", "n")
     )
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf001):
+    from labour_analytics.plans import stream_jobs
+
+    folder = tempfile.mkdtemp(prefix="tables-as-folders-")
+    table = pq.read_table(os.path.join(sf001, "survey_lines.parquet"))
+    os.makedirs(os.path.join(folder, "survey_lines.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(folder, "survey_lines.parquet", "part-0.parquet"))
+    pq.write_table(table.slice(half), os.path.join(folder, "survey_lines.parquet", "part-1.parquet"))
+    got = stream_jobs.stream_dedup_lines(spark, folder)
+    expected = tables.survey_lines(spark, sf001).groupBy("archivo", "texto").agg(
+        F.min(F.struct("num_linea", "id_linea")).alias("f")
+    ).select(F.col("f.id_linea"), "archivo", F.col("f.num_linea"), "texto")
+    assert _rows(got) == _rows(expected)

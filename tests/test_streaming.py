@@ -131,6 +131,9 @@ def test_files_out_of_arrival_order_give_the_same_result(spark, sf001):
     assert _rows(SD.current_wave_counts(spark, f"{run}/counts")) == _rows(
         SD.wave_counts(batch_latest).select("anio", "mes", "provincia", "n")
     )
+    SD.compact_deliveries(spark, f"{run}/deliveries", f"{run}/snapshot")
+    snapshot = spark.read.parquet(f"{run}/snapshot").select("id_linea", *S.SURVEY_COLUMNS)
+    assert _rows(snapshot) == _rows(SD.current_deliveries(spark, f"{run}/deliveries"))
 
 
 def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf001):

@@ -187,3 +187,38 @@ def top_k_per_group(
     """
     window = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(name, F.row_number().over(window)).where(F.col(name) <= k)
+
+
+def nearest_rank_quantiles(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    quantiles: Sequence[tuple[object, int, int]],
+    name: str = "cuantil",
+) -> DataFrame:
+    """Exact nearest-rank quantiles of ``value`` per group, NULL values skipped.
+
+    ``quantiles`` lists ``(label, numerator, denominator)``: quantile
+    num/den is the value at position ceil(num * N / den) of the group's N
+    values in ascending order, repeats included.  Values are first counted per
+    distinct value, so the running totals run over distinct values, not rows:
+    exact at any size, with no group ever sorted whole.  One row per (group,
+    label) in the output, the quantile in ``value``.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(n_rows().alias("_c"))
+    by_value = Window.partitionBy(*groups).orderBy(value)
+    running = counts.select(
+        *groups,
+        value,
+        F.sum("_c").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
+        F.sum("_c").over(Window.partitionBy(*groups)).alias("_total"),
+    )
+    wanted = F.explode(
+        F.array(*[F.struct(F.lit(q).alias("q"), F.lit(a).alias("a"), F.lit(b).alias("b")) for q, a, b in quantiles])
+    ).alias("_q")
+    # ceil(a * total / b) in integer arithmetic.
+    targets = running.select("*", wanted).withColumn(
+        "_position", F.expr("(_q.a * _total + _q.b - 1) div _q.b")
+    )
+    hit = targets.where(F.col("_upto") >= F.col("_position"))
+    return hit.groupBy(*groups, F.col("_q.q").alias(name)).agg(F.min(value).alias(value))

@@ -306,31 +306,14 @@ def income_deciles_by_year(survey: DataFrame) -> DataFrame:
     """Exact decile boundaries of answered incomes per year (nearest rank).
 
     Decile d is the income at position ceil(d * N / 10) of the year's N
-    incomes in ascending order.  Incomes are first counted per distinct value,
-    so the running totals run over distinct incomes, not over rows: exact at
-    any size, with no group ever sorted whole.
+    incomes in ascending order (see ``tabulate.nearest_rank_quantiles``).
     """
-    counts = T.count_by(survey.where(C.reported_income()), ["anio", "ingreso_laboral"])
-    by_value = Window.partitionBy("anio").orderBy("ingreso_laboral")
-    running = counts.select(
-        "anio",
-        "ingreso_laboral",
-        F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
-        F.sum("n").over(Window.partitionBy("anio")).alias("_total"),
-    )
-    deciles = F.explode(F.sequence(F.lit(1), F.lit(9))).alias("decil")
-    # ceil(decil * total / 10) in integer arithmetic.
-    targets = running.select("*", deciles).withColumn(
-        "_position", F.expr("(decil * _total + 9) div 10")
-    )
-    # The value holding a position is the first one whose running total reaches it.
-    hit = targets.where(F.col("_upto") >= F.col("_position"))
-    return (
-        hit.groupBy("anio", "decil")
-        .agg(F.min("ingreso_laboral").alias("ingreso"))
-        .select("anio", F.col("decil").cast("int"), "ingreso")
-        .orderBy("anio", "decil")
+    deciles = T.nearest_rank_quantiles(
+        survey.where(C.reported_income()), ["anio"], "ingreso_laboral", [(d, d, 10) for d in range(1, 10)], "decil"
     )
+    return deciles.select(
+        "anio", F.col("decil").cast("int"), F.col("ingreso_laboral").alias("ingreso")
+    ).orderBy("anio", "decil")
 
 
 INCOME_DECILES_BY_YEAR_SQL = _with_survey(
@@ -439,3 +422,42 @@ SELECT anio, condicion_actividad, poblacion,
        ELSE 100.0::DOUBLE * poblacion / SUM(poblacion) OVER (PARTITION BY anio) END AS pct
 FROM w"""
 )
+
+
+def income_by_education_level(survey: DataFrame) -> DataFrame:
+    """Answered labour income per (year, education level): count, mean and exact median.
+
+    The median is the nearest-rank value at position ceil(N / 2).
+    """
+    used = survey.where(C.reported_income())
+    keys = ["anio", "nivel_de_instruccion"]
+    summary = used.groupBy(*keys).agg(
+        T.n_rows().alias("n"),
+        (F.sum(F.col("ingreso_laboral").cast("long")).cast("double") / T.n_rows()).alias("mean_income"),
+    )
+    median = T.nearest_rank_quantiles(used, keys, "ingreso_laboral", [("p50", 1, 2)]).select(
+        *[F.col(k).alias(f"_m_{k}") for k in keys], F.col("ingreso_laboral").alias("median_income")
+    )
+    # Both sides hold one row per (year, level): a join of two small aggregates.
+    joined = summary.join(
+        median,
+        F.col("anio").eqNullSafe(F.col("_m_anio"))
+        & F.col("nivel_de_instruccion").eqNullSafe(F.col("_m_nivel_de_instruccion")),
+    )
+    return joined.select(*keys, "n", "mean_income", "median_income").orderBy(
+        "anio", F.col("nivel_de_instruccion").asc_nulls_last()
+    )
+
+
+INCOME_BY_EDUCATION_LEVEL_SQL = _with_survey(
+    f""", used AS (
+  SELECT anio, nivel_de_instruccion, ingreso_laboral,
+    ROW_NUMBER() OVER (PARTITION BY anio, nivel_de_instruccion ORDER BY ingreso_laboral) AS pos,
+    COUNT(*) OVER (PARTITION BY anio, nivel_de_instruccion) AS total
+  FROM survey WHERE {REPORTED_INCOME_SQL}
+)
+SELECT anio, nivel_de_instruccion, MAX(total) AS n,
+  CAST(SUM(ingreso_laboral) AS DOUBLE) / COUNT(*) AS mean_income,
+  MAX(CASE WHEN pos = (total + 1) // 2 THEN ingreso_laboral END) AS median_income
+FROM used GROUP BY anio, nivel_de_instruccion"""
+)

@@ -78,6 +78,7 @@ SURVEY_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "province_profile": I.province_profile,
     "informality_by_province_year": I.informality_by_province_year,
     "weighted_status_share_by_year": I.weighted_status_share_by_year,
+    "income_by_education_level": I.income_by_education_level,
     "approx_median_income_by_province": X.approx_median_income_by_province,
     "approx_income_quantiles_by_sector": X.approx_income_quantiles_by_sector,
 }

@@ -150,3 +150,16 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf001):
         F.min(F.struct("num_linea", "id_linea")).alias("f")
     ).select(F.col("f.id_linea"), "archivo", F.col("f.num_linea"), "texto")
     assert _rows(got) == _rows(expected)
+
+
+def test_stream_jobs_match_batch_on_odd_tables(spark, odd):
+    from labour_analytics.plans import stream_jobs
+
+    codebook = tables.codebook(spark, odd)
+    batch_latest = D.latest_per_key(D.accepted(D.assess_lines(tables.survey_lines(spark, odd), codebook)))
+    assert _rows(stream_jobs.stream_survey_deliveries(spark, odd)) == _rows(
+        batch_latest.select("id_linea", *S.SURVEY_COLUMNS)
+    )
+    assert _rows(stream_jobs.stream_wave_counts(spark, odd)) == _rows(
+        SD.wave_counts(batch_latest).select("anio", "mes", "provincia", "n")
+    )

@@ -30,6 +30,7 @@ from labour_analytics.functions import cohorts as C
 from labour_analytics.functions.numbers import percent, truncated_percent
 from labour_analytics.operators import tabulate as T
 from labour_analytics.operators.prepare import PREPARED_SURVEY_SQL
+from labour_analytics.plans.sql_text import count_cells, in_list, quote, sum_cells, with_survey
 
 PROVINCE_VALUES = S.province_pivot_values()
 STATUS_VALUES = list(zip(S.STATUS_LABELS, S.STATUS_COLUMNS))
@@ -38,57 +39,22 @@ GENDER_VALUES = list(zip(S.GENDER_LABELS, S.GENDER_COLUMNS))
 ETHNIC_VALUES = list(zip(S.ETHNIC_LABELS, S.ETHNIC_COLUMNS))
 
 
-# ---------------------------------------------------------------- SQL helpers
-
-
-def _q(value: object) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("'", "''") + "'"
-    return str(value)
-
-
-def _in(column: str, values: Sequence[object]) -> str:
-    return f"{column} IN ({', '.join(_q(v) for v in values)})"
-
-
-def _match(column: str, value: object) -> str:
-    return f"{column} IS NULL" if value is None else f"{column} = {_q(value)}"
-
-
-def _count_cells(column: str, values: Sequence[tuple[object, str]]) -> str:
-    return ",\n  ".join(
-        f"CAST(NULLIF(COUNT(*) FILTER (WHERE {_match(column, v)}), 0) AS BIGINT) AS {name}"
-        for v, name in values
-    )
-
-
-def _sum_cells(column: str, measure: str, values: Sequence[tuple[object, str]]) -> str:
-    return ",\n  ".join(
-        f"CAST(SUM({measure}) FILTER (WHERE {_match(column, v)}) AS BIGINT) AS {name}"
-        for v, name in values
-    )
-
-
-def _with_survey(body: str) -> str:
-    return f"WITH survey AS ({PREPARED_SURVEY_SQL})\n{body}"
-
-
 def _rank_sql(where: str) -> str:
-    return _with_survey(
+    return with_survey(
         f"SELECT provincia, COUNT(*) AS n FROM survey WHERE {where} GROUP BY provincia"
     )
 
 
 def _province_wide_sql(where: str) -> str:
-    return _with_survey(
-        f"SELECT anio,\n  {_count_cells('provincia', PROVINCE_VALUES)}\n"
+    return with_survey(
+        f"SELECT anio,\n  {count_cells('provincia', PROVINCE_VALUES)}\n"
         f"FROM survey WHERE {where} GROUP BY anio"
     )
 
 
 def _years_sql(where: str, years: Sequence[int]) -> str:
     years_list = ", ".join(f"({y})" for y in years)
-    return _with_survey(
+    return with_survey(
         f"SELECT CAST(y.anio AS INTEGER) AS anio, c.provincia,\n"
         f"  COUNT(*) FILTER (WHERE c.anio = y.anio) AS n\n"
         f"FROM (SELECT * FROM survey WHERE {where}) c CROSS JOIN (VALUES {years_list}) y(anio)\n"
@@ -97,13 +63,13 @@ def _years_sql(where: str, years: Sequence[int]) -> str:
 
 
 MINORS_SQL = "edad BETWEEN 15 AND 17"
-UNEMPLOYED_SQL = _in("condicion_actividad", S.UNEMPLOYED_LABELS)
+UNEMPLOYED_SQL = in_list("condicion_actividad", S.UNEMPLOYED_LABELS)
 EMPLOYED_SQL = f"condicion_actividad IS NOT NULL AND NOT {UNEMPLOYED_SQL}"
 EMPLOYED_AS_PUBLISHED_SQL = (
-    f"(condicion_actividad != {_q(S.OPEN_UNEMPLOYMENT)} "
-    f"OR condicion_actividad != {_q(S.HIDDEN_UNEMPLOYMENT)})"
+    f"(condicion_actividad != {quote(S.OPEN_UNEMPLOYMENT)} "
+    f"OR condicion_actividad != {quote(S.HIDDEN_UNEMPLOYMENT)})"
 )
-LITERACY_SQL = f"nivel_de_instruccion = {_q(S.LITERACY_CENTRE)}"
+LITERACY_SQL = f"nivel_de_instruccion = {quote(S.LITERACY_CENTRE)}"
 
 
 # Column lists of the cross-tabulations; every wide analysis takes ``values``
@@ -138,7 +104,7 @@ def minors_adequate_by_province(survey: DataFrame, year: int = S.DEFAULT_YEAR) -
 
 
 MINORS_ADEQUATE_BY_PROVINCE_SQL = _rank_sql(
-    f"{MINORS_SQL} AND anio = {S.DEFAULT_YEAR} AND condicion_actividad = {_q(S.ADEQUATE)}"
+    f"{MINORS_SQL} AND anio = {S.DEFAULT_YEAR} AND condicion_actividad = {quote(S.ADEQUATE)}"
 )
 
 
@@ -150,7 +116,7 @@ def minors_unpaid_by_province(survey: DataFrame, year: int = S.DEFAULT_YEAR) ->
 
 
 MINORS_UNPAID_BY_PROVINCE_SQL = _rank_sql(
-    f"{MINORS_SQL} AND anio = {S.DEFAULT_YEAR} AND condicion_actividad = {_q(S.UNPAID)}"
+    f"{MINORS_SQL} AND anio = {S.DEFAULT_YEAR} AND condicion_actividad = {quote(S.UNPAID)}"
 )
 
 
@@ -160,7 +126,7 @@ def minors_unpaid_year_province(survey: DataFrame, values: Values = PROVINCE_VAL
 
 
 MINORS_UNPAID_YEAR_PROVINCE_SQL = _province_wide_sql(
-    f"{MINORS_SQL} AND condicion_actividad = {_q(S.UNPAID)}"
+    f"{MINORS_SQL} AND condicion_actividad = {quote(S.UNPAID)}"
 )
 
 
@@ -173,9 +139,9 @@ def min_age_unpaid_total(survey: DataFrame, age: int = S.MINIMUM_WORKING_AGE) ->
     return T.count_rows(_min_age_unpaid(survey, age))
 
 
-MIN_AGE_UNPAID_TOTAL_SQL = _with_survey(
+MIN_AGE_UNPAID_TOTAL_SQL = with_survey(
     f"SELECT COUNT(*) AS n FROM survey WHERE edad = {S.MINIMUM_WORKING_AGE} "
-    f"AND condicion_actividad = {_q(S.UNPAID)}"
+    f"AND condicion_actividad = {quote(S.UNPAID)}"
 )
 
 
@@ -185,7 +151,7 @@ def min_age_unpaid_by_province(survey: DataFrame, age: int = S.MINIMUM_WORKING_A
 
 
 MIN_AGE_UNPAID_BY_PROVINCE_SQL = _rank_sql(
-    f"edad = {S.MINIMUM_WORKING_AGE} AND condicion_actividad = {_q(S.UNPAID)}"
+    f"edad = {S.MINIMUM_WORKING_AGE} AND condicion_actividad = {quote(S.UNPAID)}"
 )
 
 
@@ -197,7 +163,7 @@ def min_age_unpaid_year_province(
 
 
 MIN_AGE_UNPAID_YEAR_PROVINCE_SQL = _province_wide_sql(
-    f"edad = {S.MINIMUM_WORKING_AGE} AND condicion_actividad = {_q(S.UNPAID)}"
+    f"edad = {S.MINIMUM_WORKING_AGE} AND condicion_actividad = {quote(S.UNPAID)}"
 )
 
 
@@ -217,7 +183,7 @@ _BAND_SQL = (
     "CASE WHEN edad BETWEEN 15 AND 30 THEN '15-30' WHEN edad BETWEEN 31 AND 50 THEN '31-50' "
     "WHEN edad BETWEEN 51 AND 70 THEN '51-70' WHEN edad >= 71 THEN '71+' END"
 )
-AGE_BANDS_BY_PROVINCE_SQL = _with_survey(
+AGE_BANDS_BY_PROVINCE_SQL = with_survey(
     f"SELECT banda, provincia, COUNT(*) AS n FROM "
     f"(SELECT {_BAND_SQL} AS banda, provincia FROM survey) WHERE banda IS NOT NULL "
     f"GROUP BY banda, provincia"
@@ -231,8 +197,8 @@ def age_bands_year_province(
     return T.pivot_table(_banded(survey, bands), ["banda", "anio"], "provincia", PROVINCE_VALUES)
 
 
-AGE_BANDS_YEAR_PROVINCE_SQL = _with_survey(
-    f"SELECT banda, anio,\n  {_count_cells('provincia', PROVINCE_VALUES)}\n"
+AGE_BANDS_YEAR_PROVINCE_SQL = with_survey(
+    f"SELECT banda, anio,\n  {count_cells('provincia', PROVINCE_VALUES)}\n"
     f"FROM (SELECT {_BAND_SQL} AS banda, * FROM survey) WHERE banda IS NOT NULL "
     f"GROUP BY banda, anio"
 )
@@ -246,7 +212,7 @@ def income_by_province(survey: DataFrame) -> DataFrame:
     return T.rank_by(survey, "provincia", F.sum("ingreso_laboral"), "total_income")
 
 
-INCOME_BY_PROVINCE_SQL = _with_survey(
+INCOME_BY_PROVINCE_SQL = with_survey(
     "SELECT provincia, CAST(SUM(ingreso_laboral) AS BIGINT) AS total_income "
     "FROM survey GROUP BY provincia"
 )
@@ -279,7 +245,7 @@ def industry_income_top_provinces(
     ).drop("_rank")
 
 
-INDUSTRY_INCOME_TOP_PROVINCES_SQL = _with_survey(
+INDUSTRY_INCOME_TOP_PROVINCES_SQL = with_survey(
     """, totals AS (
   SELECT provincia, SUM(ingreso_laboral) AS total FROM survey GROUP BY provincia
 ), top AS (
@@ -296,8 +262,8 @@ def income_year_province(survey: DataFrame, values: Values = PROVINCE_VALUES) ->
     return T.pivot_table(survey, ["anio"], "provincia", values, F.sum("ingreso_laboral"))
 
 
-INCOME_YEAR_PROVINCE_SQL = _with_survey(
-    f"SELECT anio,\n  {_sum_cells('provincia', 'ingreso_laboral', PROVINCE_VALUES)}\n"
+INCOME_YEAR_PROVINCE_SQL = with_survey(
+    f"SELECT anio,\n  {sum_cells('provincia', 'ingreso_laboral', PROVINCE_VALUES)}\n"
     f"FROM survey GROUP BY anio"
 )
 
@@ -309,9 +275,9 @@ def max_income_by_occupation(survey: DataFrame, province: str = S.DEFAULT_PROVIN
     )
 
 
-MAX_INCOME_BY_OCCUPATION_SQL = _with_survey(
+MAX_INCOME_BY_OCCUPATION_SQL = with_survey(
     f"SELECT grupo_ocupacion, MAX(ingreso_laboral) AS max_income FROM survey "
-    f"WHERE provincia = {_q(S.DEFAULT_PROVINCE)} GROUP BY grupo_ocupacion"
+    f"WHERE provincia = {quote(S.DEFAULT_PROVINCE)} GROUP BY grupo_ocupacion"
 )
 
 
@@ -321,8 +287,8 @@ def top_province_for_industry(survey: DataFrame, industry: str = S.AGRICULTURE)
     return T.top_one(counts, "n", ["provincia"])
 
 
-TOP_PROVINCE_FOR_INDUSTRY_SQL = _with_survey(
-    f"SELECT provincia, COUNT(*) AS n FROM survey WHERE rama_actividad = {_q(S.AGRICULTURE)} "
+TOP_PROVINCE_FOR_INDUSTRY_SQL = with_survey(
+    f"SELECT provincia, COUNT(*) AS n FROM survey WHERE rama_actividad = {quote(S.AGRICULTURE)} "
     f"GROUP BY provincia ORDER BY n DESC, provincia ASC NULLS LAST LIMIT 1"
 )
 
@@ -346,7 +312,7 @@ def literacy_area_share(survey: DataFrame, province: str = "Chimborazo") -> Data
     )
 
 
-LITERACY_AREA_SHARE_SQL = _with_survey(
+LITERACY_AREA_SHARE_SQL = with_survey(
     f"SELECT area, COUNT(*) AS n, 100.0::DOUBLE * COUNT(*) / SUM(COUNT(*)) OVER () AS pct "
     f"FROM survey WHERE {LITERACY_SQL} AND provincia = 'Chimborazo' GROUP BY area"
 )
@@ -368,8 +334,8 @@ def status_by_year(survey: DataFrame, values: Values = STATUS_VALUES) -> DataFra
     return T.pivot_table(survey, ["anio"], "condicion_actividad", values)
 
 
-STATUS_BY_YEAR_SQL = _with_survey(
-    f"SELECT anio,\n  {_count_cells('condicion_actividad', STATUS_VALUES)}\n"
+STATUS_BY_YEAR_SQL = with_survey(
+    f"SELECT anio,\n  {count_cells('condicion_actividad', STATUS_VALUES)}\n"
     f"FROM survey GROUP BY anio"
 )
 
@@ -382,10 +348,10 @@ def status_share_by_year(survey: DataFrame) -> DataFrame:
 
 
 def _share_sql(category: str, labels: Sequence[str], where: str = "TRUE") -> str:
-    return _with_survey(
+    return with_survey(
         f"SELECT anio, {category}, COUNT(*) AS n,\n"
         f"  100.0::DOUBLE * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY anio) AS pct\n"
-        f"FROM survey WHERE {where} AND {_in(category, labels)} GROUP BY anio, {category}"
+        f"FROM survey WHERE {where} AND {in_list(category, labels)} GROUP BY anio, {category}"
     )
 
 
@@ -416,7 +382,7 @@ def open_unemployment_by_province(survey: DataFrame) -> DataFrame:
 
 
 OPEN_UNEMPLOYMENT_BY_PROVINCE_SQL = _rank_sql(
-    f"condicion_actividad = {_q(S.OPEN_UNEMPLOYMENT)}"
+    f"condicion_actividad = {quote(S.OPEN_UNEMPLOYMENT)}"
 )
 
 
@@ -451,7 +417,7 @@ def adequate_by_province(survey: DataFrame, years: Sequence[int] = S.DEFAULT_YEA
     return T.counts_for_years(survey.where(C.status_in(S.ADEQUATE)), "provincia", years)
 
 
-ADEQUATE_BY_PROVINCE_SQL = _years_sql(f"condicion_actividad = {_q(S.ADEQUATE)}", S.DEFAULT_YEARS)
+ADEQUATE_BY_PROVINCE_SQL = _years_sql(f"condicion_actividad = {quote(S.ADEQUATE)}", S.DEFAULT_YEARS)
 
 
 def adequate_year_province(survey: DataFrame, values: Values = PROVINCE_VALUES) -> DataFrame:
@@ -459,7 +425,7 @@ def adequate_year_province(survey: DataFrame, values: Values = PROVINCE_VALUES)
     return _province_wide(survey.where(C.status_in(S.ADEQUATE)), values)
 
 
-ADEQUATE_YEAR_PROVINCE_SQL = _province_wide_sql(f"condicion_actividad = {_q(S.ADEQUATE)}")
+ADEQUATE_YEAR_PROVINCE_SQL = _province_wide_sql(f"condicion_actividad = {quote(S.ADEQUATE)}")
 
 
 def adequate_total_by_province(survey: DataFrame) -> DataFrame:
@@ -467,7 +433,7 @@ def adequate_total_by_province(survey: DataFrame) -> DataFrame:
     return _rank_provinces(survey.where(C.status_in(S.ADEQUATE)))
 
 
-ADEQUATE_TOTAL_BY_PROVINCE_SQL = _rank_sql(f"condicion_actividad = {_q(S.ADEQUATE)}")
+ADEQUATE_TOTAL_BY_PROVINCE_SQL = _rank_sql(f"condicion_actividad = {quote(S.ADEQUATE)}")
 
 
 # --------------------------------------------------------------------- sector
@@ -478,8 +444,8 @@ def sector_by_year(survey: DataFrame, values: Values = SECTOR_VALUES) -> DataFra
     return T.pivot_table(survey, ["anio"], "sectorizacion", values)
 
 
-SECTOR_BY_YEAR_SQL = _with_survey(
-    f"SELECT anio,\n  {_count_cells('sectorizacion', SECTOR_VALUES)}\nFROM survey GROUP BY anio"
+SECTOR_BY_YEAR_SQL = with_survey(
+    f"SELECT anio,\n  {count_cells('sectorizacion', SECTOR_VALUES)}\nFROM survey GROUP BY anio"
 )
 
 
@@ -500,9 +466,9 @@ def province_sector_by_year(
     return sector_by_year(survey.where(C.in_province(province)), values)
 
 
-PROVINCE_SECTOR_BY_YEAR_SQL = _with_survey(
-    f"SELECT anio,\n  {_count_cells('sectorizacion', SECTOR_VALUES)}\n"
-    f"FROM survey WHERE provincia = {_q(S.DEFAULT_PROVINCE)} GROUP BY anio"
+PROVINCE_SECTOR_BY_YEAR_SQL = with_survey(
+    f"SELECT anio,\n  {count_cells('sectorizacion', SECTOR_VALUES)}\n"
+    f"FROM survey WHERE provincia = {quote(S.DEFAULT_PROVINCE)} GROUP BY anio"
 )
 
 
@@ -514,7 +480,7 @@ def province_sector_share_by_year(
 
 
 PROVINCE_SECTOR_SHARE_BY_YEAR_SQL = _share_sql(
-    "sectorizacion", S.SECTOR_LABELS, f"provincia = {_q(S.DEFAULT_PROVINCE)}"
+    "sectorizacion", S.SECTOR_LABELS, f"provincia = {quote(S.DEFAULT_PROVINCE)}"
 )
 
 
@@ -531,14 +497,14 @@ def province_sector_rate(survey: DataFrame, province: str = S.DEFAULT_PROVINCE)
     return T.with_percent_label(shares.select("sectorizacion", "n", "pct"))
 
 
-PROVINCE_SECTOR_RATE_SQL = _with_survey(
+PROVINCE_SECTOR_RATE_SQL = with_survey(
     f"""SELECT l.sectorizacion, COUNT(s.provincia) AS n,
   CASE WHEN t.total = 0 THEN NULL ELSE 100.0::DOUBLE * COUNT(s.provincia) / t.total END AS pct,
   CASE WHEN t.total = 0 THEN NULL ELSE printf('%.3f%%',
     round(100.0::DOUBLE * COUNT(s.provincia) / t.total, 3)) END AS pct_label
-FROM (VALUES (NULL), {', '.join(f'({_q(v)})' for v in S.SECTOR_LABELS)}) l(sectorizacion)
-CROSS JOIN (SELECT COUNT(*) AS total FROM survey WHERE provincia = {_q(S.DEFAULT_PROVINCE)}) t
-LEFT JOIN (SELECT * FROM survey WHERE provincia = {_q(S.DEFAULT_PROVINCE)}) s
+FROM (VALUES (NULL), {', '.join(f'({quote(v)})' for v in S.SECTOR_LABELS)}) l(sectorizacion)
+CROSS JOIN (SELECT COUNT(*) AS total FROM survey WHERE provincia = {quote(S.DEFAULT_PROVINCE)}) t
+LEFT JOIN (SELECT * FROM survey WHERE provincia = {quote(S.DEFAULT_PROVINCE)}) s
   ON s.sectorizacion IS NOT DISTINCT FROM l.sectorizacion
 GROUP BY l.sectorizacion, t.total"""
 )
@@ -552,9 +518,9 @@ def _gender_wide(cohort: DataFrame) -> DataFrame:
 
 
 def _gender_wide_sql(where: str) -> str:
-    return _with_survey(
-        f"SELECT anio,\n  {_count_cells('genero', GENDER_VALUES)}\n"
-        f"FROM survey WHERE provincia = {_q(S.DEFAULT_PROVINCE)} AND {where} GROUP BY anio"
+    return with_survey(
+        f"SELECT anio,\n  {count_cells('genero', GENDER_VALUES)}\n"
+        f"FROM survey WHERE provincia = {quote(S.DEFAULT_PROVINCE)} AND {where} GROUP BY anio"
     )
 
 
@@ -590,12 +556,12 @@ def province_ethnicity_share(survey: DataFrame, province: str = S.DEFAULT_PROVIN
 
 
 def _ethnicity_sql(select: str) -> str:
-    labels = ", ".join(f"({_q(v)}, {_q(s)})" for v, s in zip(S.ETHNIC_LABELS, S.ETHNIC_SHORT_NAMES))
-    return _with_survey(
+    labels = ", ".join(f"({quote(v)}, {quote(s)})" for v, s in zip(S.ETHNIC_LABELS, S.ETHNIC_SHORT_NAMES))
+    return with_survey(
         f"""SELECT {select}
 FROM (VALUES {labels}) l(etnia, corto)
-CROSS JOIN (SELECT COUNT(*) AS total FROM survey WHERE provincia = {_q(S.DEFAULT_PROVINCE)}) t
-LEFT JOIN (SELECT * FROM survey WHERE provincia = {_q(S.DEFAULT_PROVINCE)}) s
+CROSS JOIN (SELECT COUNT(*) AS total FROM survey WHERE provincia = {quote(S.DEFAULT_PROVINCE)}) t
+LEFT JOIN (SELECT * FROM survey WHERE provincia = {quote(S.DEFAULT_PROVINCE)}) s
   ON s.etnia = l.etnia
 GROUP BY l.etnia, l.corto, t.total"""
     )
@@ -625,8 +591,8 @@ def province_respondents(survey: DataFrame, province: str = S.DEFAULT_PROVINCE)
     return T.count_rows(survey.where(C.in_province(province)))
 
 
-PROVINCE_RESPONDENTS_SQL = _with_survey(
-    f"SELECT COUNT(*) AS n FROM survey WHERE provincia = {_q(S.DEFAULT_PROVINCE)}"
+PROVINCE_RESPONDENTS_SQL = with_survey(
+    f"SELECT COUNT(*) AS n FROM survey WHERE provincia = {quote(S.DEFAULT_PROVINCE)}"
 )
 
 
@@ -635,7 +601,7 @@ def survey_summary(survey: DataFrame) -> DataFrame:
     return survey.agg(T.n_rows().alias("n"), F.count_distinct("anio").alias("n_years"))
 
 
-SURVEY_SUMMARY_SQL = _with_survey("SELECT COUNT(*) AS n, COUNT(DISTINCT anio) AS n_years FROM survey")
+SURVEY_SUMMARY_SQL = with_survey("SELECT COUNT(*) AS n, COUNT(DISTINCT anio) AS n_years FROM survey")
 
 
 def unemployment_rate_by_year(survey: DataFrame) -> DataFrame:
@@ -647,7 +613,7 @@ def unemployment_rate_by_year(survey: DataFrame) -> DataFrame:
     return counts.withColumn("pct", percent(F.col("n_unemployed"), F.col("n_known"))).orderBy("anio")
 
 
-UNEMPLOYMENT_RATE_BY_YEAR_SQL = _with_survey(
+UNEMPLOYMENT_RATE_BY_YEAR_SQL = with_survey(
     f"""SELECT anio, COUNT(*) FILTER (WHERE {UNEMPLOYED_SQL}) AS n_unemployed,
   COUNT(condicion_actividad) AS n_known,
   CASE WHEN COUNT(condicion_actividad) = 0 THEN NULL

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from labour_analytics import schema as S
 from labour_analytics.operators import quality as Q
 from labour_analytics.operators.tabulate import n_rows
-from labour_analytics.plans.analyses import _q
+from labour_analytics.plans.sql_text import quote
 
 RULES = [
     "provincia_desconocida",
@@ -67,7 +67,7 @@ def validate_respondents(
 
 def _label_ok_sql() -> str:
     parts = [
-        f"({c} IS NULL OR {c} IN (SELECT etiqueta FROM codebook WHERE variable = {_q(c)}))"
+        f"({c} IS NULL OR {c} IN (SELECT etiqueta FROM codebook WHERE variable = {quote(c)}))"
         for c in S.CATEGORY_COLUMNS
     ]
     return " AND ".join(parts)
@@ -81,7 +81,7 @@ WITH keys AS (
 ), flags AS (
   SELECT
     (provincia IS NULL OR (provincia NOT IN (SELECT codigo_provincia FROM provinces)
-                           AND provincia <> {_q(S.NON_DELIMITED_ZONE)})) AS p,
+                           AND provincia <> {quote(S.NON_DELIMITED_ZONE)})) AS p,
     (canton IS NULL OR canton NOT IN (SELECT idCanton FROM cantons WHERE idCanton IS NOT NULL)) AS c,
     NOT ({_label_ok_sql()}) AS e,
     condicion_actividad IS NULL AS s,

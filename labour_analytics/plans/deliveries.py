@@ -16,7 +16,7 @@ from labour_analytics import schema as S
 from labour_analytics.checkpoints import materialised
 from labour_analytics.operators import deliveries as D
 from labour_analytics.sources.delivery_lines import parse_lines
-from labour_analytics.plans.analyses import _q
+from labour_analytics.plans.sql_text import quote
 
 
 def read_survey_lines(lines: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _typed_sql() -> tuple[list[str], list[str]]:
 def _assessed_sql() -> str:
     typed, bad = _typed_sql()
     labels = " OR ".join(
-        f"({c} IS NOT NULL AND {c} NOT IN (SELECT etiqueta FROM codebook WHERE variable = {_q(c)}))"
+        f"({c} IS NOT NULL AND {c} NOT IN (SELECT etiqueta FROM codebook WHERE variable = {quote(c)}))"
         for c in S.CATEGORY_COLUMNS
     )
     return f"""

@@ -20,11 +20,12 @@ from labour_analytics import schema as S
 from labour_analytics.functions import cohorts as C
 from labour_analytics.functions.numbers import exact_sum, percent
 from labour_analytics.operators import tabulate as T
-from labour_analytics.plans.analyses import ETHNIC_VALUES, _count_cells, _in, _q, _with_survey
+from labour_analytics.plans.analyses import ETHNIC_VALUES
+from labour_analytics.plans.sql_text import count_cells, in_list, quote, with_survey
 
-UNEMPLOYED_SQL = _in("condicion_actividad", S.UNEMPLOYED_LABELS)
-UNDEREMPLOYED_SQL = _in("condicion_actividad", S.UNDEREMPLOYED_LABELS)
-ADEQUATE_SQL = f"condicion_actividad = {_q(S.ADEQUATE)}"
+UNEMPLOYED_SQL = in_list("condicion_actividad", S.UNEMPLOYED_LABELS)
+UNDEREMPLOYED_SQL = in_list("condicion_actividad", S.UNDEREMPLOYED_LABELS)
+ADEQUATE_SQL = f"condicion_actividad = {quote(S.ADEQUATE)}"
 REPORTED_INCOME_SQL = f"ingreso_laboral IS NOT NULL AND ingreso_laboral <> {S.INCOME_SENTINEL}"
 
 
@@ -75,7 +76,7 @@ def _indicators_sql(keys: str) -> str:
         f"  COUNT(*) FILTER (WHERE {UNEMPLOYED_SQL}) AS n_unemployed\n"
         f"FROM survey GROUP BY {keys}"
     )
-    return _with_survey(
+    return with_survey(
         f", counts AS ({counts})\nSELECT *, {_pct_sql('n_adequate', 'n_known')} AS pct_adequate,\n"
         f"  {_pct_sql('n_underemployed', 'n_known')} AS pct_underemployed,\n"
         f"  {_pct_sql('n_unemployed', 'n_known')} AS pct_unemployed FROM counts"
@@ -94,7 +95,7 @@ def _unemployment_counts() -> list[Column]:
 
 
 def _unemployment_sql(keys: str, where: str = "TRUE") -> str:
-    return _with_survey(
+    return with_survey(
         f"SELECT {keys}, COUNT(condicion_actividad) AS n_known,\n"
         f"  COUNT(*) FILTER (WHERE {UNEMPLOYED_SQL}) AS n_unemployed,\n"
         f"  {_pct_sql(f'COUNT(*) FILTER (WHERE {UNEMPLOYED_SQL})', 'COUNT(condicion_actividad)')} AS pct\n"
@@ -149,15 +150,15 @@ def gender_income_gap_by_province(survey: DataFrame) -> DataFrame:
     return means.withColumn("gap_pct", gap).orderBy(F.col("provincia").asc_nulls_last())
 
 
-GENDER_INCOME_GAP_BY_PROVINCE_SQL = _with_survey(
+GENDER_INCOME_GAP_BY_PROVINCE_SQL = with_survey(
     f""", means AS (
   SELECT provincia,
-    CAST(SUM(ingreso_laboral) FILTER (WHERE genero = {_q(S.MALE)}) AS DOUBLE)
-      / NULLIF(COUNT(ingreso_laboral) FILTER (WHERE genero = {_q(S.MALE)}), 0) AS mean_hombre,
-    CAST(SUM(ingreso_laboral) FILTER (WHERE genero = {_q(S.FEMALE)}) AS DOUBLE)
-      / NULLIF(COUNT(ingreso_laboral) FILTER (WHERE genero = {_q(S.FEMALE)}), 0) AS mean_mujer
+    CAST(SUM(ingreso_laboral) FILTER (WHERE genero = {quote(S.MALE)}) AS DOUBLE)
+      / NULLIF(COUNT(ingreso_laboral) FILTER (WHERE genero = {quote(S.MALE)}), 0) AS mean_hombre,
+    CAST(SUM(ingreso_laboral) FILTER (WHERE genero = {quote(S.FEMALE)}) AS DOUBLE)
+      / NULLIF(COUNT(ingreso_laboral) FILTER (WHERE genero = {quote(S.FEMALE)}), 0) AS mean_mujer
   FROM survey
-  WHERE {REPORTED_INCOME_SQL} AND genero IN ({_q(S.MALE)}, {_q(S.FEMALE)})
+  WHERE {REPORTED_INCOME_SQL} AND genero IN ({quote(S.MALE)}, {quote(S.FEMALE)})
   GROUP BY provincia
 )
 SELECT provincia, mean_hombre, mean_mujer,
@@ -184,7 +185,7 @@ def _exact_sum_sql(expr: str) -> str:
     return f"CAST(SUM(CAST({expr} AS DECIMAL(28,9))) AS DOUBLE)"
 
 
-WEIGHTED_POPULATION_BY_PROVINCE_SQL = _with_survey(
+WEIGHTED_POPULATION_BY_PROVINCE_SQL = with_survey(
     f"SELECT anio, provincia, COUNT(*) AS n, {_exact_sum_sql('factor_expansion')} AS weighted_n "
     f"FROM survey GROUP BY anio, provincia"
 )
@@ -205,7 +206,7 @@ def weighted_unemployment_rate_by_year(survey: DataFrame) -> DataFrame:
     ).orderBy("anio")
 
 
-WEIGHTED_UNEMPLOYMENT_RATE_BY_YEAR_SQL = _with_survey(
+WEIGHTED_UNEMPLOYMENT_RATE_BY_YEAR_SQL = with_survey(
     f""", sums AS (
   SELECT anio,
     {_exact_sum_sql('CASE WHEN condicion_actividad IS NOT NULL THEN factor_expansion END')} AS weight_known,
@@ -291,7 +292,7 @@ def top_earners_by_province(survey: DataFrame, k: int = 10) -> DataFrame:
     ).orderBy(F.col("provincia").asc_nulls_last(), "rango")
 
 
-TOP_EARNERS_BY_PROVINCE_SQL = _with_survey(
+TOP_EARNERS_BY_PROVINCE_SQL = with_survey(
     f""", ranked AS (
   SELECT provincia, id_persona, anio, mes, ingreso_laboral,
     CAST(ROW_NUMBER() OVER (PARTITION BY provincia ORDER BY ingreso_laboral DESC,
@@ -316,7 +317,7 @@ def income_deciles_by_year(survey: DataFrame) -> DataFrame:
     ).orderBy("anio", "decil")
 
 
-INCOME_DECILES_BY_YEAR_SQL = _with_survey(
+INCOME_DECILES_BY_YEAR_SQL = with_survey(
     f""", used AS (
   SELECT anio, ingreso_laboral,
     ROW_NUMBER() OVER (PARTITION BY anio ORDER BY ingreso_laboral) AS pos,
@@ -333,8 +334,8 @@ def ethnicity_by_year(survey: DataFrame) -> DataFrame:
     return T.pivot_table(survey, ["anio"], "etnia", ETHNIC_VALUES)
 
 
-ETHNICITY_BY_YEAR_SQL = _with_survey(
-    f"SELECT anio,\n  {_count_cells('etnia', ETHNIC_VALUES)}\nFROM survey GROUP BY anio"
+ETHNICITY_BY_YEAR_SQL = with_survey(
+    f"SELECT anio,\n  {count_cells('etnia', ETHNIC_VALUES)}\nFROM survey GROUP BY anio"
 )
 
 
@@ -360,13 +361,13 @@ def province_profile(survey: DataFrame) -> DataFrame:
     ).orderBy(F.col("provincia").asc_nulls_last())
 
 
-PROVINCE_PROFILE_SQL = _with_survey(
+PROVINCE_PROFILE_SQL = with_survey(
     f"""SELECT provincia, COUNT(*) AS n,
   {_pct_sql(f'COUNT(*) FILTER (WHERE {UNEMPLOYED_SQL})', 'COUNT(condicion_actividad)')} AS pct_unemployed,
-  {_pct_sql(f"COUNT(*) FILTER (WHERE sectorizacion = {_q(S.INFORMAL)})",
-            f"COUNT(*) FILTER (WHERE {_in('sectorizacion', S.SECTOR_LABELS)})")} AS pct_informal,
+  {_pct_sql(f"COUNT(*) FILTER (WHERE sectorizacion = {quote(S.INFORMAL)})",
+            f"COUNT(*) FILTER (WHERE {in_list('sectorizacion', S.SECTOR_LABELS)})")} AS pct_informal,
   CAST(SUM(ingreso_laboral) AS BIGINT) AS total_income,
-  COUNT(*) FILTER (WHERE nivel_de_instruccion = {_q(S.LITERACY_CENTRE)}) AS n_literacy
+  COUNT(*) FILTER (WHERE nivel_de_instruccion = {quote(S.LITERACY_CENTRE)}) AS n_literacy
 FROM survey GROUP BY provincia"""
 )
 
@@ -383,12 +384,12 @@ def informality_by_province_year(survey: DataFrame) -> DataFrame:
     )
 
 
-INFORMALITY_BY_PROVINCE_YEAR_SQL = _with_survey(
+INFORMALITY_BY_PROVINCE_YEAR_SQL = with_survey(
     f"""SELECT anio, provincia,
-  COUNT(*) FILTER (WHERE {_in('sectorizacion', S.SECTOR_LABELS)}) AS n_sector,
-  COUNT(*) FILTER (WHERE sectorizacion = {_q(S.INFORMAL)}) AS n_informal,
-  {_pct_sql(f"COUNT(*) FILTER (WHERE sectorizacion = {_q(S.INFORMAL)})",
-            f"COUNT(*) FILTER (WHERE {_in('sectorizacion', S.SECTOR_LABELS)})")} AS pct_informal
+  COUNT(*) FILTER (WHERE {in_list('sectorizacion', S.SECTOR_LABELS)}) AS n_sector,
+  COUNT(*) FILTER (WHERE sectorizacion = {quote(S.INFORMAL)}) AS n_informal,
+  {_pct_sql(f"COUNT(*) FILTER (WHERE sectorizacion = {quote(S.INFORMAL)})",
+            f"COUNT(*) FILTER (WHERE {in_list('sectorizacion', S.SECTOR_LABELS)})")} AS pct_informal
 FROM survey WHERE condicion_actividad IS NOT NULL AND NOT {UNEMPLOYED_SQL}
 GROUP BY anio, provincia"""
 )
@@ -411,10 +412,10 @@ def weighted_status_share_by_year(survey: DataFrame) -> DataFrame:
     ).orderBy("anio", "condicion_actividad")
 
 
-WEIGHTED_STATUS_SHARE_BY_YEAR_SQL = _with_survey(
+WEIGHTED_STATUS_SHARE_BY_YEAR_SQL = with_survey(
     f""", w AS (
   SELECT anio, condicion_actividad, {_exact_sum_sql('factor_expansion')} AS poblacion
-  FROM survey WHERE {_in('condicion_actividad', S.STATUS_LABELS)} AND factor_expansion IS NOT NULL
+  FROM survey WHERE {in_list('condicion_actividad', S.STATUS_LABELS)} AND factor_expansion IS NOT NULL
   GROUP BY anio, condicion_actividad
 )
 SELECT anio, condicion_actividad, poblacion,
@@ -449,7 +450,7 @@ def income_by_education_level(survey: DataFrame) -> DataFrame:
     )
 
 
-INCOME_BY_EDUCATION_LEVEL_SQL = _with_survey(
+INCOME_BY_EDUCATION_LEVEL_SQL = with_survey(
     f""", used AS (
   SELECT anio, nivel_de_instruccion, ingreso_laboral,
     ROW_NUMBER() OVER (PARTITION BY anio, nivel_de_instruccion ORDER BY ingreso_laboral) AS pos,

@@ -15,7 +15,8 @@ from labour_analytics.functions import cohorts as C
 from labour_analytics.operators import tabulate as T
 from labour_analytics.operators.joins import join_dimension
 from labour_analytics.operators.prepare import decode_values
-from labour_analytics.plans.analyses import PROVINCE_VALUES, _count_cells, _q, _sum_cells, _with_survey
+from labour_analytics.plans.analyses import PROVINCE_VALUES
+from labour_analytics.plans.sql_text import count_cells, quote, sum_cells, with_survey
 from labour_analytics.plans.survey_jobs import survey
 from labour_analytics.sources import tables
 
@@ -37,7 +38,7 @@ def sql_over_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sql_over_view(survey(spark, tables_dir), SURVEY_VIEW, INCOME_RANKING_SQL_TEXT)
 
 
-SQL_OVER_SURVEY_SQL = _with_survey(
+SQL_OVER_SURVEY_SQL = with_survey(
     "SELECT provincia, CAST(SUM(ingreso_laboral) AS BIGINT) AS total_income FROM survey GROUP BY provincia"
 )
 
@@ -81,7 +82,7 @@ def alias_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.select(F.col("anio").alias("Año"), F.col("total").alias("Total de ingresos"))
 
 
-ALIAS_COLUMNS_SQL = _with_survey(
+ALIAS_COLUMNS_SQL = with_survey(
     'SELECT anio AS "Año", CAST(SUM(ingreso_laboral) AS BIGINT) AS "Total de ingresos" FROM survey GROUP BY anio'
 )
 
@@ -91,7 +92,7 @@ def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey(spark, tables_dir).where(C.in_province(S.DEFAULT_PROVINCE))
 
 
-FILTER_EQUALS_SQL = _with_survey(f"SELECT * FROM survey WHERE provincia = {_q(S.DEFAULT_PROVINCE)}")
+FILTER_EQUALS_SQL = with_survey(f"SELECT * FROM survey WHERE provincia = {quote(S.DEFAULT_PROVINCE)}")
 
 
 def filter_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def filter_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey(spark, tables_dir).where(C.minors())
 
 
-FILTER_RANGE_SQL = _with_survey("SELECT * FROM survey WHERE edad BETWEEN 15 AND 17")
+FILTER_RANGE_SQL = with_survey("SELECT * FROM survey WHERE edad BETWEEN 15 AND 17")
 
 
 def filter_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,9 +110,9 @@ def filter_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-FILTER_ALL_SQL = _with_survey(
+FILTER_ALL_SQL = with_survey(
     f"SELECT * FROM survey WHERE edad BETWEEN 15 AND 17 AND anio = {S.DEFAULT_YEAR} "
-    f"AND condicion_actividad = {_q(S.ADEQUATE)}"
+    f"AND condicion_actividad = {quote(S.ADEQUATE)}"
 )
 
 
@@ -120,8 +121,8 @@ def filter_any_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey(spark, tables_dir).where(C.unemployed())
 
 
-FILTER_ANY_OF_SQL = _with_survey(
-    f"SELECT * FROM survey WHERE condicion_actividad IN ({_q(S.OPEN_UNEMPLOYMENT)}, {_q(S.HIDDEN_UNEMPLOYMENT)})"
+FILTER_ANY_OF_SQL = with_survey(
+    f"SELECT * FROM survey WHERE condicion_actividad IN ({quote(S.OPEN_UNEMPLOYMENT)}, {quote(S.HIDDEN_UNEMPLOYMENT)})"
 )
 
 
@@ -130,9 +131,9 @@ def filter_not_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey(spark, tables_dir).where(C.employed())
 
 
-FILTER_NOT_EQUAL_SQL = _with_survey(
+FILTER_NOT_EQUAL_SQL = with_survey(
     f"SELECT * FROM survey WHERE condicion_actividad IS NOT NULL AND condicion_actividad NOT IN "
-    f"({_q(S.OPEN_UNEMPLOYMENT)}, {_q(S.HIDDEN_UNEMPLOYMENT)})"
+    f"({quote(S.OPEN_UNEMPLOYMENT)}, {quote(S.HIDDEN_UNEMPLOYMENT)})"
 )
 
 
@@ -141,9 +142,9 @@ def filter_not_equal_as_published(spark: SparkSession, tables_dir: str) -> DataF
     return survey(spark, tables_dir).where(C.employed(as_published=True))
 
 
-FILTER_NOT_EQUAL_AS_PUBLISHED_SQL = _with_survey(
-    f"SELECT * FROM survey WHERE condicion_actividad != {_q(S.OPEN_UNEMPLOYMENT)} "
-    f"OR condicion_actividad != {_q(S.HIDDEN_UNEMPLOYMENT)}"
+FILTER_NOT_EQUAL_AS_PUBLISHED_SQL = with_survey(
+    f"SELECT * FROM survey WHERE condicion_actividad != {quote(S.OPEN_UNEMPLOYMENT)} "
+    f"OR condicion_actividad != {quote(S.HIDDEN_UNEMPLOYMENT)}"
 )
 
 
@@ -152,7 +153,7 @@ def filter_is_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey(spark, tables_dir).where(F.col("sectorizacion").isNull())
 
 
-FILTER_IS_NULL_SQL = _with_survey("SELECT * FROM survey WHERE sectorizacion IS NULL")
+FILTER_IS_NULL_SQL = with_survey("SELECT * FROM survey WHERE sectorizacion IS NULL")
 
 
 def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +161,7 @@ def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.count_rows(survey(spark, tables_dir))
 
 
-COUNT_ROWS_SQL = _with_survey("SELECT COUNT(*) AS n FROM survey")
+COUNT_ROWS_SQL = with_survey("SELECT COUNT(*) AS n FROM survey")
 
 
 def count_by(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +169,7 @@ def count_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.count_by(survey(spark, tables_dir), ["provincia"])
 
 
-COUNT_BY_SQL = _with_survey("SELECT provincia, COUNT(*) AS n FROM survey GROUP BY provincia")
+COUNT_BY_SQL = with_survey("SELECT provincia, COUNT(*) AS n FROM survey GROUP BY provincia")
 
 
 def sum_by(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def sum_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.sum_by(survey(spark, tables_dir), ["anio"], "ingreso_laboral", "total_income")
 
 
-SUM_BY_SQL = _with_survey(
+SUM_BY_SQL = with_survey(
     "SELECT anio, CAST(SUM(ingreso_laboral) AS BIGINT) AS total_income FROM survey GROUP BY anio"
 )
 
@@ -186,7 +187,7 @@ def max_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.max_by_group(survey(spark, tables_dir), ["grupo_ocupacion"], "ingreso_laboral", "max_income")
 
 
-MAX_BY_GROUP_SQL = _with_survey(
+MAX_BY_GROUP_SQL = with_survey(
     "SELECT grupo_ocupacion, MAX(ingreso_laboral) AS max_income FROM survey GROUP BY grupo_ocupacion"
 )
 
@@ -200,9 +201,9 @@ def conditional_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-CONDITIONAL_COUNT_SQL = _with_survey(
+CONDITIONAL_COUNT_SQL = with_survey(
     f"SELECT provincia, COUNT(*) FILTER (WHERE anio = {S.DEFAULT_YEAR}) AS n FROM survey "
-    f"WHERE condicion_actividad IN ({_q(S.OPEN_UNEMPLOYMENT)}, {_q(S.HIDDEN_UNEMPLOYMENT)}) GROUP BY provincia"
+    f"WHERE condicion_actividad IN ({quote(S.OPEN_UNEMPLOYMENT)}, {quote(S.HIDDEN_UNEMPLOYMENT)}) GROUP BY provincia"
 )
 
 
@@ -211,9 +212,9 @@ def share_within_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.share_within_group(survey(spark, tables_dir), ["anio"], "genero", S.GENDER_LABELS)
 
 
-SHARE_WITHIN_GROUP_SQL = _with_survey(
+SHARE_WITHIN_GROUP_SQL = with_survey(
     f"SELECT anio, genero, COUNT(*) AS n, 100.0::DOUBLE * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY anio) AS pct "
-    f"FROM survey WHERE genero IN ({_q(S.MALE)}, {_q(S.FEMALE)}) GROUP BY anio, genero"
+    f"FROM survey WHERE genero IN ({quote(S.MALE)}, {quote(S.FEMALE)}) GROUP BY anio, genero"
 )
 
 
@@ -222,7 +223,7 @@ def share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.share_of_total(survey(spark, tables_dir), "area")
 
 
-SHARE_OF_TOTAL_SQL = _with_survey(
+SHARE_OF_TOTAL_SQL = with_survey(
     "SELECT area, COUNT(*) AS n, 100.0::DOUBLE * COUNT(*) / SUM(COUNT(*)) OVER () AS pct FROM survey GROUP BY area"
 )
 
@@ -232,8 +233,8 @@ def pivot_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.pivot_table(survey(spark, tables_dir), ["anio"], "provincia", PROVINCE_VALUES)
 
 
-PIVOT_COUNT_SQL = _with_survey(
-    f"SELECT anio,\n  {_count_cells('provincia', PROVINCE_VALUES)}\nFROM survey GROUP BY anio"
+PIVOT_COUNT_SQL = with_survey(
+    f"SELECT anio,\n  {count_cells('provincia', PROVINCE_VALUES)}\nFROM survey GROUP BY anio"
 )
 
 
@@ -245,8 +246,8 @@ def pivot_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-PIVOT_SUM_SQL = _with_survey(
-    f"SELECT anio,\n  {_sum_cells('provincia', 'ingreso_laboral', PROVINCE_VALUES)}\nFROM survey GROUP BY anio"
+PIVOT_SUM_SQL = with_survey(
+    f"SELECT anio,\n  {sum_cells('provincia', 'ingreso_laboral', PROVINCE_VALUES)}\nFROM survey GROUP BY anio"
 )
 
 
@@ -256,8 +257,8 @@ def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.top_k(counts, "n", ["provincia"], 20)
 
 
-TOP_K_SQL = _with_survey(
-    f"SELECT provincia, COUNT(*) AS n FROM survey WHERE nivel_de_instruccion = {_q(S.LITERACY_CENTRE)} "
+TOP_K_SQL = with_survey(
+    f"SELECT provincia, COUNT(*) AS n FROM survey WHERE nivel_de_instruccion = {quote(S.LITERACY_CENTRE)} "
     "GROUP BY provincia ORDER BY n DESC, provincia ASC NULLS LAST LIMIT 20"
 )
 
@@ -267,7 +268,7 @@ def top_one(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.top_one(T.count_by(survey(spark, tables_dir), ["provincia"]), "n", ["provincia"])
 
 
-TOP_ONE_SQL = _with_survey(
+TOP_ONE_SQL = with_survey(
     "SELECT provincia, COUNT(*) AS n FROM survey GROUP BY provincia ORDER BY n DESC, provincia ASC NULLS LAST LIMIT 1"
 )
 
@@ -281,7 +282,7 @@ def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-SORT_ROWS_SQL = _with_survey(f"SELECT * FROM survey WHERE provincia = {_q(S.DEFAULT_PROVINCE)}")
+SORT_ROWS_SQL = with_survey(f"SELECT * FROM survey WHERE provincia = {quote(S.DEFAULT_PROVINCE)}")
 
 
 def format_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +290,7 @@ def format_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.with_percent_label(T.share_of_total(survey(spark, tables_dir), "area"))
 
 
-FORMAT_PERCENT_SQL = _with_survey(
+FORMAT_PERCENT_SQL = with_survey(
     """SELECT area, n, pct, printf('%.3f%%', round(pct, 3)) AS pct_label FROM (
   SELECT area, COUNT(*) AS n, 100.0::DOUBLE * COUNT(*) / SUM(COUNT(*)) OVER () AS pct FROM survey GROUP BY area)"""
 )

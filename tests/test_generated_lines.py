@@ -22,7 +22,7 @@ from labour_analytics import schema as S
 from labour_analytics.plans import deliveries as D
 from labour_analytics.plans import table_jobs
 from tests.oracle import assert_same_rows
-from tests.test_generated_tables import _write_tables
+from tests.rows import write_survey_tables
 
 VALID = {
     "id_persona": "1101000100000000000101", "anio": "2020", "mes": "3", "provincia": "11",
@@ -70,7 +70,7 @@ def _text(mutations, shape) -> str:
 @given(lines=st.lists(line, min_size=1, max_size=30))
 def test_generated_lines_match_sql(spark, lines):
     folder = tempfile.mkdtemp(prefix="generated-lines-")
-    _write_tables(folder, [])
+    write_survey_tables(folder, [])
     texts = ["id\tanio\tcualquier\tcabecera"] + [_text(m, shape) for m, shape in lines]
     when = dt.datetime(2020, 4, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
     table = pa.table(

@@ -35,7 +35,6 @@ from labour_analytics.sources.delivery_lines import (
 )
 
 DELIVERY_ORDER = ["recibido", "archivo", "num_linea"]
-REASONS = ["field_count", "bad_number", "missing_key", "bad_label"]
 
 
 def assess_lines(lines: DataFrame, codebook: DataFrame) -> DataFrame:

@@ -12,10 +12,12 @@ from labour_analytics.sources import tables
 
 
 def dedupe_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents without exactly repeated rows (all 17 columns compared, NULL equal to NULL)."""
     return Q.dedupe_respondents(tables.respondents(spark, tables_dir))
 
 
 def validate_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each data-quality rule: always six rows ``(regla, n)``."""
     return Q.validate_respondents(
         tables.respondents(spark, tables_dir),
         tables.cantons(spark, tables_dir),
@@ -25,24 +27,29 @@ def validate_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_canton_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canton codes (NULL included) that the survey join drops, and the rows each loses."""
     return Q.unmatched_canton_rows(tables.respondents(spark, tables_dir), tables.cantons(spark, tables_dir))
 
 
 def duplicate_canton_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canton codes listed more than once, and how many respondents rows each multiplies."""
     return Q.duplicate_canton_codes(tables.cantons(spark, tables_dir), tables.respondents(spark, tables_dir))
 
 
 def read_survey_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines parsed into ``id_linea`` plus the 17 typed survey columns."""
     return D.read_survey_lines(tables.survey_lines(spark, tables_dir))
 
 
 def validate_survey_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per data line that cannot become a survey row, with its reason."""
     return D.validate_survey_deliveries(
         tables.survey_lines(spark, tables_dir), tables.codebook(spark, tables_dir)
     )
 
 
 def upsert_survey_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents with every delivered (person, year, month) replaced by its latest delivery."""
     return D.upsert_survey_deliveries(
         tables.respondents(spark, tables_dir),
         tables.survey_lines(spark, tables_dir),
@@ -51,22 +58,27 @@ def upsert_survey_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wave: how many good lines arrived, first and last arrival, and how many late."""
     return D.late_delivery_report(
         tables.survey_lines(spark, tables_dir), tables.codebook(spark, tables_dir)
     )
 
 
 def approx_median_income_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median of answered incomes per province, with the exact count."""
     return X.approx_median_income_by_province(survey(spark, tables_dir))
 
 
 def approx_income_quantiles_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate income quartiles and 90th percentile per (year, sector)."""
     return X.approx_income_quantiles_by_sector(survey(spark, tables_dir))
 
 
 def approx_distinct_persons_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per year and the approximate number of distinct persons behind them."""
     return X.approx_distinct_persons_by_year(tables.respondents(spark, tables_dir))
 
 
 def sample_respondents_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible sample: each survey row kept on its own with probability ``fraction``."""
     return X.sample_respondents_by_province(survey(spark, tables_dir))

@@ -4,32 +4,55 @@ Dimensions (cantons, provinces, codebook) are small and do not grow with the
 survey, so they are broadcast: every task joins its own slice of the survey
 with no shuffle, and a province holding a third of all rows cannot skew the
 join.  The broadcast is only requested after checking the dimension's size:
-``limit(max_rows + 1).count()`` reads at most ``max_rows + 1`` rows, and a
+one job over ``limit(max_rows + 1)`` counts rows and estimated bytes, and a
 larger table falls back to Spark's own choice (a shuffled sort-merge join,
 with adaptive skew handling).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension, in rows, that is broadcast to every task (~10 MB of
-# short name rows).
+# Largest dimension broadcast to every task: at most this many rows and about
+# this many bytes of values (string lengths, a fixed width for other values).
 DIMENSION_MAX_ROWS = 200_000
+DIMENSION_MAX_BYTES = 64 * 1024 * 1024
 
 
-# Size proofs already made in this process, by (session, plan, bound).  Reading
+# Size proofs already made in this process, by (session, plan, bounds).  Reading
 # the same dimension files again reuses the proof instead of counting again; a
 # dimension rewritten in place is re-checked by a new session.
-_PROVEN: dict[tuple[int, int, int], bool] = {}
+_PROVEN: dict[tuple[int, int, int, int], bool] = {}
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+def _value_bytes(df: DataFrame) -> Column:
+    """Estimated bytes of one row's values: string lengths, 16 for any other value."""
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
+        if isinstance(f.dataType, (T.StringType, T.BinaryType))
+        else F.lit(16)
+        for f in df.schema.fields
+    ]
+    total = F.lit(0)
+    for size in sizes:
+        total = total + size
+    return total
+
+
+def fits_broadcast(
+    df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS, max_bytes: int = DIMENSION_MAX_BYTES
+) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of values.
+
+    One small job that reads at most ``max_rows + 1`` rows.
+    """
+    key = (id(df.sparkSession), df.semanticHash(), max_rows, max_bytes)
     if key not in _PROVEN:
-        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
+        seen = df.limit(max_rows + 1)
+        row = seen.agg(F.count(F.lit(1)).alias("n"), F.sum(_value_bytes(seen)).alias("b")).first()
+        _PROVEN[key] = row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
     return _PROVEN[key]
 
 

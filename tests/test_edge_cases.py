@@ -233,3 +233,13 @@ def test_pivot_values_can_be_overridden_or_discovered(spark):
     pinned = A.sector_by_year(survey, values=[(S.INFORMAL, "informal"), ("9 - Otro", "otro")])
     row = pinned.collect()[0]
     assert pinned.columns == ["anio", "informal", "otro"] and row["informal"] == 1 and row["otro"] is None
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from labour_analytics.operators.joins import fits_broadcast
+
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(50)], "k int, name string")
+    assert fits_broadcast(small, max_rows=50)
+    assert not fits_broadcast(small, max_rows=49)
+    assert not fits_broadcast(small, max_rows=100, max_bytes=500)
+    assert fits_broadcast(small, max_rows=100, max_bytes=50 * 26)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labour_analytics.llm import token_fertility
+from labour_analytics.llm import decontaminate, license_scan, token_fertility
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +17,44 @@ def quality_by_token_fertility(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
     judged = token_fertility.judge(docs, "m", carry=["doc_id"])
     return judged.select("doc_id", "m.*")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document: how many, where, and their labels.
+
+    ``score`` is the length of the longest matched wording against the text's, in words.
+    """
+    found = license_scan.scan_licenses(_table(spark, folder, "documents"), "m", carry=["doc_id"])
+    base = F.filter("m.matches", lambda x: x["label"].isin(*license_scan.PHRASES))
+    starts = F.transform(base, lambda x: x["start"])
+
+    def labels(matches):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda x: x["label"]))), ",")
+
+    longest = F.coalesce(F.array_max(F.transform("m.matches", lambda x: x["length"])), F.lit(0))
+    return found.select(
+        "doc_id",
+        F.col("m.n_words").alias("n_words"),
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("m.matches")).alias("labels"),
+        (longest / F.greatest(F.col("m.n_words"), F.lit(1))).alias("score"),
+    )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark wording in every document: words hit, the items it comes from, and whether that is too much."""
+    found = decontaminate.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), "m", carry=["doc_id"])
+    m = F.col("m")
+    return found.select(
+        "doc_id",
+        m["n_words"].alias("n_words"),
+        decontaminate.words_hit(m).alias("n_hit"),
+        F.size(m["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(m["items"], ","), 256).alias("items_sha256"),
+        decontaminate.is_affected(m).alias("contaminated"),
+        m["longest"].alias("longest_match"),
+        m["longest_item"].alias("longest_item"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labour_analytics.llm import decontaminate, license_scan, token_fertility
+from labour_analytics.llm import decontaminate, license_scan, token_fertility, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,19 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         m["longest"].alias("longest_match"),
         m["longest_item"].alias("longest_item"),
     )
+
+
+def _held_out():
+    """Documents whose labels no model may learn from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels outside the held-out quarter."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    grammar = toxicity.fit(docs, _table(spark, folder, "labels").where(~_held_out()))
+    scored = toxicity.score_texts(docs, grammar, "m", carry=["doc_id"])
+    score = F.col("m.score")
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), score.alias("score"), (score >= toxicity.THRESHOLD).cast("int").alias("predicted"), "m.n_clauses", "m.first_clause"
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labour_analytics.llm import decontaminate, license_scan, token_fertility, toxicity
+from labour_analytics.checkpoints import new_run_folder
+from labour_analytics.llm import decontaminate, license_scan, packing, token_fertility, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +75,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", _held_out().alias("held_out"), score.alias("score"), (score >= toxicity.THRESHOLD).cast("int").alias("predicted"), "m.n_clauses", "m.first_clause"
     )
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as compressed token files, and list what the files hold."""
+    files = new_run_folder(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), files)
+    found = token_files.read_token_files(spark, files)
+    return found.select(F.col("key").alias("doc_id"), "start", F.col("length").alias("n_tokens"), "ids_crc32")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut into training sequences of power-of-two lengths."""
+    return packing.pack(_table(spark, folder, "documents"), with_ids=False)

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import os
-import re
-from array import array
+
+import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Remembered words; the memory is emptied when it holds so many.
-MOST_WORDS = 300_000
+MOST_WORDS = 1_000_000
 LONGEST_WORD = 64
+#: New words are encoded so many at a time.
+TOGETHER = 500
 
-_WIDE_SPACE = re.compile(r"\s\s")
+#: White space that joins with its neighbours, or is neither a space nor a line feed.
+_ODD_SPACES = ("  ", "\n\n", " \n", "\n ", *(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"))
 
 
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, and remembers the ids of each word.
 
-    The tokenizer never joins text across a single space, so the ids of a text
-    are those of its words, each with the space before it.  Only texts with two
-    white-space characters in a row are encoded in one go.  The strings of special
-    tokens are ordinary text here.
+    The tokenizer never joins text across a single space or line feed, so the ids
+    of a text are those of its words.  New words are encoded together, one to a
+    line.  Only texts with other white space, or with two such characters in a
+    row, are encoded in one go.  The strings of special tokens are ordinary text.
     """
 
     def __init__(self, path: str) -> None:
@@ -29,23 +32,41 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.line_feed = self._whole("\n")
+        #: By what stands before a word: a space, or nothing.
+        self.known: dict[str, dict[str, bytes]] = {" ": {}, "": {}}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def whole(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _learn(self, before: str, words: set[str]) -> None:
+        known = self.known[before]
+        known[""] = self._whole(before)
+        new = [w for w in words if w not in known]
+        for i in range(0, len(new), TOGETHER):
+            some = new[i : i + TOGETHER]
+            ids = self._whole("\n".join([before + w for w in some]))
+            cuts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.line_feed, "<u4")[0])).tolist()
+            known.update(zip(some, [ids[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(ids)])]))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        split = [None if _WIDE_SPACE.search(t) else t.split(" ") for t in (t or "" for t in texts)]
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({w for words in split if words for w in words[1:] if w not in known})
-        found = dict(zip(new, self.whole([" " + w for w in new])))
-        known.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_WORD)
-        long = {w: ids for w, ids in found.items() if len(w) > LONGEST_WORD}
-        heads = self.whole([words[0] if words else text for words, text in zip(split, texts)])
-        return [
-            head if not words else head + b"".join([known[w] if w in known else long[w] for w in words[1:]])
-            for head, words in zip(heads, split)
+        # A word after a line feed keeps it, and has no space before it.
+        split = [None if any(map(t.__contains__, _ODD_SPACES)) else t.replace("\n", " \n").split(" ") for t in (t or "" for t in texts)]
+        seen = set().union(*[words[1:] for words in split if words])
+        lines = {w for w in seen if w[:1] == "\n"}
+        self._learn(" ", seen - lines)
+        self._learn("", {w[1:] for w in lines} | {words[0] for words in split if words})
+        spaced, bare = self.known[" "], self.known[""]
+        spaced.update((w, self.line_feed + bare[w[1:]]) for w in lines)
+        out = [
+            bare[words[0]] + b"".join(map(spaced.__getitem__, words[1:])) if words else self._whole(text)
+            for words, text in zip(split, texts)
         ]
+        for known in self.known.values():
+            if len(known) > MOST_WORDS:
+                known.clear()
+        for w in seen:
+            if len(w) > LONGEST_WORD:
+                spaced.pop(w, None)
+        return out

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labour_analytics.checkpoints import new_run_folder
-from labour_analytics.llm import decontaminate, license_scan, packing, token_fertility, token_files, toxicity
+from labour_analytics.llm import decontaminate, html_text, license_scan, packing, shard_tree, token_fertility, token_files, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,23 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut into training sequences of power-of-two lengths."""
     return packing.pack(_table(spark, folder, "documents"), with_ids=False)
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+    """The shard and slot of every document, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = shard_tree.place_rows(rows, "doc_id", shard_tree.even_tree(shards), shard_tree.even_tree(shards + 1))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), "grown_shard", "region", "rack")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The host, path, deciding rule and verdict of every page's URL."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, url_filter.RULES, url_filter.unwanted_hosts(pages)).drop("url")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.extract_text(_table(spark, folder, "pages"), "m", carry=["page_id", "url"])
+    return found.select("page_id", "url", "m.text", "m.n_chars")

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from labour_analytics.llm.frames import fields, tokenizer_file
 from labour_analytics.llm.text_arrays import pieces
-from labour_analytics.llm.token_ids import VOCABULARY, Encoder
+from labour_analytics.llm.token_ids import VOCABULARY, encoder
 
 LONGEST = 1024
 
@@ -50,12 +50,12 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", end_id: int =
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(path), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(path).encode, np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         for batch in pieces(batches, "text"):
             rows: list[int] = []
             numbers, sequences = [], []
-            for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
+            for row, ids in enumerate(encode(batch.column(1).to_pylist())):
                 ids += end
                 start = 0
                 for length in cut(len(ids) // 4, longest):

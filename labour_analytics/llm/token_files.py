@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from labour_analytics.llm.frames import fields, tokenizer_file
 from labour_analytics.llm.text_arrays import pieces
-from labour_analytics.llm.token_ids import VOCABULARY, Encoder
+from labour_analytics.llm.token_ids import VOCABULARY, encoder
 
 FIRST_SYMBOL = 1 << 17
 #: Ids of one grammar, about; a longer document has a block of its own.
@@ -120,7 +120,7 @@ def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", text: s
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(path), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(path).encode, np.array([end_id], "<u4").tobytes()
         shard, start, size = TaskContext.get().partitionId(), 0, 0
         keys, parts = [], []
 
@@ -130,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", text: s
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, arrow)], schema=arrow)
 
         for batch in pieces(batches, "text"):
-            for k, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for k, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
                 keys.append(k)
                 parts.append(ids + end)
                 size += len(ids) // 4 + 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 
@@ -70,3 +71,9 @@ class Encoder:
             if len(w) > LONGEST_WORD:
                 spaced.pop(w, None)
         return out
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One encoder for each Python worker, which keeps its words from task to task."""
+    return Encoder(path)

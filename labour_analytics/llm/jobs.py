@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labour_analytics.checkpoints import new_run_folder
-from labour_analytics.llm import decontaminate, html_text, license_scan, packing, shard_tree, token_fertility, token_files, toxicity, url_filter
+from labour_analytics.llm import decontaminate, html_text, license_scan, near_duplicates, packing, shard_tree, token_fertility, token_files, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,7 +61,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _held_out():
+def held_out():
     """Documents whose labels no model may learn from."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
 
@@ -69,11 +69,11 @@ def _held_out():
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels outside the held-out quarter."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    grammar = toxicity.fit(docs, _table(spark, folder, "labels").where(~_held_out()))
+    grammar = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out()))
     scored = toxicity.score_texts(docs, grammar, "m", carry=["doc_id"])
     score = F.col("m.score")
     return scored.select(
-        "doc_id", _held_out().alias("held_out"), score.alias("score"), (score >= toxicity.THRESHOLD).cast("int").alias("predicted"), "m.n_clauses", "m.first_clause"
+        "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= toxicity.THRESHOLD).cast("int").alias("predicted"), "m.n_clauses", "m.first_clause"
     )
 
 
@@ -108,3 +108,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = html_text.extract_text(_table(spark, folder, "pages"), "m", carry=["page_id", "url"])
     return found.select("page_id", "url", "m.text", "m.n_chars")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and how many others it is linked to."""
+    found = near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.col("group").alias("class_id"), F.col("links").alias("n_links"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from labour_analytics.llm.frames import fields, free_name, saved, tokenizer_file, with_measures
 from labour_analytics.llm.text_arrays import INK, LETTERS, Runs, as_texts
+from labour_analytics.operators.joins import bounded_broadcast
 
 VOCABULARY = "piece_bpe_32k.model"
 MIN_WORDS = 20
@@ -174,6 +175,7 @@ def judge(docs: DataFrame, name: str, group: str | None = "lang", text: str = "t
         & (fullness >= u["usual_fullness"] * (1 - ENTROPY_BAND))
     )
     failed = base_failed(m)
+    bands = bounded_broadcast(saved(bands, "bands"))  # a language may hold most of the rows
     judged = measured.join(bands, measured[language] == bands["of_group"], "left")
     return judged.select(*carry, F.struct(*[m[f].alias(f) for f in MEASURES.names], failed.alias("base_failed"), (~failed & F.coalesce(fits, F.lit(False))).alias("kept")).alias(name))
 

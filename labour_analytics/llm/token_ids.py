@@ -9,7 +9,7 @@ import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Remembered words; the memory is emptied when it holds so many.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 700_000
 LONGEST_WORD = 64
 #: New words are encoded so many at a time.
 TOGETHER = 500
@@ -68,7 +68,7 @@ class Encoder:
             if len(known) > MOST_WORDS:
                 known.clear()
         for w in seen:
-            if len(w) > LONGEST_WORD:
+            if len(w) > LONGEST_WORD or w in lines:
                 spaced.pop(w, None)
         return out
 

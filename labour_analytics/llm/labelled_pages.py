@@ -3,7 +3,7 @@
 All pages are made up.  An element with ``data-main`` holds main text.
 """
 
-PAGES = (
+_WHOLE = (
     """<html><head><title>Harbour news</title></head><body><header><a href="/">Harbour news</a></header>
     <nav><ul><li><a href="/a">Home</a></li><li><a href="/b">Ships</a></li><li><a href="/c">Contact</a></li></ul></nav>
     <div class="ad">Buy two ropes today and get a third one for free, only while stocks last.</div>
@@ -44,3 +44,40 @@ PAGES = (
     """<body><div class="login"><form><label>Name</label><button>Log in</button></form></div><ul class="nav"><li>Forum</li>
     <li>Rules</li></ul><div class="footer"><p>All times are local times. This page was made in a tenth of a second.</p></div></body>""",
 )
+
+_MAIN = (
+    """<article data-main><h1>Snow on the pass</h1><p>The road over the pass is closed until noon because of snow.</p><p>Use
+    the tunnel.</p><p>More snow is expected at night, when the wind turns to the north and brings cold air.</p></article>""",
+    """<main data-main><h2>Old clocks</h2><p>No.</p><p>The clock in the tower has one hand, as most clocks had in its time, and
+    nobody missed the other one.</p><ul><li>wind it daily</li></ul></main>""",
+    """<div class="post-content" data-main><p>A canoe needs little water and no harbour, which makes it the best boat for a
+    small lake.</p><p>Mine leaks.</p><h3>Repair</h3><p>Dry the boat, then seal it with warm pitch.</p></div>""",
+    """<h1 data-main>Two bridges</h1><p data-main>The first bridge was built of wood and burned down in its third year.</p><p
+    data-main>Then came stone.</p><p data-main>It still stands, a little lower than it was.</p>""",
+    """<div><article data-main><h1>Moss</h1><p>Moss has no roots. It drinks with its leaves, and can wait for rain for
+    months.</p></article></div>""",
+)
+
+_OTHER = (
+    """<aside><p>Order our calendar now, it has a picture for every week of the year.</p></aside>""",
+    """<aside class="sidebar"><h3>Popular</h3><ul><li><a href="/1">Ten walks</a></li><li><a href="/2">Two lakes</a></li></ul></aside>""",
+    """<div class="sidebar"><p>This site is run by three friends who like to be outside.</p></div>""",
+    """<div class="ad">New boots for every foot, sent to your home within two days.</div>""",
+    """<div id="ads"><p>Win a trip to the sea. Answer one question and you may be the one.</p></div>""",
+    """<div class="cookie-banner"><p>We store cookies on your device. Read our rules if you want to know more.</p></div>""",
+    """<div class="notice"><p>This page will be moved soon. Please change your bookmarks.</p></div>""",
+    """<form><p>Write to us.</p><label>Your name</label><p>We answer within a week, except in summer.</p></form>""",
+    """<section class="comments"><h3>Two comments</h3><p>I was there yesterday and it was as you say.</p><p>Thanks!</p></section>""",
+    """<div id="comments"><article><p>You forgot the ferry, which runs on Sundays too.</p></article></div>""",
+    """<header><h1>Out and about</h1><p>Notes from small journeys, with maps.</p></header>""",
+    """<nav><ul><li><a href="/">Home</a></li><li>Maps</li></ul></nav>""",
+    """<div class="menu"><a href="/">Home</a> <a href="/maps">Maps</a></div>""",
+    """<footer><p>&copy; Out and about. Text and pictures may be used with our names.</p></footer>""",
+    """<footer>Printed on paper. Made by hand. Write to us about mistakes.</footer>""",
+    """<div class="related"><h3>Read on</h3><p>Where to sleep on the way, from huts to barns.</p></div>""",
+)
+
+#: Whole pages, and every main part between two others.
+PAGES = _WHOLE + tuple(
+    f"<body>{before}{main}{_OTHER[(i + j + 1) % len(_OTHER)]}</body>" for i, main in enumerate(_MAIN) for j, before in enumerate(_OTHER)
+)

@@ -64,9 +64,12 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         times = np.where(same, np.bincount(bucket[same], minlength=1 << _BUCKETS)[bucket], 0)
         times[times < LEAST_PAIRS] = 0
         chosen = times > 0
-        chosen[1:] &= times[1:] > times[:-1]
+        chosen[1:] &= times[1:] >= times[:-1]
         chosen[:-1] &= times[:-1] >= times[1:]
         at = np.flatnonzero(chosen)
+        if len(at):  # of neighbours with equal counts every other one
+            opens = np.flatnonzero(np.append(True, np.diff(at) > 1))
+            at = at[(np.arange(len(at)) - np.repeat(opens, np.diff(np.append(opens, len(at))))) % 2 == 0]
         if len(at) < max(1, LEAST_GAIN * len(ids)):
             break
         used, rule = np.unique(bucket[at], return_inverse=True)

@@ -58,9 +58,12 @@ def main(argv: list[str] | None = None) -> None:
             tables.codebook(spark, args.tables),
         )
         rules.write.mode("overwrite").parquet(f"{args.out}/validate_respondents")
-        deliveries.validate_survey_deliveries(
-            tables.survey_lines(spark, args.tables), tables.codebook(spark, args.tables)
-        ).write.mode("overwrite").parquet(f"{args.out}/validate_survey_deliveries")
+        deliveries.write_validation(
+            tables.survey_lines(spark, args.tables),
+            tables.codebook(spark, args.tables),
+            f"{args.out}/validate_survey_deliveries",
+            f"{args.out}/accepted_survey_deliveries",
+        )
     elif args.command == "upsert":
         deliveries.write_upsert(
             tables.respondents(spark, args.tables),

@@ -53,11 +53,13 @@ def format_percent(pct: Column, decimals: int = 3) -> Column:
     return F.when(pct.isNotNull(), F.format_string(f"%.{decimals}f%%", F.round(pct, decimals)))
 
 
-def exact_sum(values: Column, scale: int = 9) -> Column:
-    """Sum of doubles carried out in decimal and returned as a double.
+def weight_sum(values: Column) -> Column:
+    """Sum of survey weights of any size.
 
-    Survey weights carry a few decimals; summing them as decimals makes the
-    result independent of how rows are split into partitions, so repeated runs
-    and different cluster sizes give identical figures.
+    Usual weights carry a few decimals and are summed exactly, so the figure
+    doesn't depend on how rows are split into tasks.  If a weight has no exact
+    form with nine decimals, all are summed as doubles.
     """
-    return F.sum(values.cast(f"decimal(28,{scale})")).cast("double")
+    exact = values.try_cast("decimal(28,9)")
+    exact = F.when(exact.cast("double") == values, exact)
+    return F.when(F.count(exact) == F.count(values), F.sum(exact).cast("double")).otherwise(F.sum(values.cast("double")))

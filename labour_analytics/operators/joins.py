@@ -21,12 +21,6 @@ DIMENSION_MAX_ROWS = 200_000
 DIMENSION_MAX_BYTES = 64 * 1024 * 1024
 
 
-# Size proofs already made in this process, by (session, plan, bounds).  Reading
-# the same dimension files again reuses the proof instead of counting again; a
-# dimension rewritten in place is re-checked by a new session.
-_PROVEN: dict[tuple[int, int, int, int], bool] = {}
-
-
 def _value_bytes(df: DataFrame) -> Column:
     """Estimated bytes of one row's values: string lengths, 16 for any other value."""
     sizes = [
@@ -46,14 +40,12 @@ def fits_broadcast(
 ) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of values.
 
-    One small job that reads at most ``max_rows + 1`` rows.
+    One small job that reads at most ``max_rows + 1`` rows, every time: the files
+    may have been rewritten since the last check.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows, max_bytes)
-    if key not in _PROVEN:
-        seen = df.limit(max_rows + 1)
-        row = seen.agg(F.count(F.lit(1)).alias("n"), F.sum(_value_bytes(seen)).alias("b")).first()
-        _PROVEN[key] = row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
-    return _PROVEN[key]
+    seen = df.limit(max_rows + 1)
+    row = seen.agg(F.count(F.lit(1)).alias("n"), F.sum(_value_bytes(seen)).alias("b")).first()
+    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:

@@ -17,7 +17,7 @@ expansion factor is carried along but only the weighted jobs use it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +59,14 @@ def prepare_survey(
     respondents: DataFrame,
     cantons: DataFrame | None,
     provinces: DataFrame | Mapping[str, str] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The analysis table: decoded provinces, canton names joined, keys dropped.
 
     ``provinces`` is the provinces table, or a code-to-name mapping, or None
     for the built-in list of the 24 provinces.  ``cantons=None`` skips the
-    canton join and keeps the ``canton`` code instead of the name.
+    canton join and keeps the ``canton`` code instead of the name.  ``keep``
+    names further columns of ``respondents`` to keep.
     """
     if provinces is None:
         decoded = decode_values(respondents, "provincia", S.PROVINCE_NAMES)
@@ -75,7 +77,7 @@ def prepare_survey(
     if cantons is None:
         return decoded
     joined = join_dimension(decoded, cantons, "canton", "idCanton", "inner")
-    return joined.select(*[c for c in S.PREPARED_COLUMNS])
+    return joined.select(*S.PREPARED_COLUMNS, *keep)
 
 
 # The same table in SQL, over tables registered as views under their own

@@ -57,12 +57,15 @@ def approx_distinct_persons_by_year(respondents: DataFrame) -> DataFrame:
 
 
 def sample_respondents_by_province(
-    survey: DataFrame, fraction: float = 0.01, seed: int = 20200
+    survey: DataFrame, row: str, fraction: float = 0.01, seed: int = 20200
 ) -> DataFrame:
     """A reproducible sample: each survey row kept on its own with probability ``fraction``.
 
-    Every province (NULL included) is sampled at the same rate, so the sample
-    is stratified by province in expectation.  The same seed and input give
-    the same rows.
+    The draw is a hash of the seed, the canton name and the column ``row``, which
+    tells where a row is stored and isn't returned.  So the same seed and files
+    give the same rows, however the files are split into tasks, and repeated rows
+    are drawn one by one.  Every province (NULL included) is sampled at the same
+    rate, so the sample is stratified by province in expectation.
     """
-    return survey.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(row), F.col("cantones")), F.lit(1_000_000))
+    return survey.where(draw < int(fraction * 1_000_000)).drop(row)

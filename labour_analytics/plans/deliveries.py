@@ -29,6 +29,13 @@ def validate_survey_deliveries(lines: DataFrame, codebook: DataFrame) -> DataFra
     return D.quarantined(D.assess_lines(lines, codebook))
 
 
+def write_validation(lines: DataFrame, codebook: DataFrame, quarantine_path: str, accepted_path: str) -> None:
+    """Write the bad lines with their reason, and the good ones as typed rows."""
+    assessed = D.assess_lines(lines, codebook)
+    D.quarantined(assessed).write.mode("overwrite").parquet(quarantine_path)
+    D.accepted(assessed).write.mode("overwrite").parquet(accepted_path)
+
+
 def latest_deliveries(lines: DataFrame, codebook: DataFrame) -> DataFrame:
     """Good lines, one per (person, year, month): the latest delivery wins."""
     return D.latest_per_key(D.accepted(D.assess_lines(lines, codebook)))

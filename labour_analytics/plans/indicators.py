@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from labour_analytics import schema as S
 from labour_analytics.functions import cohorts as C
-from labour_analytics.functions.numbers import exact_sum, percent
+from labour_analytics.functions.numbers import weight_sum, percent
 from labour_analytics.operators import tabulate as T
 from labour_analytics.plans.analyses import ETHNIC_VALUES
 from labour_analytics.plans.sql_text import count_cells, in_list, quote, with_survey
@@ -170,23 +170,20 @@ FROM means"""
 
 def weighted_population_by_province(survey: DataFrame) -> DataFrame:
     """Population represented per (year, province): the sum of expansion factors.
-
-    Weights are summed exactly (in decimal), so the figure does not depend on
-    how the rows are partitioned.
     """
     return (
         survey.groupBy("anio", "provincia")
-        .agg(T.n_rows().alias("n"), exact_sum(F.col("factor_expansion")).alias("weighted_n"))
+        .agg(T.n_rows().alias("n"), weight_sum(F.col("factor_expansion")).alias("weighted_n"))
         .orderBy("anio", "provincia")
     )
 
 
-def _exact_sum_sql(expr: str) -> str:
+def _weight_sum_sql(expr: str) -> str:
     return f"CAST(SUM(CAST({expr} AS DECIMAL(28,9))) AS DOUBLE)"
 
 
 WEIGHTED_POPULATION_BY_PROVINCE_SQL = with_survey(
-    f"SELECT anio, provincia, COUNT(*) AS n, {_exact_sum_sql('factor_expansion')} AS weighted_n "
+    f"SELECT anio, provincia, COUNT(*) AS n, {_weight_sum_sql('factor_expansion')} AS weighted_n "
     f"FROM survey GROUP BY anio, provincia"
 )
 
@@ -198,8 +195,8 @@ def weighted_unemployment_rate_by_year(survey: DataFrame) -> DataFrame:
     """
     weight = F.when(C.known_status() & F.col("factor_expansion").isNotNull(), F.col("factor_expansion"))
     sums = survey.groupBy("anio").agg(
-        exact_sum(weight).alias("weight_known"),
-        exact_sum(F.when(C.unemployed(), weight)).alias("weight_unemployed"),
+        weight_sum(weight).alias("weight_known"),
+        weight_sum(F.when(C.unemployed(), weight)).alias("weight_unemployed"),
     )
     return sums.withColumn(
         "pct", F.try_divide(F.lit(100.0) * F.col("weight_unemployed"), F.col("weight_known"))
@@ -209,8 +206,8 @@ def weighted_unemployment_rate_by_year(survey: DataFrame) -> DataFrame:
 WEIGHTED_UNEMPLOYMENT_RATE_BY_YEAR_SQL = with_survey(
     f""", sums AS (
   SELECT anio,
-    {_exact_sum_sql('CASE WHEN condicion_actividad IS NOT NULL THEN factor_expansion END')} AS weight_known,
-    {_exact_sum_sql(f'CASE WHEN {UNEMPLOYED_SQL} THEN factor_expansion END')} AS weight_unemployed
+    {_weight_sum_sql('CASE WHEN condicion_actividad IS NOT NULL THEN factor_expansion END')} AS weight_known,
+    {_weight_sum_sql(f'CASE WHEN {UNEMPLOYED_SQL} THEN factor_expansion END')} AS weight_unemployed
   FROM survey GROUP BY anio
 )
 SELECT anio, weight_known, weight_unemployed,
@@ -404,7 +401,7 @@ def weighted_status_share_by_year(survey: DataFrame) -> DataFrame:
     weights = (
         survey.where(status.isin(*S.STATUS_LABELS) & F.col("factor_expansion").isNotNull())
         .groupBy("anio", "condicion_actividad")
-        .agg(exact_sum(F.col("factor_expansion")).alias("poblacion"))
+        .agg(weight_sum(F.col("factor_expansion")).alias("poblacion"))
     )
     total = F.sum("poblacion").over(Window.partitionBy("anio"))
     return weights.withColumn(
@@ -414,7 +411,7 @@ def weighted_status_share_by_year(survey: DataFrame) -> DataFrame:
 
 WEIGHTED_STATUS_SHARE_BY_YEAR_SQL = with_survey(
     f""", w AS (
-  SELECT anio, condicion_actividad, {_exact_sum_sql('factor_expansion')} AS poblacion
+  SELECT anio, condicion_actividad, {_weight_sum_sql('factor_expansion')} AS poblacion
   FROM survey WHERE {in_list('condicion_actividad', S.STATUS_LABELS)} AND factor_expansion IS NOT NULL
   GROUP BY anio, condicion_actividad
 )

@@ -89,13 +89,13 @@ def write_prepared_survey(
 ) -> None:
     """Write the prepared survey, partitioned by year, for all analyses to read.
 
-    Rows are sorted by province within each task (a local sort, no shuffle, so
+    Rows are sorted by year and province within each task (a local sort, no shuffle, so
     a province holding a third of the rows cannot skew it): Parquet row groups
     then hold few provinces, and a filter on one province, pushed into the
     scan, skips most of them.  A year filter prunes whole partitions.
     """
     prepared = prepare_survey(respondents, cantons, provinces)
-    prepared.sortWithinPartitions("provincia").write.mode("overwrite").partitionBy("anio").parquet(path)
+    prepared.sortWithinPartitions("anio", "provincia").write.mode("overwrite").partitionBy("anio").parquet(path)
 
 
 def read_prepared_survey(spark: SparkSession, path: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Each job streams the folder's ``survey_lines`` table through the ingest,
 runs it until every available line is processed, and returns the resulting
-table.  Outputs and checkpoints go to a new folder under the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``), so every run starts clean and
-can be inspected afterwards.
+table.  Outputs and checkpoints go to the folder ``run``.  Give the folder of an
+earlier run to go on from where it stopped; by default it is a new one under the
+cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -29,8 +29,7 @@ def survey_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SD.read_delivery_stream(spark, tables_dir, "survey_lines.parquet")
 
 
-def _run_ingest(spark: SparkSession, tables_dir: str, name: str) -> str:
-    run = new_run_folder(spark, name)
+def _run_ingest(spark: SparkSession, tables_dir: str, run: str) -> str:
     lines = survey_lines_stream(spark, tables_dir)
     started = SD.start_delivery_ingest(
         lines,
@@ -45,21 +44,21 @@ def _run_ingest(spark: SparkSession, tables_dir: str, name: str) -> str:
     return run
 
 
-def stream_survey_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_survey_deliveries(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Latest delivered row per (person, year, month) after streaming every line."""
-    run = _run_ingest(spark, tables_dir, "stream_survey_deliveries")
+    run = _run_ingest(spark, tables_dir, run or new_run_folder(spark, "stream_survey_deliveries"))
     return SD.current_deliveries(spark, f"{run}/deliveries")
 
 
-def stream_wave_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_wave_counts(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Delivered keys per (year, month, province code) after streaming every line."""
-    run = _run_ingest(spark, tables_dir, "stream_wave_counts")
+    run = _run_ingest(spark, tables_dir, run or new_run_folder(spark, "stream_wave_counts"))
     return SD.current_wave_counts(spark, f"{run}/counts")
 
 
-def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup_lines(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """First copy of every line text within its file after streaming every line."""
-    run = new_run_folder(spark, "stream_dedup_lines")
+    run = run or new_run_folder(spark, "stream_dedup_lines")
     lines = survey_lines_stream(spark, tables_dir)
     SD.start_line_dedup(lines, f"{run}/lines", f"{run}/checkpoint").awaitTermination()
     return SD.first_copies(spark, f"{run}/lines")

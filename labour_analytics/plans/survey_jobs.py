@@ -26,6 +26,18 @@ def survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def prepare_and_write(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the prepared survey for all analyses to read, and return it from there.
+
+    ``path`` is by default a new folder under the shared checkpoint folder.
+    """
+    path = path or new_run_folder(spark, "prepared-survey")
+    publish.write_prepared_survey(
+        tables.respondents(spark, tables_dir), tables.cantons(spark, tables_dir), tables.provinces(spark, tables_dir), path
+    )
+    return publish.read_prepared_survey(spark, path)
+
+
 def minors_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Respondents aged 15 to 17 in ``year``, per province."""
     return A.minors_by_province(survey(spark, tables_dir))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labour_analytics import schema as S
+from labour_analytics.checkpoints import new_run_folder
+from labour_analytics.operators.prepare import prepare_survey
 from labour_analytics.plans import approximate as X
 from labour_analytics.plans import data_quality as Q
 from labour_analytics.plans import deliveries as D
@@ -41,20 +44,34 @@ def read_survey_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.read_survey_lines(tables.survey_lines(spark, tables_dir))
 
 
-def validate_survey_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per data line that cannot become a survey row, with its reason."""
-    return D.validate_survey_deliveries(
-        tables.survey_lines(spark, tables_dir), tables.codebook(spark, tables_dir)
+def validate_survey_deliveries(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the quarantined lines and the typed rows of all others; return the quarantined ones.
+
+    They go to ``quarantine`` and ``accepted`` in the folder ``out``, by default a
+    new one under the shared checkpoint folder.
+    """
+    out = out or new_run_folder(spark, "validate-deliveries")
+    D.write_validation(
+        tables.survey_lines(spark, tables_dir), tables.codebook(spark, tables_dir), f"{out}/quarantine", f"{out}/accepted"
     )
+    return spark.read.parquet(f"{out}/quarantine")
+
 
+def upsert_survey_deliveries(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write respondents with every delivered (person, year, month) replaced by its latest delivery.
 
-def upsert_survey_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Respondents with every delivered (person, year, month) replaced by its latest delivery."""
-    return D.upsert_survey_deliveries(
+    The merged table goes to ``respondents`` in the folder ``out`` and is returned
+    from there, the invalid lines go to ``quarantine``.
+    """
+    out = out or new_run_folder(spark, "upsert-deliveries")
+    D.write_upsert(
         tables.respondents(spark, tables_dir),
         tables.survey_lines(spark, tables_dir),
         tables.codebook(spark, tables_dir),
+        f"{out}/respondents",
+        f"{out}/quarantine",
     )
+    return spark.read.schema(S.RESPONDENTS_SCHEMA).parquet(f"{out}/respondents").select(*S.SURVEY_COLUMNS)
 
 
 def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,4 +98,10 @@ def approx_distinct_persons_by_year(spark: SparkSession, tables_dir: str) -> Dat
 
 def sample_respondents_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible sample: each survey row kept on its own with probability ``fraction``."""
-    return X.sample_respondents_by_province(survey(spark, tables_dir))
+    prepared = prepare_survey(
+        tables.stored_rows(spark, tables_dir, "respondents", "_row"),
+        tables.cantons(spark, tables_dir),
+        tables.provinces(spark, tables_dir),
+        keep=["_row"],
+    )
+    return X.sample_respondents_by_province(prepared, "_row")

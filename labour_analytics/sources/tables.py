@@ -8,6 +8,7 @@ silently retyping a column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labour_analytics import schema as S
 
@@ -33,6 +34,12 @@ def respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "respondents")
 
 
+def stored_rows(spark: SparkSession, tables_dir: str, name: str, row: str) -> DataFrame:
+    """Table ``name`` with a column ``row``: a hash of the file and the place where each row is stored."""
+    table = read_table(spark, tables_dir, name)
+    return table.select("*", F.xxhash64("_metadata.file_name", "_metadata.row_index").alias(row))
+
+
 def cantons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cantons")
 

@@ -50,25 +50,24 @@ DELIVERY_SCHEMA = T.StructType(
 )
 WAVE = ["anio", "mes"]
 DEDUP_COLUMNS = ["id_linea", "archivo", "num_linea", "texto"]
+_KEPT_LINES = "id_linea long, archivo string, num_linea int, texto string, batch_id long"
 
 
 def read_delivery_stream(
     spark: SparkSession,
     landing_dir: str,
     file_pattern: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Delivery lines as a stream: Parquet files with the ``survey_lines`` schema.
 
     Reads the files of ``landing_dir`` whose names match ``file_pattern``,
-    oldest first, ``max_files_per_trigger`` per micro-batch.
+    oldest first: all that wait, or ``max_files_per_trigger`` per micro-batch.
     """
-    return (
-        spark.readStream.schema(S.SURVEY_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_pattern)
-        .parquet(landing_dir)
-    )
+    stream = spark.readStream.schema(S.SURVEY_LINES_SCHEMA).option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(landing_dir)
 
 
 def latest_delivery_changes(lines: DataFrame, codebook: DataFrame) -> DataFrame:
@@ -146,7 +145,12 @@ def start_delivery_ingest(
                 touched_side = F.broadcast(touched)
             else:
                 touched_side = touched
-            versions = read_deliveries(spark, deliveries_path).join(touched_side, WAVE, "left_semi")
+            # Only what the recount needs is read: keys, delivery order and province.
+            versions = (
+                read_deliveries(spark, deliveries_path)
+                .select(*S.WAVE_KEY, *D.DELIVERY_ORDER, "id_linea", "provincia")
+                .join(touched_side, WAVE, "left_semi")
+            )
             _replace_partitions(wave_counts(D.latest_per_key(versions)), counts_path, WAVE)
             touched.unpersist()
         finally:
@@ -201,14 +205,24 @@ def start_line_dedup(
 ) -> StreamingQuery:
     """Keep the first copy of every line text within a file, as lines stream in.
 
-    Each batch writes its changed (file, text) groups under its batch id;
-    ``first_copies`` reads the earliest copy per group.
+    Each batch writes the first copies that no earlier batch wrote: of new
+    lines, and of lines whose copy with a smaller number arrived late.
+    ``first_copies`` reads the earliest copy per line.  What the same batch wrote
+    before a failure is ignored and replaced.
     """
+    spark = lines.sparkSession
+    # Writing no rows makes the folder readable before the first batch, and changes nothing later.
+    _replace_partitions(spark.createDataFrame([], _KEPT_LINES), output_path, ["batch_id"])
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
-        _replace_partitions(
-            changes.withColumn("batch_id", F.lit(batch_id).cast("long")), output_path, ["batch_id"]
+        written = spark.read.schema(_KEPT_LINES).parquet(output_path).where(F.col("batch_id") != batch_id)
+        known = written.groupBy("archivo", "texto").agg(F.min("num_linea").alias("_known"))
+        new = (
+            changes.join(known, ["archivo", "texto"], "left")
+            .where(F.col("_known").isNull() | (F.col("num_linea") < F.col("_known")))
+            .select(*DEDUP_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
         )
+        _replace_partitions(new, output_path, ["batch_id"])
 
     return (
         first_copy_changes(lines)
@@ -222,7 +236,5 @@ def start_line_dedup(
 
 def first_copies(spark: SparkSession, output_path: str) -> DataFrame:
     """One row per (file, line text): the copy with the smallest line number."""
-    emitted = spark.read.schema(
-        "id_linea long, archivo string, num_linea int, texto string, batch_id long"
-    ).parquet(output_path)
+    emitted = spark.read.schema(_KEPT_LINES).parquet(output_path)
     return first_copy_changes(emitted.select(*DEDUP_COLUMNS))

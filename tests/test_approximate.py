@@ -87,3 +87,16 @@ def test_sample_is_reproducible_bounded_sub_multiset(spark, sf001):
     for province, n in sizes.items():
         expected = n * 0.01
         assert abs(kept.get(province, 0) - expected) <= 4 * math.sqrt(expected) + 1
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    def sample():
+        return sorted(map(tuple, J.sample_respondents_by_province(spark, sf001).collect()), key=repr)
+
+    whole = sample()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert sample() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

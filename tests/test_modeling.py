@@ -54,6 +54,39 @@ def test_raking_meets_all_margins(spark):
             assert math.isclose(r["w"], targets[(variable, r[variable])], rel_tol=1e-6)
 
 
+def test_own_margins_agree_with_missing_values_and_children(spark):
+    rows = [
+        respondent(
+            id_persona=Decimal(i), anio=2019, mes=[3, 6, 9][i % 3], provincia=["Azuay", "Loja", None][(i // 3) % 3],
+            genero=[*S.GENDER_LABELS, None][(i // 9) % 3], edad=[12, 20, 40, 60, None][(i // 27) % 5], factor_expansion=20.0 + (i * 37) % 90,
+        )
+        for i in range(540)
+    ]
+    survey = _survey(spark, rows)
+    cells = W.wave_cells(survey)
+    targets = {(r["variable"], r["categoria"]): r["poblacion"] for r in W.population_margins(cells).collect()}
+    raked = W.rake_survey_weights(survey)
+    assert raked.count() == len(rows) and raked.agg(F.max("desvio")).first()[0] < 1e-6
+    for variable in W.RAKING_VARIABLES:
+        for r in raked.groupBy("mes", W.category(variable).alias("c")).agg(F.sum("factor_calibrado").alias("w")).collect():
+            assert math.isclose(r["w"], targets[(variable, r["c"])], rel_tol=1e-6)
+
+
+def test_margins_that_contradict_each_other_are_reported(spark):
+    survey = _survey(spark, [respondent(id_persona=Decimal(i), anio=2019, mes=3, provincia="Loja", genero=S.GENDER_LABELS[i % 2]) for i in range(10)])
+    margins = spark.createDataFrame(
+        [("provincia", "Loja", 100.0), ("genero", S.MALE, 90.0)], "variable string, categoria string, poblacion double"
+    )
+    assert W.rake_weights(survey, margins, rounds=1).agg(F.max("desvio")).first()[0] > 0.01
+
+
+def test_very_large_weights_are_summed(spark):
+    from labour_analytics.plans import indicators
+
+    survey = _survey(spark, [respondent(id_persona=Decimal(i), factor_expansion=1e25) for i in range(3)])
+    assert math.isclose(indicators.weighted_population_by_province(survey).first()["weighted_n"], 3e25)
+
+
 def test_province_clusters_are_stable_and_complete(spark, sf001):
     from labour_analytics.plans.survey_jobs import survey
 

@@ -163,3 +163,24 @@ def test_stream_jobs_match_batch_on_odd_tables(spark, odd):
     assert _rows(stream_jobs.stream_wave_counts(spark, odd)) == _rows(
         SD.wave_counts(batch_latest).select("anio", "mes", "provincia", "n")
     )
+
+
+def test_dedup_job_resumes_without_writing_kept_lines_again(spark, sf0001):
+    """The lines are made up; the second file repeats one and brings an earlier copy of another."""
+    from labour_analytics.plans import stream_jobs
+
+    folder, run = tempfile.mkdtemp(prefix="resumed-"), new_run_folder(spark, "test-resumed")
+    os.makedirs(os.path.join(folder, "survey_lines.parquet"))
+    schema = pq.read_schema(os.path.join(sf0001, "survey_lines.parquet"))
+
+    def deliver(name, rows):
+        table = pa.Table.from_pylist([{"id_linea": i, "archivo": "a", "num_linea": n, "texto": t} for i, n, t in rows], schema=schema)
+        pq.write_table(table, os.path.join(folder, "survey_lines.parquet", name))
+
+    deliver("1.parquet", [(1, 5, "x"), (2, 6, "y"), (3, 7, "x")])
+    stream_jobs.stream_dedup_lines(spark, folder, run).collect()
+    deliver("2.parquet", [(4, 8, "x"), (5, 2, "y"), (6, 9, "z")])
+    got = stream_jobs.stream_dedup_lines(spark, folder, run)
+    assert sorted(r["id_linea"] for r in got.collect()) == [1, 5, 6]
+    written = spark.read.parquet(f"{run}/lines")
+    assert sorted((r["batch_id"], r["id_linea"]) for r in written.collect()) == [(0, 1), (0, 2), (1, 5), (1, 6)]

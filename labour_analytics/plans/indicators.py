@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from labour_analytics import schema as S
 from labour_analytics.functions import cohorts as C
-from labour_analytics.functions.numbers import weight_sum, percent
+from labour_analytics.functions.numbers import percent, weight_sum
 from labour_analytics.operators import tabulate as T
 from labour_analytics.plans.analyses import ETHNIC_VALUES
 from labour_analytics.plans.sql_text import count_cells, in_list, quote, with_survey

@@ -429,21 +429,20 @@ def income_by_education_level(survey: DataFrame) -> DataFrame:
     """
     used = survey.where(C.reported_income())
     keys = ["anio", "nivel_de_instruccion"]
-    summary = used.groupBy(*keys).agg(
-        T.n_rows().alias("n"),
-        (F.sum(F.col("ingreso_laboral").cast("long")).cast("double") / T.n_rows()).alias("mean_income"),
-    )
-    median = T.nearest_rank_quantiles(used, keys, "ingreso_laboral", [("p50", 1, 2)]).select(
-        *[F.col(k).alias(f"_m_{k}") for k in keys], F.col("ingreso_laboral").alias("median_income")
+    # Everything follows from the rows per distinct income, so the survey is read once.
+    counts = used.groupBy(*keys, "ingreso_laboral").agg(T.n_rows().alias("_n"))
+    group = Window.partitionBy(*keys)
+    ranked = counts.withColumns(
+        {"_upto": F.sum("_n").over(group.orderBy("ingreso_laboral")), "n": F.sum("_n").over(group)}
     )
-    # Both sides hold one row per (year, level): a join of two small aggregates.
-    joined = summary.join(
-        median,
-        F.col("anio").eqNullSafe(F.col("_m_anio"))
-        & F.col("nivel_de_instruccion").eqNullSafe(F.col("_m_nivel_de_instruccion")),
-    )
-    return joined.select(*keys, "n", "mean_income", "median_income").orderBy(
-        "anio", F.col("nivel_de_instruccion").asc_nulls_last()
+    income = F.col("ingreso_laboral")
+    return (
+        ranked.groupBy(*keys, "n")
+        .agg(
+            (F.sum(income.cast("long") * F.col("_n")).cast("double") / F.col("n")).alias("mean_income"),
+            F.min(F.when(2 * F.col("_upto") >= F.col("n"), income)).alias("median_income"),
+        )
+        .orderBy("anio", F.col("nivel_de_instruccion").asc_nulls_last())
     )
 
 

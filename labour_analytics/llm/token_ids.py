@@ -9,7 +9,7 @@ import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Remembered words; the memory is emptied when it holds so many.
-MOST_WORDS = 700_000
+MOST_WORDS = 900_000
 LONGEST_WORD = 64
 #: New words are encoded so many at a time.
 TOGETHER = 500
@@ -40,7 +40,8 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, before: str, words: set[str]) -> None:
+    def _learn(self, before: str, words: set[str]) -> list[str]:
+        """Encode the words that aren't known yet, and return them."""
         known = self.known[before]
         known[""] = self._whole(before)
         new = [w for w in words if w not in known]
@@ -49,6 +50,7 @@ class Encoder:
             ids = self._whole("\n".join([before + w for w in some]))
             cuts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.line_feed, "<u4")[0])).tolist()
             known.update(zip(some, [ids[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(ids)])]))
+        return new
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
@@ -56,7 +58,7 @@ class Encoder:
         split = [None if any(map(t.__contains__, _ODD_SPACES)) else t.replace("\n", " \n").split(" ") for t in (t or "" for t in texts)]
         seen = set().union(*[words[1:] for words in split if words])
         lines = {w for w in seen if w[:1] == "\n"}
-        self._learn(" ", seen - lines)
+        long = [w for w in self._learn(" ", seen - lines) if len(w) > LONGEST_WORD]
         self._learn("", {w[1:] for w in lines} | {words[0] for words in split if words})
         spaced, bare = self.known[" "], self.known[""]
         spaced.update((w, self.line_feed + bare[w[1:]]) for w in lines)
@@ -67,9 +69,8 @@ class Encoder:
         for known in self.known.values():
             if len(known) > MOST_WORDS:
                 known.clear()
-        for w in seen:
-            if len(w) > LONGEST_WORD or w in lines:
-                spaced.pop(w, None)
+        for w in [*lines, *long]:
+            del spaced[w]
         return out
 
 

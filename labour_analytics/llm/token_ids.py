@@ -66,11 +66,11 @@ class Encoder:
             bare[words[0]] + b"".join(map(spaced.__getitem__, words[1:])) if words else self._whole(text)
             for words, text in zip(split, texts)
         ]
+        for w in [*lines, *long]:
+            del spaced[w]
         for known in self.known.values():
             if len(known) > MOST_WORDS:
                 known.clear()
-        for w in [*lines, *long]:
-            del spaced[w]
         return out
 
 

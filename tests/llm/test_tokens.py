@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from labour_analytics.llm import packing, shard_tree, token_files
+from labour_analytics.llm import packing, shard_tree, token_files, token_ids
 from labour_analytics.llm.frames import tokenizer_file
 from labour_analytics.llm.token_ids import VOCABULARY, encoder
 from tests.llm.rows import ODD_TEXTS, documents, invented
@@ -36,6 +36,14 @@ def test_ids_by_word_equal_those_of_whole_texts(texts):
     assert encoder(path).encode(texts) == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
+def test_forgetting_words_changes_nothing(monkeypatch):
+    monkeypatch.setattr(token_ids, "MOST_WORDS", 20)
+    one = token_ids.Encoder(tokenizer_file(VOCABULARY, None))
+    for seed in range(5):
+        text = invented(seed, 200) + "\nnew line " + "long" * 30
+        assert one.encode([text]) == [np.array(one.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+
+
 def test_grammar_decodes_any_part():
     draw = np.random.default_rng(3)
     for ids in (np.zeros(0, np.uint32), np.zeros(5000, np.uint32), draw.integers(0, 6, 20_000).astype(np.uint32), np.tile(np.arange(50, dtype=np.uint32), 400)):

@@ -9,7 +9,7 @@ import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Remembered words; the memory is emptied when it holds so many.
-MOST_WORDS = 900_000
+MOST_WORDS = 1_200_000
 LONGEST_WORD = 64
 #: New words are encoded so many at a time.
 TOGETHER = 500

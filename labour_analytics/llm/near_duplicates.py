@@ -3,19 +3,23 @@
 Each run of the join splits the documents by a shared token that a hash picks
 from every set, then by a second one, and goes on splitting only where a bucket
 is still large.  Two similar sets pick the same tokens with a good chance, and
-``RUNS`` runs leave almost no pair apart.  Small buckets are compared in full on
-sketches.  What may be linked by then forms small groups; in these all sets are
-compared exactly.  Large buckets and groups are compared block by block, so no
-task holds one whole.
+there are as many runs as the wanted ``RECALL`` takes.  Small buckets are compared
+in full on sketches.  What the first run links becomes one class, and later runs
+only look at buckets where different classes meet.  The final classes are small
+or truly alike; in these all sets are compared exactly.  Large buckets and classes
+are compared block by block, so no task holds one whole.
 
 Defined cases: null and empty texts have no words and are linked to nothing; a
 text of fewer than five words is one run; documents with the same runs are one
-class and are compared once, but all count as links; rows with a null id are left
-out; an empty table gives no rows.
+set and are compared once, but all count as links, and so does a row given twice;
+keys may have any type that can be ordered, and rows without one are left out;
+long texts are compared whole; other columns of the input are ignored; an empty
+table gives no rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,15 +30,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from labour_analytics.llm.frames import fields, saved, with_measures
+from labour_analytics.llm.groups import LINKS, Groups, components, grouped, in_blocks, links_between, sorted_buckets
 from labour_analytics.llm.text_arrays import Runs, mixed, words_of
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: A pair at the threshold shares both first tokens in 64 of 100 runs; 16 runs miss fewer than one in a million.
-RUNS = 16
 #: Tokens that a run can split by, and how many it starts with.
 DEPTH = 4
 FIRST_DEPTH = 2
+#: The share of pairs at the threshold to find even where every bucket is split to the end; small buckets miss fewer.
+RECALL = 0.9997
+#: A run keeps a pair together with the chance that both sets pick the same token at every split.
+RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**DEPTH))
 #: Sketches that agree in so many of their places may belong to similar sets (four deviations below the threshold).
 SKETCH_SIMILARITY = 0.6
 #: Documents that are compared with each other at once.
@@ -55,14 +62,22 @@ def shingles(words: Runs, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray
     return words.row[at[order]], window[order]
 
 
+def _set_numbers(row: np.ndarray, token: np.ndarray, size: int) -> pa.Array:
+    """A number for the set of each text, null without words; ``row`` is sorted."""
+    rows, start = np.unique(row, return_index=True)
+    sets, none = np.zeros(size, np.int64), np.ones(size, bool)
+    if len(rows):
+        sets[rows] = mixed(np.add.reduceat(mixed(token), start)).view(np.int64)
+        none[rows] = False
+    return pa.array(sets, mask=none)
+
+
 def sketch(column: pa.Array) -> dict[str, object]:
     """A number for each text's set, the path it takes in each run, and one byte for each sampled token."""
     row, token = shingles(words_of(column))
     rows, start = np.unique(row, return_index=True)
-    sets = np.zeros(len(column), np.int64)
     keys, places = np.zeros((len(column), RUNS * (DEPTH - FIRST_DEPTH + 1)), np.int64), np.zeros((len(column), RUNS * DEPTH), np.uint8)
     if len(rows):
-        sets[rows] = mixed(np.add.reduceat(mixed(token), start)).view(np.int64)
         chosen = np.stack([np.minimum.reduceat(token * f, start) for f in _FACTORS], axis=1)
         places[rows] = (mixed(chosen) & np.uint64(255)).astype(np.uint8)
         for run in range(RUNS):
@@ -71,54 +86,13 @@ def sketch(column: pa.Array) -> dict[str, object]:
                 path = mixed(path * np.uint64(31) + chosen[:, run * DEPTH + depth])
                 if depth + 1 >= FIRST_DEPTH:
                     keys[rows, run * (DEPTH - FIRST_DEPTH + 1) + depth + 1 - FIRST_DEPTH] = path.view(np.int64)
-    some = np.zeros(len(column), bool)
-    some[rows] = True
     return {
-        "set": pa.array(sets, mask=~some),
+        "set": _set_numbers(row, token, len(column)),
         "paths": pa.ListArray.from_arrays(np.arange(len(column) + 1, dtype=np.int32) * keys.shape[1], keys.ravel()),
         "places": [p.tobytes() for p in places],
     }
 
 
-class Groups:
-    """Joins numbers into groups; the least number of a group stands for it."""
-
-    def __init__(self, size: int) -> None:
-        self.of = np.arange(size)
-
-    def join(self, a: np.ndarray, b: np.ndarray) -> None:
-        """Join each of ``a`` with its partner in ``b``."""
-        while len(a):
-            a, b = self.of[a], self.of[b]
-            apart = a != b
-            a, b = a[apart], b[apart]
-            np.minimum.at(self.of, np.maximum(a, b), np.minimum(a, b))
-            while (self.of != (up := self.of[self.of])).any():
-                self.of = up
-
-
-def grouped(batches: Iterator[pa.RecordBatch], group: int, least: int = 20_000) -> Iterator[pa.Table]:
-    """Rows that are sorted by column ``group``, in tables that hold whole groups."""
-    held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        size += batch.num_rows
-        if size < least:
-            continue
-        table = pa.Table.from_batches(held)
-        key = table.column(group).to_numpy()
-        cut = int(np.flatnonzero(key != key[-1])[-1]) + 1 if key[0] != key[-1] else 0
-        if cut:
-            yield table.slice(0, cut)
-            held = table.slice(cut).to_batches()
-            size -= cut
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def neighbours(key: np.ndarray, side: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of rows with one key, by their distance; ``key`` is sorted.
 
@@ -132,96 +106,86 @@ def neighbours(key: np.ndarray, side: np.ndarray | None = None) -> Iterator[tupl
         distance += 1
 
 
-_EDGES = fields(long="a b")
-
-
 def _sketch_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every bucket, links that join all sets whose sketches are alike."""
+    """For every bucket, links that join all classes with sets whose sketches are alike."""
     for table in grouped(batches, 0):
-        key, id_ = table.column(0).to_numpy(), table.column(1).to_numpy()
-        place = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint8).reshape(len(key), -1)
-        groups = Groups(len(key))
-        for a, b in neighbours(key):
-            apart = groups.of[a] != groups.of[b]
-            a, b = a[apart], b[apart]
-            alike = (place[a] == place[b]).mean(axis=1) >= SKETCH_SIMILARITY
-            groups.join(a[alike], b[alike])
-        linked = np.flatnonzero(groups.of != np.arange(len(key)))
-        yield pa.RecordBatch.from_arrays([pa.array(id_[linked]), pa.array(id_[groups.of[linked]])], schema=to_arrow_schema(_EDGES))
-
-
-def in_blocks(rows: DataFrame, key: str, size: str, *columns: str) -> DataFrame:
-    """``rows`` once for each pair of blocks that they take part in, with the pair's ``bucket``.
-
-    Groups of up to ``TOGETHER`` rows are one block.  A larger one is dealt into
-    blocks, and every two of its blocks meet in one bucket.
+        bucket, id_, class_, block = (table.column(i).to_numpy() for i in range(4))
+        crossing = table.column(4).to_numpy()
+        place = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint8).reshape(len(bucket), -1)
+        groups = Groups(len(bucket))
+        groups.join_equal(bucket, class_)
+
+        def join(blocks: bool) -> np.ndarray:
+            for a, b in neighbours(bucket):
+                apart = groups.of[a] != groups.of[b]
+                if blocks:
+                    apart &= crossing[a] & (block[a] == block[b])
+                a, b = a[apart], b[apart]
+                alike = (place[a] == place[b]).mean(axis=1) >= SKETCH_SIMILARITY
+                groups.join(a[alike], b[alike])
+            return groups.of.copy()
+
+        # Links within a block are found in its own bucket too; a crossing bucket adds what joins two blocks.
+        before = join(blocks=True) if crossing.any() else groups.of.copy()
+        yield links_between(class_, before, join(blocks=False))
+
+
+def candidates(sets: DataFrame, runs: range) -> DataFrame:
+    """Links between the classes of sets with alike sketches, by the paths of some ``runs``.
+
+    ``sets`` has an id, its class, its paths and its sketch.  Buckets that hold a
+    single class have nothing left to join.
     """
-    blocks = F.ceil(F.col(size) / (TOGETHER // 2))
-    block = F.when(F.col(size) <= TOGETHER, F.lit(0)).otherwise(F.pmod(F.xxhash64("id", F.lit("block")), blocks)).cast("int")
-    partners = F.when(F.col(size) <= TOGETHER, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), (blocks - 1).cast("int")))
-    dealt = rows.withColumn("block", block).withColumn("partner", F.explode(partners))
-    pair = (F.least("block", "partner"), F.greatest("block", "partner"))
-    return dealt.select(F.xxhash64(F.col(key), *pair).alias("bucket"), "id", *columns, "block", (pair[0] != pair[1]).alias("crossing"))
-
-
-def sorted_buckets(rows: DataFrame) -> DataFrame:
-    return rows.repartition("bucket").sortWithinPartitions("bucket")
-
-
-def candidates(sets: DataFrame) -> DataFrame:
-    """Links between sets with alike sketches; ``sets`` has an id, its paths and its sketch."""
     steps = DEPTH - FIRST_DEPTH + 1
-    paths = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.slice("paths", r * steps + 1, steps))
-    left = sets.select("id", F.explode(paths).alias("path"))
+    paths = F.transform(F.array([F.lit(r) for r in runs]), lambda r: F.slice("paths", r * steps + 1, steps))
+    left = sets.select("id", "class", F.explode(paths).alias("path"))
     buckets = []
     for depth in range(steps):
         left = left.withColumn("key", F.col("path")[depth])
-        sizes = left.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-        shared = saved(left.join(sizes, "key").select("id", "path", "key", "size"), "shared-paths")
+        sizes = left.groupBy("key").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
+        shared = saved(left.join(sizes.where("low < high").select("key", "size"), "key").select("id", "class", "path", "key", "size"), "shared-paths")
         last = depth == steps - 1
-        buckets.append(in_blocks(shared if last else shared.where(F.col("size") <= TOGETHER), "key", "size"))
-        left = shared.where(F.col("size") > TOGETHER).select("id", "path")
+        buckets.append(in_blocks(shared if last else shared.where(F.col("size") <= TOGETHER), "key", "size", TOGETHER, "class"))
+        left = shared.where(F.col("size") > TOGETHER).select("id", "class", "path")
         if last or left.isEmpty():
             break
-    meeting = reduce(DataFrame.unionByName, buckets).select("bucket", "id").join(sets.select("id", "places"), "id").select("bucket", "id", "places")
-    return sorted_buckets(meeting).mapInArrow(_sketch_links, _EDGES).distinct()
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The connected group of every ``id`` in ``links``, as its least id."""
-    both = saved(links.union(links.select("b", "a")).distinct(), "links")
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("group"))
-    while True:
-        labels = saved(labels, "groups")
-        near = both.join(labels, both["b"] == labels["id"]).groupBy("a").agg(F.min("group").alias("near"))
-        least = labels.join(near, labels["id"] == near["a"]).select("id", F.col("group").alias("before"), F.least("group", "near").alias("group"))
-        # The group's own group is closer to the end of a long chain.
-        up = labels.select(F.col("id").alias("up"), F.col("group").alias("above"))
-        moved = saved(least.join(up, least["group"] == up["up"]).select("id", "before", F.least("group", "above").alias("group")), "moved-groups")
-        labels = moved.select("id", "group")
-        if moved.where(F.col("group") != F.col("before")).isEmpty():
-            return labels
+    meeting = reduce(DataFrame.unionByName, buckets).join(sets.select("id", "places"), "id")
+    return sorted_buckets(meeting.select("bucket", "id", "class", "block", "crossing", "places")).mapInArrow(_sketch_links, LINKS).distinct()
+
+
+def merged(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``sets`` with the classes that ``links`` join made one."""
+    groups = components(links).select(F.col("id").alias("class"), "group")
+    joined = sets.join(groups, "class", "left").withColumn("class", F.coalesce("group", "class"))
+    return saved(joined.select(*sets.columns), "merged-classes")
 
 
 _COUNTED = fields(long="id other links")
 
 
 def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare all sets of a bucket; for each, one linked set of its group, and the documents it is linked to."""
+    """Compare all sets of a bucket; for each, a set that it must be joined with or itself, and the documents it is linked to."""
     for table in grouped(batches, 0, least=200):
-        key, id_, copies = (table.column(i).to_numpy() for i in range(3))
-        tokens = [np.frombuffer(t, np.uint64) for t in table.column(3).to_pylist()]
-        block, crossing = table.column(4).to_numpy(), table.column(5).to_numpy()
+        key = table.column(0).to_numpy()
         for start, end in zip(cuts := np.flatnonzero(np.append(True, key[1:] != key[:-1])), [*cuts[1:], len(key)]):
-            part = slice(start, end)
-            shared, size = overlaps(tokens[part])
+            part = table.slice(start, end - start)
+            # A row given twice brings its set twice.
+            id_, once = np.unique(part.column(1).to_numpy(), return_index=True)
+            part = part.take(once)
+            copies, block = part.column(2).to_numpy(), part.column(4).to_numpy()
+            shared, size = overlaps([np.frombuffer(t, np.uint64) for t in part.column(3).to_pylist()])
             alike = shared >= SIMILARITY * (size[:, None] + size[None, :] - shared) - 1e-6
             np.fill_diagonal(alike, False)
-            if crossing[start]:
-                alike &= block[part, None] != block[None, part]
-            groups = Groups(end - start)
+            groups = Groups(len(id_))
+            before = groups.of.copy()
+            if part.column(5)[0].as_py():
+                across = block[:, None] != block[None, :]
+                groups.join(*np.nonzero(np.triu(alike & ~across)))
+                before = groups.of.copy()
+                alike &= across
             groups.join(*np.nonzero(np.triu(alike)))
-            columns = [id_[part], id_[part][groups.of], alike @ copies[part]]
+            other = np.where(before == np.arange(len(id_)), id_[groups.of], id_)
+            columns = [id_, other, alike @ copies]
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], schema=to_arrow_schema(_COUNTED))
 
 
@@ -240,35 +204,43 @@ def overlaps(sets: list[np.ndarray], columns: int = 4096) -> tuple[np.ndarray, n
     return shared.astype(np.float64), size
 
 
-def _token_sets(column: pa.Array) -> dict[str, list[bytes]]:
+def _token_sets(column: pa.Array) -> dict[str, object]:
     row, token = shingles(words_of(column))
     cuts = np.searchsorted(row, np.arange(1, len(column)))
-    return {"tokens": [np.unique(part).tobytes() for part in np.split(token, cuts)]}
+    parts = np.split(token, cuts)
+    return {"set": _set_numbers(row, token, len(column)), "tokens": [np.unique(part).tobytes() for part in parts]}
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The ``group`` of every document, as its least id, and its number of ``links``.
+    """The ``group`` of every document, as its least key, and its number of ``links``.
 
     A link is another document of similarity ``SIMILARITY`` or more, a copy too.
     """
-    source = docs.where(docs[key].isNotNull()).select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
+    source = docs.where(docs[key].isNotNull()).select(docs[key].alias("key"), docs[text].alias("text"))
     found = fields(long="set", longs="paths", binary="places")
-    rows = saved(with_measures(source, "s", found, lambda: sketch, carry=["id"]).select("id", "s.*"), "sketches")
-    classes = rows.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    classes = saved(classes, "classes")
-    sets = rows.join(classes.select("id"), "id", "left_semi")
-    groups = components(candidates(sets))
-    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
-    members = groups.join(sizes, "group").join(classes.select("id", "copies"), "id")
-    texts = source.join(members, "id").select("id", "group", "size", "copies", "text")
-    tokens = with_measures(texts, "t", fields(binary="tokens"), lambda: _token_sets, carry=["id", "group", "size", "copies"])
-    dealt = in_blocks(tokens.select("id", "group", "size", "copies", "t.tokens"), "group", "size", "copies", "tokens")
+    rows = saved(with_measures(source, "s", found, lambda: sketch, carry=["key"]).select("key", "s.*"), "sketches")
+    copies = saved(rows.where("set is not null").groupBy("set").agg(F.min("key").alias("least"), F.count("*").alias("copies")), "copies")
+    sets = rows.where("set is not null").dropDuplicates(["set"]).select(F.col("set").alias("id"), F.col("set").alias("class"), "paths", "places")
+    sets = saved(sets, "sets")
+    for runs in (range(1), range(1, RUNS)):
+        sets = merged(sets, candidates(sets, runs))
+    sizes = sets.groupBy("class").agg(F.count("*").alias("size")).where("size > 1")
+    members = sets.select("id", "class").join(sizes, "class").join(copies, F.col("id") == copies["set"]).select("id", "class", "size", "copies", "least")
+    texts = source.join(members, source["key"] == members["least"])
+    carried = ["id", "class", "size", "copies"]
+    tokens = with_measures(texts, "t", fields(long="set", binary="tokens"), lambda: _token_sets, carry=carried)
+    # Another text may have come under the same key.
+    tokens = tokens.where(F.col("t.set") == F.col("id")).select(*carried, "t.tokens")
+    dealt = in_blocks(tokens, "class", "size", TOGETHER, "copies", "tokens")
     compared = saved(sorted_buckets(dealt).mapInArrow(_exact_links, _COUNTED), "exact-links")
-    links = compared.groupBy("id").agg(F.sum("links").alias("others"))
+    others = compared.groupBy(F.col("id").alias("set")).agg(F.sum("links").alias("others"))
     joined = components(compared.where("id != other").select(F.col("id").alias("a"), F.col("other").alias("b")))
-    known = classes.join(links, "id", "left").join(joined, "id", "left").select("set", "copies", "others", F.coalesce("group", "id").alias("group"))
-    return rows.select("id", "set").join(known, "set", "left").select(
-        F.col("id").alias(key), F.coalesce("group", "id").alias("group"), (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("others", F.lit(0))).alias("links")
+    known = copies.join(others, "set", "left").join(joined, copies["set"] == joined["id"], "left")
+    known = known.select("set", "least", "copies", "others", F.coalesce("group", "set").alias("group"))
+    firsts = known.groupBy("group").agg(F.min("least").alias("first"))
+    known = known.join(firsts, "group").select("set", "first", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"))
+    return rows.select("key", "set").join(known, "set", "left").select(
+        F.col("key").alias(key), F.coalesce("first", "key").alias("group"), F.coalesce("links", F.lit(0)).alias("links")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labour_analytics.checkpoints import new_run_folder
-from labour_analytics.llm import decontaminate, fingerprints, html_text, license_scan, near_duplicates, packing, shard_tree, token_fertility, token_files, toxicity, url_filter
+from labour_analytics.llm import decontaminate, fingerprints, html_text, lexical_index, license_scan, near_duplicates, packing, shard_tree, token_fertility, token_files, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -120,3 +120,9 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the least document that it is linked to."""
     found = fingerprints.near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("group").alias("component_id"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    index = lexical_index.build_index(_table(spark, folder, "documents"))
+    return lexical_index.search(index, _table(spark, folder, "benchmark")).withColumnRenamed("key", "doc_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labour_analytics.checkpoints import new_run_folder
-from labour_analytics.llm import decontaminate, fingerprints, html_text, lexical_index, license_scan, near_duplicates, packing, shard_tree, token_fertility, token_files, toxicity, url_filter
+from labour_analytics.llm import decontaminate, fingerprints, html_text, lexical_index, license_scan, near_duplicates, packing, shard_tree, token_fertility, token_files, toxicity, url_filter, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -126,3 +126,14 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that share most with each benchmark item, by weighted terms."""
     index = lexical_index.build_index(_table(spark, folder, "documents"))
     return lexical_index.search(index, _table(spark, folder, "benchmark")).withColumnRenamed("key", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 16 leading components, scaled to unit variance, one row for each component."""
+    vectors = _table(spark, folder, "embeddings")
+    model, error = whitening.fit(vectors)
+    explained = F.array([F.lit(float(share)) for share in model.explained])
+    return whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"),
+    )

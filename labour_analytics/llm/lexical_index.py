@@ -36,13 +36,13 @@ from labour_analytics.llm.frames import fields, saved, with_measures
 from labour_analytics.llm.text_arrays import pieces, words_of
 
 #: Words of one shard.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 #: Document ranges that are opened together.
 WIDTH = 256
 #: Terms of the items that are searched for in one pass over the index.
 TERMS_AT_ONCE = 200_000
 
-_ONES = np.array([i.bit_count() for i in range(16)], np.int64)
+_ONES = np.array([i.bit_count() for i in range(16)], np.int8)
 
 
 def _spread(x: np.ndarray) -> np.ndarray:
@@ -63,11 +63,11 @@ class Treap:
     top: np.ndarray
 
     @staticmethod
-    def pack(row: np.ndarray, column: np.ndarray, impact: np.ndarray) -> tuple[int, bytes, bytes]:
-        """The height, masks and drops of a grid with these points, each given once."""
+    def pack(row: np.ndarray, column: np.ndarray, impact: np.ndarray) -> tuple[int, bytes, bytes, bytes]:
+        """A grid with these points, each given once: its height, masks, which cells drop, and how far those do."""
         code = (_spread(row) << np.uint64(1)) | _spread(column)
         order = np.argsort(code)
-        code, top = code[order], impact[order]
+        code, top = code[order], impact[order].astype(np.int32)
         height = int(max(row.max(), column.max())).bit_length()
         masks, drops = [], []
         for _ in range(height):
@@ -78,17 +78,21 @@ class Treap:
             drops.append(np.repeat(above, np.diff(np.append(start, len(top)))) - top)
             code, top = up[start], above
         drops.append(top)
-        return height, np.concatenate([*masks[::-1], np.zeros(0, np.uint8)]).tobytes(), np.concatenate(drops[::-1]).astype("<u4").tobytes()
+        drop = np.concatenate(drops[::-1])
+        mask = np.concatenate([*masks[::-1], np.zeros(0, np.uint8)])
+        return height, mask.tobytes(), np.packbits(drop > 0).tobytes(), drop[drop > 0].astype("<i4").tobytes()
 
     @classmethod
-    def unpack(cls, height: int, masks: bytes, drops: bytes) -> "Treap":
-        mask, drop = np.frombuffer(masks, np.uint8), np.frombuffer(drops, "<u4").astype(np.int64)
+    def unpack(cls, height: int, masks: bytes, uneven: bytes, drops: bytes) -> "Treap":
+        mask = np.frombuffer(masks, np.uint8)
         ones = _ONES[mask]
-        first = 1 + np.cumsum(ones) - ones
-        top, start, end = drop.copy(), 0, 1
+        first = (1 + np.cumsum(ones, dtype=np.int32) - ones).astype(np.int32)
+        top = np.zeros(1 + int(ones.sum(dtype=np.int64)), np.int32)
+        top[np.unpackbits(np.frombuffer(uneven, np.uint8), count=len(top)).view(bool)] = np.frombuffer(drops, "<i4")
+        start, end = 0, 1
         for _ in range(height):
-            below = int(ones[start:end].sum())
-            top[end : end + below] = np.repeat(top[start:end], ones[start:end]) - drop[end : end + below]
+            below = int(ones[start:end].sum(dtype=np.int64))
+            top[end : end + below] = np.repeat(top[start:end], ones[start:end]) - top[end : end + below]
             start, end = end, end + below
         return cls(height, mask, first, top)
 
@@ -99,7 +103,7 @@ class Treap:
         """
         found, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
         root = np.zeros((1, len(rows)), np.int64)
-        queue = [(-int(weights.sum() * self.top[0]), 0, self.height, np.zeros(1, np.int64), root, np.array([weights.sum() * self.top[0]]))]
+        queue = [(-int(weights.sum() * int(self.top[0])), 0, self.height, np.zeros(1, np.int64), root, np.array([weights.sum() * int(self.top[0])]))]
         opened = 0
         while queue and -queue[0][0] >= least:
             _, _, level, column, cell, bound = heappop(queue)
@@ -140,7 +144,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     documents, total = lengths.agg(F.count("*"), F.coalesce(F.sum("w.n"), F.lit(0))).first()
     kind = docs.schema[key].dataType
     schema = StructType().add("keys", ArrayType(kind))
-    for field in fields(int="height", binary="terms counts masks drops"):
+    for field in fields(int="height", binary="terms counts masks uneven drops"):
         schema = schema.add(field)
     arrow = to_arrow_schema(schema)
 
@@ -158,9 +162,9 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         rank = np.empty(len(terms), np.int64)
         rank[by_count] = np.arange(len(terms))
         impact = 1_000_000_000 * tf // (1000 * tf + 8 * (10 + 90 * length * documents // total))
-        height, masks, drops = Treap.pack(rank[row], column, impact)
+        height, *packed = Treap.pack(rank[row], column, impact)
         sorted_keys = pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), keys.take(pa.array(order)))
-        values = [height, terms[by_count].tobytes(), held[by_count].astype("<u4").tobytes(), masks, drops]
+        values = [height, terms[by_count].tobytes(), held[by_count].astype("<u4").tobytes(), *packed]
         return pa.RecordBatch.from_arrays([sorted_keys.cast(arrow.field(0).type), *(pa.array([v], f.type) for v, f in zip(values, list(arrow)[1:]))], schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,8 +228,8 @@ def _search(index: DataFrame, asked: list[tuple[int, np.ndarray, np.ndarray]], m
         for batch in batches:
             for i in range(batch.num_rows):
                 keys = batch.column(0)[i].values
-                height, terms, masks, drops = (batch.column(c)[i].as_py() for c in range(1, 5))
-                treap, terms = Treap.unpack(height, masks, drops), np.frombuffer(terms, np.uint64)
+                terms, height, *packed = (batch.column(c)[i].as_py() for c in range(1, 6))
+                treap, terms = Treap.unpack(height, *packed), np.frombuffer(terms, np.uint64)
                 rows = np.flatnonzero(np.isin(terms, every))
                 rows = rows[np.argsort(terms[rows])]
                 known = terms[rows]
@@ -245,7 +249,7 @@ def _search(index: DataFrame, asked: list[tuple[int, np.ndarray, np.ndarray]], m
                     key = keys.take(pa.array(np.concatenate(columns)))
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(numbers)), key, pa.array(np.concatenate(scores))], schema=arrow)
 
-    return index.select("keys", "height", "terms", "masks", "drops").mapInArrow(run, schema)
+    return index.select("keys", "terms", "height", "masks", "uneven", "drops").mapInArrow(run, schema)
 
 
 def search(index: DataFrame, items: DataFrame, most: int = 10, item: str = "item_id", text: str = "text") -> DataFrame:

@@ -37,10 +37,11 @@ from labour_analytics.sources.delivery_lines import (
 DELIVERY_ORDER = ["recibido", "archivo", "num_linea"]
 
 
-def assess_lines(lines: DataFrame, codebook: DataFrame) -> DataFrame:
+def assess_lines(lines: DataFrame, codebook: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed data lines with ``motivo``: the quarantine reason, NULL for a good line.
 
-    Keeps ``id_linea, archivo, num_linea, recibido`` and the 17 survey columns.
+    Keeps ``id_linea, archivo, num_linea, recibido``, the 17 survey columns and
+    those of ``keep``, which may name ``campos``, the line's fields as text.
     Header and empty lines are not assessed and do not appear.
     """
     parsed = data_lines(lines).select(
@@ -48,6 +49,7 @@ def assess_lines(lines: DataFrame, codebook: DataFrame) -> DataFrame:
         "archivo",
         "num_linea",
         "recibido",
+        *keep,
         (F.size("campos") != FIELDS_PER_LINE).alias("_field_count"),
         bad_number().alias("_bad_number"),
         *typed_fields(),

@@ -92,7 +92,7 @@ def late_delivery_report(lines: DataFrame, codebook: DataFrame, late_days: int =
         F.lit(0),
         F.lit(0),
         F.lit("UTC"),
-    ) + F.make_interval(days=F.lit(late_days))
+    ) + F.make_dt_interval(hours=F.lit(24 * late_days))
     return (
         good.groupBy("anio", "mes")
         .agg(

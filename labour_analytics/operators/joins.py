@@ -35,17 +35,44 @@ def _value_bytes(df: DataFrame) -> Column:
     return total
 
 
+#: Answers of earlier size checks, by plan and the state of its files.
+_CHECKED: dict[tuple, bool] = {}
+#: Tables of more files are checked anew each time.
+MOST_FILES = 10
+
+
+def _file_states(df: DataFrame) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and modification time of every file that ``df`` reads; empty if there are many or none."""
+    paths = df.inputFiles()
+    if len(paths) > MOST_FILES:
+        return ()
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    states = []
+    for name in sorted(paths):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        states.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(states)
+
+
 def fits_broadcast(
     df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS, max_bytes: int = DIMENSION_MAX_BYTES
 ) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of values.
 
-    One small job that reads at most ``max_rows + 1`` rows, every time: the files
-    may have been rewritten since the last check.
+    One small job reads at most ``max_rows + 1`` rows.  Its answer is remembered for
+    as long as the plan and the files that it reads stay the same.
     """
+    files = _file_states(df)
+    key = (df.semanticHash(), files, max_rows, max_bytes)
+    if files and key in _CHECKED:
+        return _CHECKED[key]
     seen = df.limit(max_rows + 1)
     row = seen.agg(F.count(F.lit(1)).alias("n"), F.sum(_value_bytes(seen)).alias("b")).first()
-    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
+    fits = row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
+    if files:
+        _CHECKED[key] = fits
+    return fits
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labour_analytics.checkpoints import materialised
 from labour_analytics.functions import cohorts as C
 from labour_analytics.functions.numbers import percent, weight_sum
 from labour_analytics.operators.joins import bounded_broadcast
@@ -87,15 +88,15 @@ def unemployment_precision_by_province(spark: SparkSession, tables_dir: str) ->
         *GROUP, F.floor(F.col("id_persona") / 100).alias("household"), weight.alias("w"), F.when(C.unemployed(), weight).otherwise(0.0).alias("u")
     )
     grouped = rows.where("household IS NOT NULL").groupBy(*GROUP, "household").agg(F.sum("w").alias("w"), F.sum("u").alias("u"))
-    households = grouped.unionByName(rows.where("household IS NULL")).groupBy(*GROUP).agg(
-        F.count("*").alias("n_households"), F.sum("w").alias("w"), F.sum("u").alias("u"),
-        F.sum(F.col("u") * F.col("u")).alias("uu"), F.sum(F.col("u") * F.col("w")).alias("uw"), F.sum(F.col("w") * F.col("w")).alias("ww"),
-    )
-    share = F.try_divide("u", "w")
-    squares = F.greatest(F.lit(0.0), F.col("uu") - 2 * share * F.col("uw") + share * share * F.col("ww"))
+    households = grouped.unionByName(rows.where("household IS NULL"))
+    rates = households.groupBy(*GROUP).agg(F.sum("w").alias("all_w"), F.try_divide(F.sum("u"), F.sum("w")).alias("rate"))
+    rates = bounded_broadcast(materialised(rates.withColumnsRenamed({c: f"_{c}" for c in GROUP})))
+    same_group = F.col("anio").eqNullSafe(F.col("_anio")) & F.col("provincia").eqNullSafe(F.col("_provincia"))
+    apart = F.col("u") - F.col("rate") * F.col("w")
+    sums = households.join(rates, same_group).groupBy(*GROUP, "all_w", "rate").agg(F.count("*").alias("n_households"), F.sum(apart * apart).alias("squares"))
     m = F.col("n_households")
-    error = 100 * F.sqrt(F.try_divide(m, m - 1) * squares) / F.abs(F.nullif("w", F.lit(0.0)))
-    return households.select(*GROUP, "n_households", (100 * share).alias("pct"), F.round(F.when(F.col("w") != 0, error), 9).alias("se"))
+    error = 100 * F.sqrt(F.try_divide(m, m - 1) * F.col("squares")) / F.abs("all_w")
+    return sums.select(*GROUP, "n_households", (100 * F.col("rate")).alias("pct"), F.round(F.when(F.col("all_w") != 0, error), 9).alias("se"))
 
 
 UNEMPLOYMENT_PRECISION_BY_PROVINCE_SQL = with_survey(

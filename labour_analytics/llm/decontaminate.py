@@ -4,10 +4,15 @@ Each task sorts the word suffixes of the documents at hand and looks up every
 suffix of every benchmark item by binary search.  A stretch of ``WINDOW`` words
 that both share, or a whole shorter item, counts as an occurrence.
 
+The longest match of a document is the most words that follow the start of an
+occurrence in some item too.  It is found by a search among the benchmark's sorted
+suffixes, so a long item that was copied whole costs no more than its length.
+
 Defined cases: null and empty texts have no words and no hits; an item without
 words occurs nowhere; items that share an id count once; a null id counts as an
-empty one.  Long texts and passages that many documents share need no more
-memory than their own words.
+empty one; rows given twice are judged alike; other columns stay as they are, also
+those with names used here; an empty table on either side gives no hits.  Long
+texts and passages that many documents share need no more memory than their words.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from labour_analytics.llm.frames import free_name, with_measures
-from labour_analytics.llm.text_arrays import words_of
+from labour_analytics.llm.text_arrays import Runs, powers, words_of
 
 WINDOW = 13
 #: A document is affected if at least one word in so many lies in an occurrence.
@@ -66,6 +71,54 @@ def bound(keys: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.nd
     return low
 
 
+class Suffixes:
+    """The sorted suffixes of some texts, and how many words any other suffix shares with one of them."""
+
+    def __init__(self, words: Runs) -> None:
+        self.words, self.sums = words, running_sums(words.hashes)
+        self.until = words.first[1:][words.row]
+        self.order = suffix_array(words.hashes, words.row, int(words.counts.max(initial=1)))
+
+    def longest(self, words: Runs, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each suffix of ``words`` that starts ``at`` a place: the most words shared, and the text that has them."""
+        mine, theirs = self.words.hashes, words.hashes
+        sums, left = running_sums(theirs), words.first[1:][words.row][at] - at
+        down = powers(max(len(mine), len(theirs)))[1]
+
+        def shared(which: np.ndarray, q: np.ndarray) -> np.ndarray:
+            """Words that both suffixes begin with, found by comparing hashes of longer and longer stretches."""
+            p, most = at[which], np.minimum(left[which], self.until[q] - q)
+            length, step = np.zeros(len(q), np.int64), 1 << int(most.max(initial=0)).bit_length()
+            while step := step // 2:
+                fits = np.flatnonzero(length + step <= most)
+                a, b = p[fits], q[fits]
+                end = length[fits] + step
+                same = (sums[a + end] - sums[a]) * down[a] == (self.sums[b + end] - self.sums[b]) * down[b]
+                length[fits[same]] += step
+            return length
+
+        low, high = np.zeros(len(at), np.int64), np.full(len(at), len(self.order))
+        while (open_ := np.flatnonzero(low < high)).size:
+            middle = (low[open_] + high[open_]) // 2
+            q = self.order[middle]
+            length = shared(open_, q)
+            p_on, q_on = length < left[open_], length < self.until[q] - q
+            next_p, next_q = theirs[np.where(p_on, at[open_] + length, 0)], mine[np.where(q_on, q + length, 0)]
+            before = p_on & (~q_on | (next_q < next_p))
+            low[open_[before]] = middle[before] + 1
+            high[open_[~before]] = middle[~before]
+        every = np.arange(len(at))
+        near = [self.order[np.clip(low + side, 0, len(self.order) - 1)] for side in (-1, 0)]
+        lengths = [shared(every, q) for q in near]
+        second = lengths[1] > lengths[0]
+        return np.where(second, lengths[1], lengths[0]), self.words.row[np.where(second, near[1], near[0])]
+
+
+def running_sums(hashes: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any stretch of words can be read off."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers(len(hashes))[0][: len(hashes)], dtype=np.uint64)))
+
+
 def searcher(items: list[str], texts: list[str], window: int) -> Callable[[pa.Array], dict[str, list]]:
     """A function that looks up every suffix of the benchmark ``texts`` in the texts it gets."""
     tests = words_of(pa.array(texts, pa.string()))
@@ -73,16 +126,17 @@ def searcher(items: list[str], texts: list[str], window: int) -> Callable[[pa.Ar
     left = tests.first[1:][tests.row] - np.arange(len(tests.start))
     needed = np.minimum(size, window)
     suffix = np.flatnonzero(left >= needed)
+    benchmark = Suffixes(tests)
 
     def search(column: pa.Array) -> dict[str, list]:
         words = words_of(column)
         total, rows = len(words.start), len(words.counts)
         until = words.first[1:][words.row]
-        order = suffix_array(words.hashes, words.row, int(tests.counts.max(initial=1)))
+        order = suffix_array(words.hashes, words.row, window)
         ids = np.concatenate((words.hashes, [np.uint64(0)]))
         marks = np.zeros(total + 1, np.int64)
         held: list[set[str]] = [set() for _ in range(rows)]
-        longest = np.zeros((3, rows), np.int64)
+        starts = np.zeros(total, bool)
 
         query, low, high, depth = suffix, np.zeros(len(suffix), np.int64), np.full(len(suffix), total), 0
         while len(query):
@@ -96,18 +150,25 @@ def searcher(items: list[str], texts: list[str], window: int) -> Callable[[pa.Ar
             depth += 1
             alive = low < high
             query, low, high = query[alive], low[alive], high[alive]
-            for q, a, b in zip(*(x[needed[query] <= depth].tolist() for x in (query, low, high))):
+            full = needed[query] == depth
+            # Equal windows of one item have the same places.
+            found = np.unique(np.stack((low[full], high[full], tests.row[query[full]]), axis=1), axis=0)
+            for a, b, i in found.tolist():
                 at = order[a:b]
-                row = words.row[at]
-                if needed[q] == depth:
-                    np.add.at(marks, at, 1)
-                    np.add.at(marks, at + depth, -1)
-                    for r in np.unique(row).tolist():
-                        held[r].add(items[tests.row[q]])
-                better = longest[0][row] < depth
-                longest[:, row[better]] = np.stack((np.full(better.sum(), depth), at[better] - words.first[row[better]], np.full(better.sum(), tests.row[q])))
-            more = left[query] > depth
-            query, low, high = query[more], low[more], high[more]
+                starts[at] = True
+                np.add.at(marks, at, 1)
+                np.add.at(marks, at + depth, -1)
+                for r in np.unique(words.row[at]).tolist():
+                    held[r].add(items[i])
+            query, low, high = query[~full], low[~full], high[~full]
+
+        longest = np.zeros((3, rows), np.int64)
+        if len(at := np.flatnonzero(starts)):
+            length, item = benchmark.longest(words, at)
+            best = np.lexsort((at, -length, words.row[at]))
+            row, first = np.unique(words.row[at[best]], return_index=True)
+            best = best[first]
+            longest[:, row] = np.stack((length[best], at[best] - words.first[row], item[best]))
 
         inside = np.cumsum(marks)[:-1] > 0
         edges = np.diff(np.concatenate(([False], inside, [False])).astype(np.int8))

@@ -7,15 +7,18 @@ the Viterbi algorithm.  It is trained on the pages in ``labelled_pages``.
 
 Defined cases: a null or empty page, and one without a main block, gives an empty
 text; tags that are not closed end with the element around them; an unclosed
-comment or script hides the rest of the page; equal pages give equal texts.
+comment or script hides the rest of the page; equal pages give equal texts; long
+pages, deep nesting and open tags take time in proportion to their length; other
+columns stay as they are; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +30,8 @@ from labour_analytics.llm.labelled_pages import PAGES
 
 TEXT = fields(string="text", long="n_chars")
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?][^>]*>""", re.S)
+_START = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][a-zA-Z0-9:-]*))")
+_REST = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 #: Elements inside a line of text.
@@ -50,22 +54,70 @@ HINTS = {
     "notice": "alert consent cookie cookies login newsletter notice popup subscribe",
     "comment": "comment comments discussion replies reply",
 }
-#: Ends the names of an element that a labelled page marks as main text.
-MARK = " *"
+#: The attribute by which a labelled page marks its main text.
+MARK = "data-main"
 _HINT_OF = {name: hint for hint, names in HINTS.items() for name in names.split()}
 
 
+#: Elements that can tell something, as the model has seen them.
+KNOWN = frozenset(re.findall(r"<([a-z][a-z0-9]*)", " ".join(PAGES)))
+
+
+class Place(NamedTuple):
+    """An element that blocks may stand in: its tag, features of all elements from the page down to it, and whether one is marked as main text."""
+
+    tag: str
+    features: frozenset[str]
+    main: bool
+
+    def inner(self, tag: str, attributes: str) -> "Place":
+        """The place of an element inside this one."""
+        names = " ".join(n.strip("\"'").lower() for n in _NAMES.findall(attributes))
+        new = {f"named {_HINT_OF[n]}" for n in re.split(r"[\s_-]+", names) if n in _HINT_OF}
+        if tag in KNOWN:
+            new.add(f"in {tag}")
+        # Most elements add nothing, so that deeply nested ones share one set.
+        return Place(tag, self.features if new <= self.features else self.features | new, self.main or MARK in attributes)
+
+
 class Block(NamedTuple):
-    """Its text, the elements around it from the outside in, and the share of its letters in links."""
+    """Its text, the element that it stands in, and the share of its letters in links."""
 
     text: str
-    path: tuple[str, ...]
+    place: Place
     linked: float
 
 
+def tags(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Every mark-up of a page: where it starts and ends, ``/`` for a closing tag, the tag's name and its attributes.
+
+    Comments and declarations have no name.  A tag with an open quote ends at the
+    next ``>``; without any it is text.
+    """
+    at, last = 0, html.rfind(">")
+    while mark := _START.search(html, at):
+        start, at = mark.span()
+        if mark[1]:
+            end = html.find("-->", at)
+            at = end + 3 if end >= 0 else len(html)
+            yield start, at, "", "", ""
+        elif start > last:
+            at = html.find("<!--", start)
+            if at < 0:
+                return
+        else:
+            rest = None if mark[2] else _REST.match(html, at)
+            end = rest.end() if rest else html.find(">", at) + 1
+            if not end:
+                continue
+            at, attributes = end, html[at : end - 1]
+            yield start, at, mark[3] or "", (mark[4] or "").lower(), attributes
+
+
 def blocks(html: str) -> Iterator[Block]:
-    """The blocks of text of a page, in order.  An element is given as its tag and names."""
-    stack: list[str] = []
+    """The blocks of text of a page, in order."""
+    page = Place("body", frozenset(), False)
+    stack, opened = [page], Counter()
     parts: list[str] = []
     links = [0, 0]  # open links, letters in them
     at = 0
@@ -73,52 +125,50 @@ def blocks(html: str) -> Iterator[Block]:
     def block() -> Iterator[Block]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            yield Block(text, tuple(stack), min(1.0, links[1] / len(text)))
+            yield Block(text, stack[-1], min(1.0, links[1] / len(text)))
         parts.clear()
         links[1] = 0
 
-    while True:
-        mark = _TAG.search(html, at)
-        text = html[at : mark.start() if mark else len(html)]
-        if text:
+    def close() -> None:
+        opened[stack.pop().tag] -= 1
+
+    for start, end, closing, tag, attributes in chain(tags(html), [(len(html), len(html), "", "", "")]):
+        if start < at:  # inside a hidden element
+            continue
+        if text := html[at:start]:
             parts.append(text)
             links[1] += len(text) if links[0] else 0
-        if not mark:
-            yield from block()
-            return
-        at = mark.end()
-        if not mark[2]:
+        at = end
+        if not tag:
             continue
-        tag = mark[2].lower()
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
             elif tag == "a":
-                links[0] = not mark[1]
+                links[0] = not closing
             continue
         yield from block()
         links[0] = 0
-        if mark[1]:
-            if any(opened := [e.split(" ", 1)[0] == tag for e in stack]):
-                del stack[len(opened) - 1 - opened[::-1].index(True) :]
+        if closing:
+            if opened[tag]:
+                while stack[-1].tag != tag:
+                    close()
+                close()
         elif tag in HIDDEN:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            ends = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+            at = ends.end() if ends else len(html)
         elif tag not in VOID:
-            above = stack[-1].split(" ", 1)[0] if stack else ""
-            if above == "p" or above == tag and tag in REPEATED:
-                stack.pop()
-            names = " ".join(n.strip("\"'").lower() for n in _NAMES.findall(mark[3]))
-            stack.append(f"{tag} {names}{MARK if 'data-main' in mark[3] else ''}")
+            above = stack[-1].tag
+            if len(stack) > 1 and (above == "p" or above == tag and tag in REPEATED):
+                close()
+            stack.append(stack[-1].inner(tag, attributes))
+            opened[tag] += 1
+    yield from block()
 
 
-@lru_cache(maxsize=10_000)
-def around(path: tuple[str, ...]) -> frozenset[str]:
+def around(place: Place) -> set[str]:
     """Features of the elements around a block."""
-    out = {f"in {e.split(' ', 1)[0]}" for e in path}
-    names = {n for e in path for n in re.split(r"[\s_-]+", e.split(" ", 1)[1])}
-    out |= {f"named {_HINT_OF[n]}" for n in names if n in _HINT_OF}
-    return frozenset(out | {f"block {path[-1].split(' ', 1)[0] if path else 'body'}"})
+    return {*place.features, f"block {place.tag}"}
 
 
 def inside(block: Block) -> list[str]:
@@ -147,8 +197,11 @@ class Model(NamedTuple):
         (a, b), (c, d) = self.follows
         no, yes, back = 0.0, 0.0, []
         get = self.weights.get
+        weights: dict[int, float] = {}
         for i, block in enumerate(page):
-            own = self.path_weight(block.path) + sum([get(f, 0.0) for f in inside(block)])
+            if (place := id(block.place)) not in weights:
+                weights[place] = sum([get(f, 0.0) for f in around(block.place)])
+            own = weights[place] + sum([get(f, 0.0) for f in inside(block)])
             if i:
                 from_no, from_yes = yes + c > no + a, yes + d > no + b
                 back.append((from_no, from_yes))
@@ -159,17 +212,14 @@ class Model(NamedTuple):
             out.append(step[out[-1]])
         return out[::-1]
 
-    def path_weight(self, path: tuple[str, ...]) -> float:
-        return sum(self.weights.get(f, 0.0) for f in around(path))
-
 
 def train(pages: tuple[str, ...] = PAGES, rounds: int = 400, rate: float = 0.3, decay: float = 0.002) -> Model:
     """Fit the model to marked pages by gradient ascent on the likelihood of their labels."""
     data = []
     for html in pages:
         page = list(blocks(html))
-        truth = np.array([any(e.endswith(MARK) for e in b.path) for b in page], int)
-        data.append(([[*around(b.path), *inside(b)] for b in page], truth))
+        truth = np.array([b.place.main for b in page], int)
+        data.append(([[*sorted(around(b.place)), *inside(b)] for b in page], truth))
     names = sorted({f for page, _ in data for found in page for f in found})
     place = {f: i for i, f in enumerate(names)}
     tables = []

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +68,39 @@ def test_benchmark_passages_match_a_window_search(spark):
         assert (row["hit"], row["found"]["items"]) == (len(hit), sorted(items))
 
 
+def test_longest_match_equals_a_search_word_by_word():
+    draw = random.Random(7)
+    text = lambda size: [draw.choice("abc") for _ in range(size)]
+    items = [text(30), text(3), ["a"] * 25, text(40)]
+    docs = [text(200), items[0] + items[3], ["a"] * 90, items[3][5:30] + ["x"] + items[0], text(3), []]
+    found = decontaminate.searcher(list("0123"), [" ".join(i) for i in items], 6)(pa.array([" ".join(d) for d in docs]))
+    for k, doc in enumerate(docs):
+        best = 0
+        for item in items:
+            size = min(6, len(item))
+            windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)}
+            for at in (i for i in range(len(doc) - size + 1) if tuple(doc[i : i + size]) in windows):
+                for other in items:
+                    for i in range(len(other)):
+                        n = 0
+                        while i + n < len(other) and at + n < len(doc) and other[i + n] == doc[at + n]:
+                            n += 1
+                        best = max(best, n)
+        assert found["longest"][k] == best
+
+
+def test_a_long_item_copied_whole_takes_time_in_proportion():
+    def seconds(size: int) -> float:
+        text = " ".join(f"w{i}" for i in range(size))
+        search = decontaminate.searcher(["a"], [text], 13)
+        began = time.perf_counter()
+        assert search(pa.array(["before " + text]))["longest"][0] == size
+        return time.perf_counter() - began
+
+    seconds(1000)
+    assert seconds(20_000) < 2
+
+
 def test_a_benchmark_in_several_blocks_gives_the_same(spark, monkeypatch):
     items = [invented(i, 30) for i in range(8)]
     docs = documents(spark, [invented(99, 40) + " " + t for t in items] + [invented(50, 200)])

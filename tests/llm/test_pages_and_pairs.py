@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import time
 
 import pytest
 
@@ -42,7 +44,7 @@ def model() -> html_text.Model:
 def test_labelled_pages_are_decoded_as_marked(model):
     for page in html_text.PAGES:
         found = list(html_text.blocks(page))
-        assert model.labels(found) == [any(e.endswith(html_text.MARK) for e in b.path) for b in found]
+        assert model.labels(found) == [b.place.main for b in found]
 
 
 def test_main_text_of_unseen_layouts(spark, model):
@@ -58,6 +60,22 @@ def test_main_text_of_unseen_layouts(spark, model):
     assert all(r["m"]["n_chars"] == len(r["m"]["text"]) for r in found)
 
 
+@pytest.mark.parametrize("page", ["<a " * 100_000, "<div>x" * 50_000, "<div>" * 50_000 + "</p>x" * 50_000, "<a href='" * 50_000, "<!-- " * 50_000, "<x1 \">" * 50_001])
+def test_odd_pages_take_time_in_proportion(model, page):
+    began = time.perf_counter()
+    html_text.main_text(page, model)
+    assert time.perf_counter() - began < 5
+
+
+def test_viterbi_finds_the_best_of_all_label_sequences(model):
+    for page in html_text.PAGES[:6]:
+        found = list(html_text.blocks(page))[:10]
+        own = [sum(model.weights.get(f, 0.0) for f in [*html_text.around(b.place), *html_text.inside(b)]) for b in found]
+        score = lambda labels: sum(w for w, on in zip(own, labels) if on) + sum(model.follows[a][b] for a, b in zip(labels, labels[1:]))
+        best = max(itertools.product((0, 1), repeat=len(found)), key=score)
+        assert score(model.labels(found)) == pytest.approx(score(best))
+
+
 def brute_force(texts: list[str | None]) -> list[tuple[int, int, int]]:
     sets = []
     for text in texts:

@@ -94,7 +94,7 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataF
     """The shard and slot of every document, and its shard if there were one more."""
     text = F.coalesce("text", F.lit(""))
     rows = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    placed = shard_tree.place_rows(rows, "doc_id", shard_tree.even_tree(shards), shard_tree.even_tree(shards + 1))
+    placed = shard_tree.place_rows(rows, "doc_id", shard_tree.even_tree(shards, 2 * shards), shard_tree.even_tree(shards + 1, 2 * shards))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), "grown_shard", "region", "rack")
 
 

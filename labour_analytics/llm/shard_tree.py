@@ -1,27 +1,34 @@
-"""Place rows in shards by a tree of regions, racks and shards with weighted hash draws.
-
-Every shard draws a number for a key from a hash of both, divided by its weight.
-The draw of a rack is the least of its shards' draws, that of a region the least
-of its racks', so a node wins in proportion to the weight below it.  A key
-descends from the region with the least draw to the rack and the shard with the
-least draw.  If one shard's weight grows, only its own draws change: rows move
-into that shard and nowhere else; if it shrinks, rows leave only that shard.
-
-Defined cases: a null key is a key like any other; equal keys share a shard; a
-shard of weight 0 gets no rows.
+"""Place rows in shards by descending a tree of regions, racks and shards with weighted hash draws.
+
+Every node has room for some weight, which stays as it is when shards are added or
+change.  At each level a key draws a number for every child from a hash, divided by
+the child's room, and goes to the child with the least.  In the shard it reaches, it
+stays with the chance that the shard's weight has of its room; else it descends
+again with new draws.  So a shard gets rows in proportion to its weight.  If its
+weight grows, it takes rows only into itself, and if it shrinks, it only gives rows
+away; all other keys keep their way down.
+
+Defined cases: a null key is a key like any other; equal keys share a shard, so
+rows given twice stay together; a shard of weight 0 gets no rows; columns that have
+a name of the result are replaced; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import zlib
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from labour_analytics.llm.frames import free_name, saved
+from labour_analytics.llm.frames import fields, free_name, saved
+from labour_analytics.llm.text_arrays import mixed
 
-#: Region, then rack, then shard number, then its weight.
-Tree = Mapping[str, Mapping[str, Mapping[int, float]]]
+#: Region, then rack, then shard number, then its weight and the most it may grow to.
+Nodes = Mapping[str, Mapping[str, Mapping[int, tuple[float, float]]]]
 
 RACK_SHARDS = 4
 REGION_RACKS = 2
@@ -29,32 +36,59 @@ REGION_RACKS = 2
 NUMBERED_TOGETHER = 100_000
 
 
-def even_tree(shards: int) -> Tree:
-    """``shards`` shards of weight 1, four to a rack and two racks to a region."""
-    tree: dict[str, dict[str, dict[int, float]]] = {}
-    for shard in range(shards):
+class Tree:
+    """The shards below each rack and the racks below each region, with their room."""
+
+    def __init__(self, nodes: Nodes) -> None:
+        self.nodes = nodes
+        leaves = [(shard, weight, room) for racks in nodes.values() for shards in racks.values() for shard, (weight, room) in shards.items()]
+        if not any(weight for _, weight, _ in leaves):
+            raise ValueError("no shard has any weight")
+        self.shares = {shard: weight / room for shard, weight, room in leaves}
+        self.places = {shard: (region, rack) for region, racks in nodes.items() for rack, shards in racks.items() for shard in shards}
+
+    def descend(self, hashes: np.ndarray) -> np.ndarray:
+        """The shard of every key, given as a 64-bit hash."""
+        shard = np.full(len(hashes), -1)
+        left, attempt = np.arange(len(hashes)), 0
+        while len(left):
+            draws = mixed(hashes[left] + np.uint64(attempt))
+            reached = self._down(draws, self.nodes, "")
+            kinds, place = np.unique(reached, return_inverse=True)
+            share = np.array([self.shares[s] for s in kinds.tolist()])[place]
+            stays = _unit(draws, "stays") <= share
+            shard[left[stays]] = reached[stays]
+            left, attempt = left[~stays], attempt + 1
+        return shard
+
+    def _down(self, draws: np.ndarray, children: Mapping, path: str) -> np.ndarray:
+        """The shard that each draw leads to below one node."""
+        names = list(children)
+        least = np.argmin([-np.log(_unit(draws, f"{path}/{name}")) / _room(children[name]) for name in names], axis=0)
+        out = np.empty(len(draws), np.int64)
+        for i, name in enumerate(names):
+            here = np.flatnonzero(least == i)
+            if len(here):
+                out[here] = name if isinstance(children[name], tuple) else self._down(draws[here], children[name], f"{path}/{name}")
+        return out
+
+
+def _room(node: tuple[float, float] | Mapping) -> float:
+    return node[1] if isinstance(node, tuple) else sum(map(_room, node.values()))
+
+
+def _unit(draws: np.ndarray, path: str) -> np.ndarray:
+    """A number above 0 and up to 1 for each draw at the node ``path``."""
+    return ((mixed(draws ^ np.uint64(zlib.crc32(path.encode()) + 1)) >> np.uint64(11)) + np.uint64(1)) / float(1 << 53)
+
+
+def even_tree(shards: int, most: int) -> Tree:
+    """``shards`` shards of weight 1, four to a rack and two racks to a region, with room for ``most``."""
+    nodes: dict[str, dict[str, dict[int, tuple[float, float]]]] = {}
+    for shard in range(most):
         rack = shard // RACK_SHARDS
-        tree.setdefault(f"region-{rack // REGION_RACKS}", {}).setdefault(f"rack-{rack % REGION_RACKS}", {})[shard] = 1.0
-    return tree
-
-
-def descend(key: Column, tree: Tree) -> Column:
-    """The region, rack and shard of ``key``."""
-
-    def draw(path: str, weight: float) -> Column:
-        # A hash as a number above 0 and up to 1; its negative logarithm is exponential.
-        unit = (F.shiftrightunsigned(F.xxhash64(key.cast("string"), F.lit(path)), 11) + 1) / float(1 << 53)
-        return -F.log(unit) / weight
-
-    draws = [
-        F.struct(draw(f"{region}/{rack}/{shard}", weight).alias("draw"), F.lit(region).alias("region"), F.lit(rack).alias("rack"), F.lit(shard).alias("shard"))
-        for region, racks in tree.items()
-        for rack, shards in racks.items()
-        for shard, weight in shards.items()
-        if weight > 0
-    ]
-    # The least of all draws is also the least of its rack and of its region.
-    return F.array_min(F.array(*draws)).dropFields("draw")
+        nodes.setdefault(f"region-{rack // REGION_RACKS}", {}).setdefault(f"rack-{rack % REGION_RACKS}", {})[shard] = (float(shard < shards), 1.0)
+    return Tree(nodes)
 
 
 def numbered(rows: DataFrame, shard: str, key: str, slot: str = "slot") -> DataFrame:
@@ -76,7 +110,19 @@ def numbered(rows: DataFrame, shard: str, key: str, slot: str = "slot") -> DataF
 
 def place_rows(rows: DataFrame, key: str, tree: Tree, grown: Tree | None = None) -> DataFrame:
     """``rows`` with their region, rack, shard and slot, and their shard in the ``grown`` tree."""
-    placed = rows.withColumn("place", descend(F.col(key), tree)).select(*rows.columns, "place.*")
-    if grown:
-        placed = placed.withColumn("grown_shard", descend(F.col(key), grown)["shard"])
+    found = fields(string="region rack", int="shard grown_shard") if grown else fields(string="region rack", int="shard")
+    kept = rows.drop(*found.names, "slot")
+    hashed, names = free_name(kept, "hash_of_key"), [*kept.columns, *found.names]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
+            shard = tree.descend(hashes)
+            region, rack = zip(*map(tree.places.get, shard.tolist())) if len(shard) else ((), ())
+            columns = [pa.array(region, pa.string()), pa.array(rack, pa.string()), pa.array(shard, pa.int32())]
+            if grown:
+                columns.append(pa.array(grown.descend(hashes), pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names)
+
+    placed = kept.withColumn(hashed, F.xxhash64(F.col(key).cast("string"))).mapInArrow(place, StructType([*kept.schema.fields, *found.fields]))
     return numbered(saved(placed, "placed"), "shard", key)

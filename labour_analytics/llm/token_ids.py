@@ -8,8 +8,11 @@ from functools import lru_cache
 import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Remembered words; the memory is emptied when it holds so many.
-MOST_WORDS = 900_000
+#: Memory for known words, about; it is emptied when full.
+MOST_BYTES = 190_000_000
+#: What a word takes besides its characters and ids.
+WORD_BYTES = 180
+#: Longer words, such as whole sentences of a language without spaces, are not remembered.
 LONGEST_WORD = 64
 #: New words are encoded so many at a time.
 TOGETHER = 500
@@ -36,6 +39,7 @@ class Encoder:
         self.line_feed = self._whole("\n")
         #: By what stands before a word: a space, or nothing.
         self.known: dict[str, dict[str, bytes]] = {" ": {}, "": {}}
+        self.held = 0
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -47,7 +51,9 @@ class Encoder:
         new = [w for w in words if w not in known]
         for i in range(0, len(new), TOGETHER):
             some = new[i : i + TOGETHER]
-            ids = self._whole("\n".join([before + w for w in some]))
+            lines = "\n".join([before + w for w in some])
+            ids = self._whole(lines)
+            self.held += WORD_BYTES * len(some) + 2 * len(lines) + len(ids)
             cuts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.line_feed, "<u4")[0])).tolist()
             known.update(zip(some, [ids[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(ids)])]))
         return new
@@ -58,19 +64,23 @@ class Encoder:
         split = [None if any(map(t.__contains__, _ODD_SPACES)) else t.replace("\n", " \n").split(" ") for t in (t or "" for t in texts)]
         seen = set().union(*[words[1:] for words in split if words])
         lines = {w for w in seen if w[:1] == "\n"}
-        long = [w for w in self._learn(" ", seen - lines) if len(w) > LONGEST_WORD]
-        self._learn("", {w[1:] for w in lines} | {words[0] for words in split if words})
+        new = self._learn(" ", seen - lines), self._learn("", {w[1:] for w in lines} | {words[0] for words in split if words})
         spaced, bare = self.known[" "], self.known[""]
         spaced.update((w, self.line_feed + bare[w[1:]]) for w in lines)
         out = [
             bare[words[0]] + b"".join(map(spaced.__getitem__, words[1:])) if words else self._whole(text)
             for words, text in zip(split, texts)
         ]
-        for w in [*lines, *long]:
+        for w in lines:
             del spaced[w]
-        for known in self.known.values():
-            if len(known) > MOST_WORDS:
-                known.clear()
+        for known, words in zip((spaced, bare), new):
+            for w in words:
+                if len(w) > LONGEST_WORD:
+                    self.held -= WORD_BYTES + 2 * len(w) + len(known.pop(w))
+        if self.held > MOST_BYTES:
+            spaced.clear()
+            bare.clear()
+            self.held = 0
         return out
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -37,13 +38,22 @@ def test_ids_by_word_equal_those_of_whole_texts(texts):
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(token_ids, "MOST_WORDS", 20)
+    monkeypatch.setattr(token_ids, "MOST_BYTES", 4000)
     one = token_ids.Encoder(tokenizer_file(VOCABULARY, None))
     for seed in range(5):
         text = invented(seed, 200) + "\nnew line " + "long" * 30
         assert one.encode([text]) == [np.array(one.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
 
 
+def test_texts_without_spaces_are_not_remembered():
+    draw = random.Random(1)
+    one = token_ids.Encoder(tokenizer_file(VOCABULARY, None))
+    for _ in range(20):
+        one.encode(["".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(300)) for _ in range(500)])
+    kept = sum(len(w) + len(ids) for known in one.known.values() for w, ids in known.items())
+    assert kept < 1000 and one.held < 100_000
+
+
 def test_grammar_decodes_any_part():
     draw = np.random.default_rng(3)
     for ids in (np.zeros(0, np.uint32), np.zeros(5000, np.uint32), draw.integers(0, 6, 20_000).astype(np.uint32), np.tile(np.arange(50, dtype=np.uint32), 400)):
@@ -87,7 +97,7 @@ def test_rows_move_only_into_the_new_shard(spark, monkeypatch):
     monkeypatch.setattr(shard_tree, "NUMBERED_TOGETHER", 300)
     rows = spark.range(4000).selectExpr("if(id % 500 = 0, null, id) as doc_id", "id % 3 as part", "id as before")
     for shards in (1, 16, 18):
-        placed = shard_tree.place_rows(rows, "doc_id", shard_tree.even_tree(shards), shard_tree.even_tree(shards + 1)).collect()
+        placed = shard_tree.place_rows(rows, "doc_id", shard_tree.even_tree(shards, 32), shard_tree.even_tree(shards + 1, 32)).collect()
         assert all(r["grown_shard"] in (r["shard"], shards) for r in placed)
         slots: dict[int, list[int]] = {}
         for row in placed:
@@ -96,13 +106,18 @@ def test_rows_move_only_into_the_new_shard(spark, monkeypatch):
         assert all(abs(len(s) - 4000 / shards) < 0.35 * 4000 / shards for s in slots.values())
 
 
-def test_weights_set_the_shares_and_confine_movement(spark):
-    keys = spark.range(20_000).withColumnRenamed("id", "k")
+def test_weights_set_the_shares_and_confine_movement():
+    hashes = np.random.default_rng(0).integers(0, 1 << 63, 20_000, dtype=np.uint64)
 
-    def shards(weight: float) -> list[int]:
-        tree = {"north": {"r1": {0: 1.0, 1: weight}}, "south": {"r1": {2: 1.0}, "r2": {3: 0.0}}}
-        return [r[0] for r in keys.select(shard_tree.descend(keys["k"], tree)["shard"]).collect()]
+    def shards(weight: float) -> np.ndarray:
+        tree = shard_tree.Tree({"north": {"r1": {0: (1.0, 4.0), 1: (weight, 4.0)}}, "south": {"r1": {2: (1.0, 1.0)}, "r2": {3: (0.0, 2.0)}}})
+        return tree.descend(hashes)
 
     light, heavy = shards(1.0), shards(3.0)
-    assert abs(heavy.count(1) / 20_000 - 0.6) < 0.02 and 3 not in heavy
-    assert all(a == b or b == 1 for a, b in zip(light, heavy))
+    assert abs((heavy == 1).mean() - 0.6) < 0.02 and 3 not in heavy
+    assert ((light == heavy) | (heavy == 1)).all()
+
+
+def test_a_tree_without_weight_is_refused():
+    with pytest.raises(ValueError):
+        shard_tree.Tree({"north": {"r1": {0: (0.0, 1.0)}}})

@@ -1,20 +1,23 @@
 """Score texts for toxicity by the clauses that a weighted grammar matches.
 
-Small transducers read each clause word by word: one knows insults, one threats,
-and others tell whether the clause aims at the reader, denies the insult or only
-reports it.  Their states together decide under which heading an insult counts.
-Insults are learned from labelled texts, as whole words and as word beginnings,
-so that inflected forms count too; so is the weight of each heading.
+One transducer each knows denials, reported speech, the reader as target, and
+threats.  Composed, they read the insults and function words of a clause, and the
+path of greatest weight writes under which heading each insult counts.  Insults are
+learned from labelled texts, as whole words and as word beginnings, so that
+inflected forms count too; so is the weight of each heading.
 
 Defined cases: a null or empty text matches nothing and gets the model's lowest
 score; labelled rows with a null label are left out; without any labelled rows
-only threats count.  Equal texts get equal scores.
+only threats count; equal texts, and rows given twice, get equal scores; long texts
+are read whole, clause by clause; other columns stay as they are; an empty table
+gives no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from labour_analytics.llm.frames import fields, free_name, with_measures
 from labour_analytics.llm.text_arrays import Runs, pieces, words_of
+from labour_analytics.llm.transducers import Step, Transducer, build, compose
 
 #: The grammar is fitted on about this many labelled rows at most, drawn by a hash of their text.
 SAMPLE_ROWS = 10_000
@@ -115,25 +119,75 @@ class Grammar:
         return np.log1p(out)
 
 
+OTHER = "other"
+SYMBOLS = (*TAGS, *KINDS, OTHER)
+
+
+def _denying(left: int, symbol: str) -> Step:
+    """An insult or harm in the ``REACH`` words after a denial is denied; ``left`` counts these words down."""
+    if symbol == "denial":
+        return REACH, OTHER
+    return max(0, left - 1), {"insult": "denied", "harm": OTHER}.get(symbol, symbol) if left else symbol
+
+
+def _reporting(state: str, symbol: str) -> Step:
+    """In a clause with a verb of speech, before or after, insults are only reported and harm is no threat.
+
+    The clause is read both as ``plain`` and as ``open`` to such a verb; the first way
+    ends at the verb, the second needs one.
+    """
+    if symbol == "report":
+        return None if state == "plain" else ("told", OTHER)
+    return state, symbol if state == "plain" else {"insult": "reported", "denied": "reported", "harm": OTHER}.get(symbol, symbol)
+
+
+def _aiming(state: str, symbol: str) -> Step:
+    """In a clause that speaks to the reader, insults are aimed; in others, harm is no threat."""
+    if symbol == "target":
+        return None if state == "plain" else ("told", OTHER)
+    return state, {"harm": OTHER}.get(symbol, symbol) if state == "plain" else {"insult": "aimed"}.get(symbol, symbol)
+
+
+def _threatening(state: str, symbol: str) -> Step:
+    """Harm is a threat once an intent was named."""
+    if symbol == "intent":
+        return "set", OTHER
+    return state, ("threat" if state == "set" else OTHER) if symbol == "harm" else symbol
+
+
+def _either(state: str) -> bool:
+    return state != "open"
+
+
+def grammar_of_clauses() -> Transducer:
+    """All patterns composed: it reads tagged words and writes the heading of each insult and threat."""
+    weight = dict(zip(KINDS, PRIOR.tolist()))
+    patterns = [
+        build(SYMBOLS, [0], lambda _: True, _denying),
+        build(SYMBOLS, ["plain", "open"], _either, _reporting),
+        build(SYMBOLS, ["plain", "open"], _either, _aiming),
+        build(SYMBOLS, ["calm"], lambda _: True, _threatening, lambda out: weight.get(out, 0.0)),
+    ]
+    return reduce(compose, patterns)
+
+
+CLAUSES = grammar_of_clauses()
+
+
 def read_clause(at: list[int], tags: list[int], insults: list[float]) -> np.ndarray:
-    """Run all transducers over the marked words of one clause; the weight under each heading."""
-    names = [TAGS[t] if t >= 0 else "" for t in tags]
-    aimed = "target" in names
-    reported, intent, denied_until = False, False, -1
-    out = np.zeros(len(KINDS))
-    for place, name, weight in zip(at, names, insults):
-        if weight:
-            kind = "reported" if reported else "denied" if place <= denied_until else "aimed" if aimed else "insult"
-            out[KINDS.index(kind)] += weight
-        elif name == "denial":
-            denied_until = place + REACH
-        elif name == "report":
-            reported = True
-        elif name == "intent":
-            intent = True
-        elif name == "harm" and intent and aimed and not reported and place > denied_until:
-            out[KINDS.index("threat")] += 1
-    return out
+    """The weight under each heading on the best path of the grammar through the marked words of one clause."""
+    symbols, weights, before = [], [], at[0]
+    for place, tag, insult in zip(at, tags, insults):
+        # Words between marked ones only matter as distance.
+        between = min(max(0, place - before - 1), REACH)
+        symbols += [OTHER] * between + ["insult" if insult else TAGS[tag]]
+        weights += [0.0] * between + [insult or 1.0]
+        before = place
+    out = dict.fromkeys(KINDS, 0.0)
+    for symbol, weight in zip(CLAUSES.best(symbols, weights) or (), weights):
+        if symbol in out:
+            out[symbol] += weight
+    return np.array(list(out.values()))
 
 
 def _count_terms(labelled: DataFrame) -> DataFrame:

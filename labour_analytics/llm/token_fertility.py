@@ -6,11 +6,14 @@ carry few letters, fall back to single bytes, or repeat.  The bands are set for
 each language from the medians of all its documents.
 
 Defined cases: a null or empty text has no words, zero tokens and is rejected;
-a null language is a language of its own; equal texts get equal results.
+a null language is a language of its own; equal texts, and rows given twice, get
+equal results; long texts are measured whole; other columns stay as they are; an
+empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -36,8 +39,9 @@ BYTE_BAND = 0.05
 ENTROPY_BAND = 0.35
 #: Beyond this many tokens a text's entropy hardly grows.
 ENTROPY_TOKENS = 1000
-#: Longer texts are tokenised in slices cut at spaces.
+#: Longer texts are tokenised in slices of about this length, cut at a single space.
 SLICE_CHARS = 1 << 20
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 MEASURES = fields(
     long="n_words word_chars n_symbols n_dup_lines n_repeat_words n_tokens",
@@ -58,12 +62,11 @@ def _vocabulary(path: str):
 
 
 def _slices(text: str) -> list[str]:
+    """Parts whose tokens are those of the whole text: each begins with a word, which the tokenizer marks by itself."""
     out, at = [], 0
-    while len(text) - at > SLICE_CHARS:
-        cut = text.rfind(" ", at + 1, at + SLICE_CHARS)
-        cut = cut if cut > 0 else at + SLICE_CHARS
-        out.append(text[at:cut])
-        at = cut
+    while len(text) - at > SLICE_CHARS and (cut := _SINGLE_SPACE.search(text, at + SLICE_CHARS)):
+        out.append(text[at : cut.start()])
+        at = cut.end()
     return [*out, text[at:]]
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labour_analytics.llm import decontaminate, license_scan, token_fertility, toxicity
+from labour_analytics.llm.frames import tokenizer_file
 from tests.llm.rows import ODD_TEXTS, documents, invented, words
 
 
@@ -139,6 +140,15 @@ def test_base_rules_and_bands_of_token_fertility(spark):
     assert token_fertility.keep_good(docs.limit(0)).count() == 0
 
 
+def test_slices_have_the_tokens_of_the_whole_text(monkeypatch):
+    texts = pa.array([invented(5, 900), "two  spaces \n and\ttabs " * 60, "x" * 500, "漢字 かな " * 90, " lead and end "])
+    path = tokenizer_file(token_fertility.VOCABULARY, None)
+    whole = token_fertility.token_measures(texts, path)
+    monkeypatch.setattr(token_fertility, "SLICE_CHARS", 40)
+    for name, values in token_fertility.token_measures(texts, path).items():
+        assert values.tolist() == whole[name].tolist(), name
+
+
 def test_toxicity_is_learned_with_inflected_forms(spark):
     # "gromp" and "skarvel" are invented insults.
     texts = [invented(i, 80) + (f" you are a {['gromp', 'skarveling', 'skarvelish'][i % 3]}. " + invented(i + 500, 20) if i % 4 == 0 else "") for i in range(200)]

@@ -5,7 +5,9 @@ length as fit, then at most one of each smaller power of two.  A piece is a
 training sequence of its own; batches are made of sequences of one length.
 
 Defined cases: a null or empty text has only its end id and gives one sequence
-of length 1; equal texts give equal pieces; an empty table gives no sequences.
+of length 1; equal texts, and rows given twice, give equal pieces; a text of any
+length is cut whole; of the other columns none is kept, whatever their names; an
+empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -37,8 +40,7 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", end_id: int =
     """One row for each sequence: its document, place in it, ids and checksum.
 
     ``sequence_id`` counts within each task's rows and is unique over all of
-    them.  ``ids`` are little-endian unsigned 32-bit integers.  Write the result
-    with ``partitionBy("length")`` to have each length in a folder of its own.
+    them.  ``ids`` are little-endian unsigned 32-bit integers.
     """
     if longest & (longest - 1) or longest < 1:
         raise ValueError("the longest sequence must be a power of two")
@@ -70,3 +72,17 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", end_id: int =
             yield pa.RecordBatch.from_arrays([*columns, *([pa.array(sequences, pa.binary())] if with_ids else [])], schema=arrow)
 
     return source.mapInArrow(run, schema)
+
+
+def write_by_length(sequences: DataFrame, folder: str) -> None:
+    """Write packed sequences to ``folder``, those of each length to a folder ``length=...`` of their own.
+
+    A batch of one length then needs no padding.  Each task sorts its own rows by
+    length, so it has one file open at a time and no length meets in a single task.
+    """
+    sequences.sortWithinPartitions("length").write.partitionBy("length").parquet(folder)
+
+
+def read_length(spark: SparkSession, folder: str, length: int) -> DataFrame:
+    """The sequences of one length; the files of others are not opened."""
+    return spark.read.parquet(folder).where(F.col("length") == length)

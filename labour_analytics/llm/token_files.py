@@ -2,27 +2,30 @@
 
 Documents are laid out in ascending order of their id.  In every block of a shard
 the most frequent pairs of neighbouring ids are replaced by new symbols, again
-and again.  A block stores its rules and the symbols left over; how many ids each
-symbol stands for tells where any position lies, so a document can be decoded
-without the rest of its block.
+and again.  A block stores its rules, how many ids each of them stands for, and the
+symbols left over.  The lengths tell where any position lies, so a document is
+decoded without the rest of its block.
 
 A shard is a Parquet file, one row to a block: ``shard``, ``start`` (ids of the
 shard before the block), ``keys`` and ``lengths`` of its documents, ``rules``
-(pairs of symbols; rule ``r`` defines symbol ``FIRST_SYMBOL + r``) and
-``symbols``; both are little-endian unsigned 32-bit integers.
+(pairs of symbols; rule ``r`` defines symbol ``FIRST_SYMBOL + r``), their
+``expansions`` (lengths in ids) and ``symbols``; the last three are little-endian
+unsigned 32-bit integers.
 
 Defined cases: a null or empty text has only the end id; equal document ids stay
-together, in the order of a hash of their texts; null ids come first; an empty
-table gives no files to read and no rows.
+together, in the order of a hash of their texts; null ids come first; a text of
+any length is encoded whole; other columns are not stored, whatever their names;
+an empty table gives no files to read and no rows.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,14 +51,21 @@ def _pair_buckets(ids: np.ndarray) -> np.ndarray:
     return (mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(32 - _BUCKETS)
 
 
-def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rules, as rows of two symbols, and the symbols that are left.
+def _lengths(symbols: np.ndarray, expansions: np.ndarray) -> np.ndarray:
+    """How many ids each symbol stands for."""
+    out = np.ones(len(symbols), np.int64)
+    rule = symbols >= FIRST_SYMBOL
+    out[rule] = expansions[symbols[rule] - FIRST_SYMBOL]
+    return out
+
+
+def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rules, as rows of two symbols, the ids that each stands for, and the symbols that are left.
 
     A round replaces every pair that occurs often, the more frequent ones first
     where two pairs overlap.
     """
-    rules: list[np.ndarray] = []
-    following = FIRST_SYMBOL
+    rules, expansions = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
     while len(ids) > 2 * LEAST_PAIRS:
         bucket = _pair_buckets(ids)
         one = np.zeros(1 << _BUCKETS, np.int64)
@@ -73,32 +83,18 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(at) < max(1, LEAST_GAIN * len(ids)):
             break
         used, rule = np.unique(bucket[at], return_inverse=True)
-        rules.append(np.stack((ids[one[used]], ids[one[used] + 1]), axis=1))
+        pairs = np.stack((ids[one[used]], ids[one[used] + 1]), axis=1)
         ids = ids.copy()
-        ids[at] = following + rule
+        ids[at] = FIRST_SYMBOL + len(rules) + rule
         ids = np.delete(ids, at + 1)
-        following += len(used)
-    return (np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32)), ids
-
+        stands_for = _lengths(pairs.ravel(), expansions).reshape(-1, 2).sum(axis=1)
+        rules, expansions = np.concatenate((rules, pairs)), np.concatenate((expansions, stands_for.astype(np.uint32)))
+    return rules, expansions, ids
 
-def expansion_lengths(rules: np.ndarray) -> np.ndarray:
-    """How many ids each rule's symbol stands for."""
-    out = [0] * len(rules)
-    for r, (a, b) in enumerate(rules.tolist()):
-        out[r] = (out[a - FIRST_SYMBOL] if a >= FIRST_SYMBOL else 1) + (out[b - FIRST_SYMBOL] if b >= FIRST_SYMBOL else 1)
-    return np.array(out, np.int64)
 
-
-def decode(rules: np.ndarray, symbols: np.ndarray, start: int = 0, end: int | None = None) -> np.ndarray:
+def decode(rules: np.ndarray, expansions: np.ndarray, symbols: np.ndarray, start: int = 0, end: int | None = None) -> np.ndarray:
     """The ids from ``start`` up to ``end``; only the symbols that cover them are expanded."""
-    long = expansion_lengths(rules)
-
-    def lengths(x: np.ndarray) -> np.ndarray:
-        out = np.ones(len(x), np.int64)
-        out[x >= FIRST_SYMBOL] = long[x[x >= FIRST_SYMBOL] - FIRST_SYMBOL]
-        return out
-
-    ends = np.cumsum(lengths(symbols))
+    ends = np.cumsum(_lengths(symbols, expansions))
     end = int(ends[-1]) if end is None and len(ends) else end or 0
     first, last = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, end, side="left") + 1
     skipped = start - (int(ends[first - 1]) if first else 0)
@@ -118,7 +114,7 @@ def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", text: s
     path = tokenizer_file(VOCABULARY, tokenizers)
     source = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     schema = StructType(
-        [*fields(long="shard start"), StructField("keys", ArrayType(source.schema["key"].dataType)), *fields(longs="lengths", binary="rules symbols")]
+        [*fields(long="shard start"), StructField("keys", ArrayType(source.schema["key"].dataType)), *fields(longs="lengths", binary="rules expansions symbols")]
     )
     arrow = to_arrow_schema(schema)
 
@@ -128,8 +124,8 @@ def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", text: s
         keys, parts = [], []
 
         def block() -> pa.RecordBatch:
-            rules, symbols = compress(np.frombuffer(b"".join(parts), "<u4"))
-            row = [shard, start, keys, [len(p) // 4 for p in parts], rules.astype("<u4").tobytes(), symbols.astype("<u4").tobytes()]
+            grammar = compress(np.frombuffer(b"".join(parts), "<u4"))
+            row = [shard, start, keys, [len(p) // 4 for p in parts], *(part.astype("<u4").tobytes() for part in grammar)]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, arrow)], schema=arrow)
 
         for batch in pieces(batches, "text"):
@@ -147,6 +143,35 @@ def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", text: s
     ordered.mapInArrow(run, schema).write.parquet(folder)
 
 
+def _grammar(rules: pa.Scalar, expansions: pa.Scalar, symbols: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.frombuffer(rules.as_buffer(), "<u4").reshape(-1, 2), np.frombuffer(expansions.as_buffer(), "<u4"), np.frombuffer(symbols.as_buffer(), "<u4")
+
+
+def read_documents(spark: SparkSession, folder: str, keys: Sequence) -> DataFrame:
+    """The ``ids`` of the documents with the given ``keys``, one row for each: ``key`` and little-endian unsigned 32-bit ``ids``.
+
+    Of a block, only the symbols that cover these documents are expanded.  Keys that
+    no document has give no row.
+    """
+    blocks = spark.read.parquet(folder)
+    key_type = blocks.schema["keys"].dataType.elementType
+    schema = StructType([StructField("key", key_type), *fields(binary="ids")])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                held, lengths, wanted, *grammar = (batch.column(i)[row] for i in range(6))
+                ends, parts = np.cumsum(lengths.values.to_numpy()), _grammar(*grammar)
+                places = np.flatnonzero(pc.is_in(held.values, wanted.values).to_numpy(zero_copy_only=False))
+                ids = [decode(*parts, int(ends[p - 1]) if p else 0, int(ends[p])).astype("<u4").tobytes() for p in places]
+                yield pa.RecordBatch.from_arrays([held.values.take(pa.array(places)).cast(arrow[0].type), pa.array(ids, pa.binary())], schema=arrow)
+
+    wanted = F.array(*[F.lit(k) for k in keys]).cast(ArrayType(key_type))
+    found = blocks.where(F.arrays_overlap("keys", wanted)).select("keys", "lengths", wanted.alias("wanted"), "rules", "expansions", "symbols")
+    return found.mapInArrow(run, schema)
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in the files: ``key``, ``start`` among all ids, ``length``, and ``ids_crc32`` of its ids."""
     blocks = spark.read.parquet(folder)
@@ -156,9 +181,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                shard, start, keys, lengths, rules, symbols = (batch.column(i)[row] for i in range(6))
-                ids = decode(np.frombuffer(rules.as_py(), "<u4").reshape(-1, 2), np.frombuffer(symbols.as_py(), "<u4")).astype("<u4").tobytes()
-                long = np.array(lengths.as_py(), np.int64)
+                shard, start, keys, lengths, *grammar = (batch.column(i)[row] for i in range(7))
+                ids = decode(*_grammar(*grammar)).astype("<u4").tobytes()
+                long = lengths.values.to_numpy()
                 ends = np.cumsum(long)
                 sums = [zlib.crc32(ids[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), long.tolist())]
                 columns = [np.full(len(long), shard.as_py()), keys.values, start.as_py() + ends - long, long, sums]
@@ -167,5 +192,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # One row for each shard; their number is that of the writing tasks.
     sizes = blocks.groupBy("shard").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)).alias("size"))
     before = sizes.select(F.col("shard").alias("of_shard"), (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("before"))
-    found = blocks.select("shard", "start", "keys", "lengths", "rules", "symbols").mapInArrow(run, schema)
+    found = blocks.select("shard", "start", "keys", "lengths", "rules", "expansions", "symbols").mapInArrow(run, schema)
     return found.join(F.broadcast(before), F.col("shard") == F.col("of_shard")).select("key", (F.col("start") + F.col("before")).alias("start"), "length", "ids_crc32")

@@ -57,12 +57,13 @@ def test_texts_without_spaces_are_not_remembered():
 def test_grammar_decodes_any_part():
     draw = np.random.default_rng(3)
     for ids in (np.zeros(0, np.uint32), np.zeros(5000, np.uint32), draw.integers(0, 6, 20_000).astype(np.uint32), np.tile(np.arange(50, dtype=np.uint32), 400)):
-        rules, symbols = token_files.compress(ids)
-        assert (token_files.decode(rules, symbols) == ids).all()
+        grammar = token_files.compress(ids)
+        symbols = grammar[-1]
+        assert (token_files.decode(*grammar) == ids).all()
         assert len(ids) < 100 or len(symbols) < len(ids) / 2
         for start, end in ((0, 1), (17, 18), (123, 4567), (len(ids) - 1, len(ids))):
             if 0 <= start < end <= len(ids):
-                assert (token_files.decode(rules, symbols, start, end) == ids[start:end]).all()
+                assert (token_files.decode(*grammar, start, end) == ids[start:end]).all()
 
 
 def test_token_files_round_trip(spark, tokenizer, scratch, monkeypatch):
@@ -77,6 +78,8 @@ def test_token_files_round_trip(spark, tokenizer, scratch, monkeypatch):
         expected.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert found == expected
+    picked = token_files.read_documents(spark, folder, [3, 0, len(texts) - 1, 999]).collect()
+    assert {r["key"]: bytes(r["ids"]) for r in picked} == {i: ids_of(tokenizer, texts[i], 2).tobytes() for i in (0, 3, len(texts) - 1)}
 
 
 def test_every_id_lies_in_one_power_of_two_piece(spark, tokenizer):
@@ -93,6 +96,17 @@ def test_every_id_lies_in_one_power_of_two_piece(spark, tokenizer):
     assert packing.pack(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_each_length_has_its_own_folder(spark, scratch):
+    folder = os.path.join(scratch, "sequences")
+    packed = packing.pack(documents(spark, [*ODD_TEXTS, *(invented(i, 700) for i in range(5))]))
+    packing.write_by_length(packed, folder)
+    lengths = {r["length"]: r["count"] for r in packed.groupBy("length").count().collect()}
+    assert {int(f.removeprefix("length=")) for f in os.listdir(folder) if f.startswith("length=")} == set(lengths)
+    for length, count in lengths.items():
+        found = packing.read_length(spark, folder, length)
+        assert [len(r["ids"]) for r in found.collect()] == [4 * length] * count
+
+
 def test_rows_move_only_into_the_new_shard(spark, monkeypatch):
     monkeypatch.setattr(shard_tree, "NUMBERED_TOGETHER", 300)
     rows = spark.range(4000).selectExpr("if(id % 500 = 0, null, id) as doc_id", "id % 3 as part", "id as before")

@@ -4,26 +4,32 @@ A Bloom filter may take a key for a listed one.  The keys of the whole corpus ar
 known, so the mistakes of the first filter are known too: a second filter holds
 them, a third one the listed keys that the second wrongly holds, and so on until
 no mistake is left.  For every key of the corpus the answer is then exact, and
-asking takes a few bit tests instead of a join.
+asking takes a few bit tests instead of a join.  The more keys the corpus has for
+each listed one, the more bits a filter spends on it, so the mistakes, and with
+them the later filters, stay in proportion to the list and not to the corpus.
 
 Defined cases: a null URL, or one without ``://``, has an empty host and path and
-fits no list; an empty list fits nothing; repeated keys count once.
+fits no list; an empty list fits nothing; repeated keys count once, and repeated
+rows are judged alike; URLs of any length are read whole; an empty table gives no
+rows.  Columns named like the results are replaced, all others are kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labour_analytics.llm.frames import saved
+from labour_analytics.llm.frames import free_name, saved
 
 HASHES = 7
+#: At least; see ``bits_per_key``.
 BITS_PER_KEY = 10
-#: The filters are part of the query plan, so their size is bounded; longer lists have to be joined.
-MOST_KEYS = 10_000_000
+#: Filters are part of the query plan.  Longer lists are split into parts of about this many keys, with a pass for each.
+PART_KEYS = 5_000_000
 
 #: Verdicts by host and path prefix; they hold for subdomains too, and the longest one counts.
 RULES = {
@@ -75,9 +81,17 @@ def _holds(filter_: bytes, level: int, key: Column) -> Column:
     return held
 
 
-def _bloom(keys: DataFrame, level: int, count: int) -> bytes:
+def bits_per_key(count: int, others: int) -> float:
+    """How large a filter of ``count`` keys has to be to take fewer than ``count`` of the ``others`` for them."""
+    if others <= count:
+        return BITS_PER_KEY
+    mistaken = count / (math.sqrt(2) * others)
+    return max(BITS_PER_KEY, -HASHES / math.log1p(-(mistaken ** (1 / HASHES))))
+
+
+def _bloom(keys: DataFrame, level: int, bits: int) -> bytes:
     """The filter of ``keys``; Spark sets the bits, and only the finished bytes come back."""
-    size = count * BITS_PER_KEY // 8 + 8
+    size = bits // 8 + 8
     places = keys.select(F.explode(F.array(*_places(F.col("key"), level, 8 * size))).alias("place"))
     bytes_ = places.groupBy(F.shiftright("place", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(place % 8 as int))")).alias("value"))
     out = bytearray(size)
@@ -93,17 +107,38 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     levels: list[bytes] = []
     left = keys
     while True:
-        # The keys of this level's side that all earlier filters hold.
-        side = left.where(F.col("listed") == (len(levels) % 2 == 0))
-        count = side.count()
+        # The keys of this level's side that all earlier filters hold, and those of the other side.
+        own = F.col("listed") == (len(levels) % 2 == 0)
+        count, others = left.agg(F.count_if(own), F.count_if(~own)).first()
         if not count:
             return Cascade(tuple(levels))
-        if count > MOST_KEYS:
-            raise ValueError(f"a list of {count} keys is too long for a filter in the plan; join it instead")
-        levels.append(_bloom(side, len(levels), count))
+        levels.append(_bloom(left.where(own), len(levels), math.ceil(count * bits_per_key(count, others))))
         left = left.where(_holds(levels[-1], len(levels) - 1, F.col("key")))
 
 
+def mark_listed(df: DataFrame, key: str, listed: DataFrame, name: str) -> DataFrame:
+    """``df`` with a boolean column ``name``: whether its ``key`` is among the ``listed`` ones (one column); a null is not.
+
+    Keys are dealt to parts by a hash.  Each part has a cascade of its own, and the
+    rows are written and read again between the parts, so a list of any length
+    keeps the plan small.
+    """
+    listed = listed.toDF("key")
+    parts = max(1, math.ceil(listed.count() / PART_KEYS))
+
+    def within(part: int) -> Callable[[Column], Column]:
+        return lambda column: F.pmod(F.xxhash64(column, F.lit("part")), F.lit(parts)) == part
+
+    marked = df.withColumn(name, F.lit(False))
+    for part in range(parts):
+        if part:
+            marked = saved(marked, "judged-urls")
+        mine = within(part)
+        cascade = build_cascade(listed.where(mine(F.col("key"))), df.select(F.col(key).alias("key")).where(mine(F.col("key"))))
+        marked = marked.withColumn(name, F.when(F.col(key).isNotNull() & mine(F.col(key)), cascade.has(F.col(key))).otherwise(F.col(name)))
+    return marked
+
+
 def rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
     """Every host suffix of a URL with every path prefix of the given lengths, the longest first."""
     parts = F.split(host, r"\.")
@@ -120,11 +155,12 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], unwanted: DataFrame,
     Where no rule fits, hosts listed in ``unwanted`` (one column) are blocked.
     """
     lengths = sorted({len(r) - r.index("/") for r in rules})
-    judged = pages.withColumns({"host": host(F.col(url)), "path": path(F.col(url))}).withColumn("keys", rule_keys(F.col("host"), F.col("path"), lengths))
+    keys, listed = free_name(pages, "keys_of_url"), free_name(pages, "host_is_unwanted")
+    judged = pages.withColumns({"host": host(F.col(url)), "path": path(F.col(url))})
+    judged = mark_listed(judged, "host", unwanted, listed).withColumn(keys, rule_keys(F.col("host"), F.col("path"), lengths))
     spark = pages.sparkSession
-    universe = judged.select(F.explode("keys"))
+    universe = judged.select(F.explode(keys))
     verdicts = {v: build_cascade(spark.createDataFrame([(r,) for r, w in rules.items() if w == v], "key string"), universe) for v in sorted({*rules.values()})}
-    hosts = build_cascade(unwanted, judged.select("host"))
 
     def fits(key: Column) -> Column:
         found = F.lit(False)
@@ -132,11 +168,11 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], unwanted: DataFrame,
             found = found | cascade.has(key)
         return found
 
-    judged = judged.withColumn("rule", F.get(F.filter("keys", fits), F.lit(0)))
-    verdict = F.when(hosts.has(F.col("host")), F.lit("block")).otherwise(F.lit("allow"))
+    judged = judged.withColumn("rule", F.get(F.filter(keys, fits), F.lit(0)))
+    verdict = F.when(F.col(listed), F.lit("block")).otherwise(F.lit("allow"))
     for value, cascade in verdicts.items():
         verdict = F.when(F.col("rule").isNotNull() & cascade.has(F.col("rule")), F.lit(value)).otherwise(verdict)
-    return judged.withColumn("verdict", verdict).drop("keys")
+    return judged.withColumn("verdict", verdict).drop(keys, listed)
 
 
 def unwanted_hosts(pages: DataFrame, url: str = "url") -> DataFrame:

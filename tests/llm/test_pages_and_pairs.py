@@ -7,6 +7,7 @@ import random
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from labour_analytics.llm import html_text, near_duplicates, url_filter
 from tests.llm.rows import ODD_TEXTS, documents, invented, words
@@ -41,6 +42,30 @@ def model() -> html_text.Model:
     return html_text.train()
 
 
+def test_lists_longer_than_a_part_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "PART_KEYS", 150)
+    rows = spark.range(3000).selectExpr("if(id % 50 = 0, null, concat('h', id % 900)) as key", "id as keys_of_url")
+    listed = spark.range(0, 1800, 4).selectExpr("concat('h', id)")
+    found = url_filter.mark_listed(rows, "key", listed, "is_listed").collect()
+    names = {f"h{i}" for i in range(0, 1800, 4)}
+    assert len(found) == 3000 and all(r["is_listed"] == (r["key"] in names) for r in found)
+
+
+def test_filters_grow_with_the_list_and_not_with_the_corpus(spark):
+    listed = spark.range(20).selectExpr("concat('h', id)")
+    cascade = url_filter.build_cascade(listed, spark.range(300_000).selectExpr("concat('h', id)"))
+    assert sum(map(len, cascade.levels)) < 400
+    assert spark.range(300_000).where(cascade.has(F.concat(F.lit("h"), "id"))).count() == 20
+
+
+def test_columns_named_like_the_results_are_replaced(spark):
+    """A made-up page table that has such columns already."""
+    pages = spark.createDataFrame([(1, "http://A.example.org/es/x", "old", 5, "k")], "page_id int, url string, host string, verdict int, keys string")
+    row = url_filter.judge_urls(pages, url_filter.RULES, spark.createDataFrame([], "host string")).first()
+    assert (row["host"], row["verdict"], row["rule"], row["keys"]) == ("a.example.org", "block", "example.org/es/", "k")
+    assert url_filter.judge_urls(pages.limit(0), url_filter.RULES, url_filter.unwanted_hosts(pages)).count() == 0
+
+
 def test_labelled_pages_are_decoded_as_marked(model):
     for page in html_text.PAGES:
         found = list(html_text.blocks(page))

@@ -95,7 +95,8 @@ def _bloom(keys: DataFrame, level: int, bits: int) -> bytes:
     places = keys.select(F.explode(F.array(*_places(F.col("key"), level, 8 * size))).alias("place"))
     bytes_ = places.groupBy(F.shiftright("place", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(place % 8 as int))")).alias("value"))
     out = bytearray(size)
-    for row in bytes_.toLocalIterator():
+    # Each partition is fetched by a job of its own.
+    for row in bytes_.coalesce(4).toLocalIterator():
         out[row["at"]] = row["value"]
     return bytes(out)
 

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from labour_analytics.plans import indicator_jobs, survey_jobs
+from labour_analytics.plans import indicator_jobs, survey_jobs, table_jobs
 from labour_analytics.plans.publish import read_prepared_survey, write_prepared_survey
 from labour_analytics.plans import analyses as A
 from labour_analytics.sources import tables
@@ -54,3 +54,11 @@ def test_prepared_table_prunes_years_and_pushes_provinces(spark, sf001, scratch)
     plan = _plan(A.province_sector_share_by_year(survey.where("anio = 2019")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [isnotnull(anio" in scan and "EqualTo(provincia,Loja)" in scan
+
+
+@pytest.mark.parametrize("job", [table_jobs.dedupe_respondents])
+def test_repeats_are_removed_after_rows_are_dealt(spark, sf0001, job):
+    steps = _plan(job(spark, sf0001)).splitlines()
+    scan = next(i for i, step in enumerate(steps) if "FileScan" in step)
+    above = [step for step in steps[:scan] if "Exchange" in step or "Aggregate" in step]
+    assert "Exchange" in above[-1], above

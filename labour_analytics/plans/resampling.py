@@ -86,7 +86,10 @@ def replicate_weight_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = used.where("household IS NOT NULL")
     rows = known.select(*GROUP, "x", "w", F.lit(1).cast("long").alias("households"), F.xxhash64(*GROUP, "household").alias("seed")).unionByName(alone)
 
-    partial = rows.mapInPandas(_replicate_weights, "anio int, provincia string, x int, weights array<double>")
+    # With equal incomes side by side, a batch's many draws add up to a few rows before they are shuffled.
+    # The seeds split an income that very many people have.
+    near = rows.repartitionByRange(*GROUP, "x", "seed").sortWithinPartitions(*GROUP, "x")
+    partial = near.mapInPandas(_replicate_weights, "anio int, provincia string, x int, weights array<double>")
     summed = partial.groupBy(*GROUP, "x").agg(Summarizer.sum(array_to_vector("weights")).alias("sums"))
     errors = summed.select(*GROUP, "x", vector_to_array("sums").alias("weights")).groupBy(*GROUP).applyInPandas(
         _errors, "anio int, provincia string, se_mean_income double, se_gini double"

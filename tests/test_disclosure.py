@@ -93,3 +93,9 @@ def test_errors_do_not_depend_on_order_or_split(spark, sf0001, monkeypatch):
 def test_mean_and_gini_of_known_incomes():
     mean, gini = resampling.replicate_figures(np.array([0.0, 10.0]), np.array([[1.0, 3.0, 1.0], [1.0, 1.0, 0.0]]))
     assert mean.tolist() == [5.0, 2.5, 0.0] and gini[:2].tolist() == [0.5, 0.75] and np.isnan(gini[2])
+
+
+def test_equal_incomes_are_dealt_together_before_drawing(spark, sf0001):
+    steps = resampling.replicate_weight_errors(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    draws = next(i for i, step in enumerate(steps) if "MapInPandas" in step)
+    assert "rangepartitioning" in next(step for step in steps[draws:] if "Exchange" in step)

@@ -56,7 +56,7 @@ def test_prepared_table_prunes_years_and_pushes_provinces(spark, sf001, scratch)
     assert "PartitionFilters: [isnotnull(anio" in scan and "EqualTo(provincia,Loja)" in scan
 
 
-@pytest.mark.parametrize("job", [table_jobs.dedupe_respondents])
+@pytest.mark.parametrize("job", [table_jobs.dedupe_respondents, indicator_jobs.respondent_status_transitions])
 def test_repeats_are_removed_after_rows_are_dealt(spark, sf0001, job):
     steps = _plan(job(spark, sf0001)).splitlines()
     scan = next(i for i, step in enumerate(steps) if "FileScan" in step)

@@ -15,6 +15,7 @@ from labour_analytics import schema as S
 from labour_analytics.checkpoints import new_run_folder
 from labour_analytics.functions import cohorts as C
 from labour_analytics.functions.numbers import percent, weight_sum
+from labour_analytics.operators.quality import dedupe_rows
 from labour_analytics.plans.indicators import UNEMPLOYED_SQL
 from labour_analytics.plans.sql_text import quote, with_survey
 from labour_analytics.plans.survey_jobs import survey
@@ -108,7 +109,7 @@ def small_area_unemployment(spark: SparkSession, tables_dir: str) -> DataFrame:
     The fewer people a canton's rate rests on, the more it borrows.
     """
     weight = F.col("factor_expansion")
-    used = tables.respondents(spark, tables_dir).distinct().where(
+    used = dedupe_rows(tables.respondents(spark, tables_dir)).where(
         F.col("anio").isNotNull() & F.col("canton").isNotNull() & C.known_status() & (weight > 0) & ~F.isnan(weight)
     )
     cantons = used.groupBy("anio", "canton").agg(

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from labour_analytics.plans import indicator_jobs, survey_jobs, table_jobs
+from labour_analytics.plans import estimates, indicator_jobs, survey_jobs, table_jobs
 from labour_analytics.plans.publish import read_prepared_survey, write_prepared_survey
 from labour_analytics.plans import analyses as A
 from labour_analytics.sources import tables
@@ -56,7 +56,9 @@ def test_prepared_table_prunes_years_and_pushes_provinces(spark, sf001, scratch)
     assert "PartitionFilters: [isnotnull(anio" in scan and "EqualTo(provincia,Loja)" in scan
 
 
-@pytest.mark.parametrize("job", [table_jobs.dedupe_respondents, indicator_jobs.respondent_status_transitions])
+@pytest.mark.parametrize(
+    "job", [table_jobs.dedupe_respondents, indicator_jobs.respondent_status_transitions, estimates.small_area_unemployment]
+)
 def test_repeats_are_removed_after_rows_are_dealt(spark, sf0001, job):
     steps = _plan(job(spark, sf0001)).splitlines()
     scan = next(i for i, step in enumerate(steps) if "FileScan" in step)

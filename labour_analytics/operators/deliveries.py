@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labour_analytics import schema as S
-from labour_analytics.operators.joins import bounded_broadcast
+from labour_analytics.operators.joins import fits_broadcast
 from labour_analytics.operators.quality import drop_label_flags, unknown_label, with_label_flags
 from labour_analytics.sources.delivery_lines import (
     FIELDS_PER_LINE,
@@ -36,6 +36,12 @@ from labour_analytics.sources.delivery_lines import (
 
 DELIVERY_ORDER = ["recibido", "archivo", "num_linea"]
 
+# Hash marks of changed keys, two bytes each, are broadcast in buckets of about so
+# many keys; a key without a change meets its mark there once in 1,000 times.
+KEYS_PER_BUCKET = 64
+# Marks of more keys, about 150 MB, are not broadcast.
+MOST_MARKED_KEYS = 50_000_000
+
 
 def assess_lines(lines: DataFrame, codebook: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed data lines with ``motivo``: the quarantine reason, NULL for a good line.
@@ -92,6 +98,22 @@ def latest_per_key(
     )
 
 
+def _split_by_marks(target: DataFrame, keys: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """``target`` rows whose key may be among ``keys``, and those whose key certainly is not."""
+
+    def place(df: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*[df[k] for k in keys.columns])
+        return F.pmod(F.shiftright(hashed, 16), F.lit(buckets)), (hashed.bitwiseAND(65535) - 32768).cast("smallint")
+
+    bucket, mark = place(keys)
+    marks = F.broadcast(keys.groupBy(bucket.alias("_bucket")).agg(F.collect_set(mark).alias("_marks")))
+    bucket, mark = place(target)
+    marked = (bucket == marks["_bucket"]) & F.array_contains(marks["_marks"], mark)
+    for k in keys.columns:
+        marked = marked & target[k].isNotNull()
+    return target.join(marks, marked, "left_semi"), target.join(marks, marked, "left_anti")
+
+
 def upsert(
     target: DataFrame, changes: DataFrame, key: Sequence[str] = S.WAVE_KEY
 ) -> DataFrame:
@@ -101,21 +123,25 @@ def upsert(
     can never match and skip the join, so they cannot pile up in one task; the
     rest are anti-joined against the changed keys.  When the changed keys are
     few (their count is checked) they are broadcast and the target is never
-    shuffled; otherwise the anti-join shuffles on the key, with adaptive
-    execution splitting any skewed partition.  Running it again with the same
-    changes gives the same rows.  Pass ``changes`` materialised (see
-    ``labour_analytics.checkpoints.materialised``) so the check does not
-    compute it twice.
+    shuffled.  Of more keys only short hash marks are broadcast, and just the
+    target rows that meet one are shuffled on the key and compared exactly,
+    with adaptive execution splitting any skewed partition.  Running it again
+    with the same changes gives the same rows.  Pass ``changes`` materialised
+    (see ``labour_analytics.checkpoints.materialised``) so the checks do not
+    compute it again.
     """
-    complete = F.lit(True)
-    for k in key:
-        complete = complete & F.col(k).isNotNull()
     columns = target.columns
-    changed_keys = bounded_broadcast(changes.select(*[F.col(k).alias(f"_c_{k}") for k in key]))
-    cond = None
+    keys = changes.select(*key)
+    changed_keys = keys.select(*[F.col(k).alias(f"_c_{k}") for k in key])
+    complete, cond = F.lit(True), F.lit(True)
     for k in key:
-        eq = F.col(k) == F.col(f"_c_{k}")
-        cond = eq if cond is None else cond & eq
-    kept = target.where(complete).join(changed_keys, cond, "left_anti")
-    no_key = target.where(~complete)
-    return kept.unionByName(no_key).unionByName(changes.select(*columns))
+        complete = complete & F.col(k).isNotNull()
+        cond = cond & (F.col(k) == F.col(f"_c_{k}"))
+    compared, kept = target.where(complete), target.where(~complete)
+    if fits_broadcast(changed_keys):
+        changed_keys = F.broadcast(changed_keys)
+    elif [target.schema[k].dataType for k in key] == [f.dataType for f in keys.schema]:  # else equal keys may hash apart
+        n = keys.count()
+        if n <= MOST_MARKED_KEYS:
+            compared, kept = _split_by_marks(target, keys, n // KEYS_PER_BUCKET + 1)
+    return compared.join(changed_keys, cond, "left_anti").unionByName(kept).unionByName(changes.select(*columns))

@@ -9,7 +9,10 @@ same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labour_analytics import schema as S
@@ -18,6 +21,10 @@ from labour_analytics.operators import deliveries as D
 from labour_analytics.sources.delivery_lines import parse_lines
 from labour_analytics.plans.sql_text import quote
 
+# A writing task sorts its rows by wave, and they take about 20 times the memory of
+# their file: 600 MB for a part of this size, which is not spilled to disk.
+WRITTEN_PART_BYTES = 32 * 1024 * 1024
+
 
 def read_survey_lines(lines: DataFrame) -> DataFrame:
     """Data lines parsed into ``id_linea`` plus the 17 typed survey columns."""
@@ -52,6 +59,19 @@ def upsert_survey_deliveries(
     return D.upsert(respondents.select(*S.SURVEY_COLUMNS), changes)
 
 
+@contextmanager
+def _small_parts(spark: SparkSession) -> Iterator[None]:
+    """Files are read in parts of at most ``WRITTEN_PART_BYTES`` meanwhile."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > WRITTEN_PART_BYTES:
+        spark.conf.set(name, str(WRITTEN_PART_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_upsert(
     respondents: DataFrame,
     lines: DataFrame,
@@ -70,7 +90,8 @@ def write_upsert(
     D.quarantined(assessed).write.mode("overwrite").parquet(quarantine_path)
     changes = materialised(D.latest_per_key(D.accepted(assessed)).select(*S.SURVEY_COLUMNS))
     merged = D.upsert(respondents.select(*S.SURVEY_COLUMNS), changes)
-    merged.write.mode("overwrite").partitionBy("anio", "mes").parquet(target_path)
+    with _small_parts(respondents.sparkSession):
+        merged.write.mode("overwrite").partitionBy("anio", "mes").parquet(target_path)
 
 
 def late_delivery_report(lines: DataFrame, codebook: DataFrame, late_days: int = 60) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from labour_analytics import schema as S
+from labour_analytics.operators.deliveries import upsert
 from labour_analytics.plans import deliveries as D
 from labour_analytics.sources import tables
 
@@ -21,3 +24,47 @@ def test_upsert_is_idempotent(spark, odd, scratch):
     assert _rows(merged) == _rows(D.upsert_survey_deliveries(tables.respondents(spark, odd), lines, codebook))
     quarantine = spark.read.parquet(f"{scratch}/quarantine-1")
     assert quarantine.count() == D.validate_survey_deliveries(lines, codebook).count() > 0
+
+
+def test_many_changes_do_not_shuffle_the_whole_target(spark, scratch):
+    target = spark.range(300_000).select(
+        F.when(F.col("id") % 10 > 0, F.col("id")).alias("person"), (F.col("id") % 4).cast("int").alias("wave"), F.lit("old").alias("answer")
+    )
+    target = target.unionByName(target.where("person < 1000"))  # repeated keys
+    # Over 200,000 changed keys; those up to 299,999 have a row in the target.
+    changed = spark.range(297_000, 510_000).select(
+        F.col("id").alias("person"), (F.col("id") % 4).cast("int").alias("wave"), F.lit("new").alias("answer")
+    )
+    target.write.parquet(f"{scratch}/many-target")
+    changed.write.parquet(f"{scratch}/many-changes")
+    target, changed = spark.read.parquet(f"{scratch}/many-target"), spark.read.parquet(f"{scratch}/many-changes")
+    broadcast_size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = upsert(target, changed, ["person", "wave"])
+        got = merged.groupBy("answer").agg(F.count("*"), F.count("person"), F.sum("person")).orderBy("answer").collect()
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_size)
+    kept = [i for i in range(297_000) if i % 10] + [i for i in range(1000) if i % 10]
+    assert [tuple(r) for r in got] == [
+        ("new", 213_000, 213_000, sum(range(297_000, 510_000))),
+        ("old", len(kept) + 30_000, len(kept), sum(kept)),
+    ]
+    # Whole rows of the target are shuffled only after a join that looks for marks.
+    shuffles = [part.split("FileScan")[:2] for part in plan.split("Exchange hashpartitioning(person")[1:]]
+    whole = [above for above, scan in shuffles if "answer" in scan.splitlines()[0]]
+    assert whole and all("LeftSemi" in above for above in whole)
+
+
+def test_written_parts_are_small_and_the_setting_returns(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    try:
+        for size, used in (("128MB", str(D.WRITTEN_PART_BYTES)), ("100k", "100k")):
+            spark.conf.set(name, size)
+            with D._small_parts(spark):
+                assert spark.conf.get(name) == used
+            assert spark.conf.get(name) == size
+    finally:
+        spark.conf.set(name, before)

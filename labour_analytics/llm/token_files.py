@@ -48,7 +48,7 @@ _BUCKETS = 20
 
 def _pair_buckets(ids: np.ndarray) -> np.ndarray:
     mixed = ids[:-1] * np.uint32(0x9E3779B1) ^ ids[1:] * np.uint32(0x85EBCA77)
-    return (mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(32 - _BUCKETS)
+    return ((mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(32 - _BUCKETS)).astype(np.intp)
 
 
 def _lengths(symbols: np.ndarray, expansions: np.ndarray) -> np.ndarray:
@@ -66,13 +66,17 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     where two pairs overlap.
     """
     rules, expansions = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
+    one, place = np.zeros(1 << _BUCKETS, np.int64), np.zeros(1 << _BUCKETS, np.int64)
     while len(ids) > 2 * LEAST_PAIRS:
         bucket = _pair_buckets(ids)
-        one = np.zeros(1 << _BUCKETS, np.int64)
-        one[bucket] = np.arange(len(bucket))  # a pair that stands for its bucket
-        same = (ids[:-1] == ids[one[bucket]]) & (ids[1:] == ids[one[bucket] + 1])
-        times = np.where(same, np.bincount(bucket[same], minlength=1 << _BUCKETS)[bucket], 0)
-        times[times < LEAST_PAIRS] = 0
+        # Most pairs are rare: only those in buckets that are full enough are compared.
+        often = np.flatnonzero((np.bincount(bucket, minlength=1 << _BUCKETS) >= LEAST_PAIRS)[bucket])
+        full = bucket[often]
+        one[full] = often  # a pair that stands for its bucket
+        same = (ids[often] == ids[one[full]]) & (ids[often + 1] == ids[one[full] + 1])
+        counts = np.where(same, np.bincount(full[same], minlength=1 << _BUCKETS)[full], 0)
+        times = np.zeros(len(bucket), np.int64)
+        times[often] = np.where(counts < LEAST_PAIRS, 0, counts)
         chosen = times > 0
         chosen[1:] &= times[1:] >= times[:-1]
         chosen[:-1] &= times[:-1] >= times[1:]
@@ -82,10 +86,13 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             at = at[(np.arange(len(at)) - np.repeat(opens, np.diff(np.append(opens, len(at))))) % 2 == 0]
         if len(at) < max(1, LEAST_GAIN * len(ids)):
             break
-        used, rule = np.unique(bucket[at], return_inverse=True)
+        replaced = np.zeros(1 << _BUCKETS, bool)
+        replaced[bucket[at]] = True
+        used = np.flatnonzero(replaced)
+        place[used] = np.arange(len(used))
         pairs = np.stack((ids[one[used]], ids[one[used] + 1]), axis=1)
         ids = ids.copy()
-        ids[at] = FIRST_SYMBOL + len(rules) + rule
+        ids[at] = FIRST_SYMBOL + len(rules) + place[bucket[at]]
         ids = np.delete(ids, at + 1)
         stands_for = _lengths(pairs.ravel(), expansions).reshape(-1, 2).sum(axis=1)
         rules, expansions = np.concatenate((rules, pairs)), np.concatenate((expansions, stands_for.astype(np.uint32)))

@@ -136,7 +136,7 @@ def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", text: s
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, arrow)], schema=arrow)
 
         for batch in pieces(batches, "text"):
-            for k, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+            for k, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 keys.append(k)
                 parts.append(ids + end)
                 size += len(ids) // 4 + 1

@@ -37,6 +37,20 @@ def test_ids_by_word_equal_those_of_whole_texts(texts):
     assert encoder(path).encode(texts) == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.sampled_from(" \n\r\t\x01\x1c\x85\xa0\u2003\u3000abS'st1.,!éÉ×ǆ漢ế”"), max_size=16), max_size=4))
+def test_cutting_at_words_keeps_ids_with_any_white_space(texts):
+    one = encoder(tokenizer_file(VOCABULARY, None))
+    assert one.encode(texts) == [np.array(one.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+def test_a_word_is_learnt_once_whatever_stop_follows():
+    one = token_ids.Encoder(tokenizer_file(VOCABULARY, None))
+    words = [a + b + "é" * c for a in "bcdfg" for b in "aeiou" for c in (0, 1)]
+    one.encode([" ".join(w + stop for w in words) for stop in ("", *".,;:!?")])
+    assert sum(map(len, one.known.values())) <= len(words) + 10
+
+
 def test_forgetting_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(token_ids, "MOST_BYTES", 4000)
     one = token_ids.Encoder(tokenizer_file(VOCABULARY, None))

@@ -57,7 +57,7 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", end_id: int =
         for batch in pieces(batches, "text"):
             rows: list[int] = []
             numbers, sequences = [], []
-            for row, ids in enumerate(encode(batch.column(1).to_pylist())):
+            for row, ids in enumerate(encode(batch.column(1))):
                 ids += end
                 start = 0
                 for length in cut(len(ids) // 4, longest):

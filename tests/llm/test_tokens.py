@@ -51,6 +51,12 @@ def test_a_word_is_learnt_once_whatever_stop_follows():
     assert sum(map(len, one.known.values())) <= len(words) + 10
 
 
+def test_blank_lines_do_not_keep_words_from_being_remembered():
+    one = token_ids.Encoder(tokenizer_file(VOCABULARY, None))
+    one.encode(["first words\n\nsecond words\tthird  words"])
+    assert sum(map(len, one.known.values())) >= 5
+
+
 def test_forgetting_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(token_ids, "MOST_BYTES", 4000)
     one = token_ids.Encoder(tokenizer_file(VOCABULARY, None))

respondent_version_history: sort each task's rows once, hold them once

Symptom: Writing the history spilled to disk: 1,420 MB for 3.4 million respondents rows (0.11 GB) with 12 shuffle partitions and 2 GB of heap.
Evidence: After the shuffle each task held its whole rows in two hash tables to remove repeats, sorted them twice for the windows and once more for the folders by year; the largest task took 923 MB.
Fix: Rows are sorted once, by year, wave, person and moment. Repeats follow each other in that order, the windows use it and the writer needs no sort of its own. Rows without a full key take the same path, so respondents are read once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2192 -> 2244 s, shuffle 5.89 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.06 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 1292 -> 478 MB; at 6 GB of input CPU 8903 -> 9900 s, shuffle 35.34 -> 35.38 GB, spill 86.03 -> 0.00 GB, read 12.28 -> 12.27 GB, longest task 52 -> 68 s, peak JVM execution memory of a task 3825 -> 872 MB; with hot keys, at 1 GB of input CPU 1797 -> 2115 s, shuffle 5.88 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 1292 -> 478 MB.

@@ -37,24 +37,27 @@ def version_history(respondents: DataFrame, lines: DataFrame, codebook: DataFram
 
     The first versions are the respondents rows, exact repeats once; they have no
     start.  Each delivery that changes something begins a new one.  Rows without a
-    full key are never replaced.  All rows of a key meet in one shuffle, which the
-    removal of repeats and both windows share.
+    full key are never replaced.  All rows of a key meet in one shuffle and are
+    sorted once: repeats then follow each other, all windows use that order, and
+    rows leave by year, as they are written.
     """
     first = respondents.select(*S.SURVEY_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"))
     later = delivered_rows(lines, codebook).withColumnRenamed("recibido", "valid_from")
-    rows = first.where(has_key()).unionByName(later).repartition(*S.WAVE_KEY).distinct()
-    by_key = Window.partitionBy(*S.WAVE_KEY)
-    in_order = by_key.orderBy(F.asc_nulls_first("valid_from"))
-    several = F.count_if(F.col("valid_from").isNull()).over(by_key) > 1
+    # Rows without a full key meet only their repeats.
+    alone = F.when(~has_key(), F.xxhash64(*S.SURVEY_COLUMNS))
+    key = ["anio", "mes", "id_persona", "_alone"]
+    order = [F.asc_nulls_first("valid_from"), *[c for c in S.SURVEY_COLUMNS if c not in key]]
+    rows = first.unionByName(later).withColumn("_alone", alone).repartition(*key).sortWithinPartitions(*key, *order)
+    in_order = Window.partitionBy(*key).orderBy(*order)
     row = F.struct(*S.SURVEY_COLUMNS)
-    repeats = row.eqNullSafe(F.lag(row).over(in_order))
+    before = F.lag(row).over(in_order)
     # After several respondents rows, the first delivery replaces them all, whatever it says.
-    replaces = several & F.lag("valid_from").over(in_order).isNull()
-    versions = rows.withColumn("_new", F.col("valid_from").isNull() | replaces | ~repeats).where("_new").drop("_new")
-    next_one = F.when(F.col("valid_from").isNull(), F.min("valid_from").over(by_key)).otherwise(F.lead("valid_from").over(in_order))
-    return versions.withColumn("valid_to", next_one).unionByName(
-        first.where(~has_key()).distinct().withColumn("valid_to", F.lit(None).cast("timestamp"))
-    )
+    several = ~before.eqNullSafe(F.first(row).over(in_order))
+    replaces = F.col("valid_from").isNotNull() & F.lag("valid_from").over(in_order).isNull() & several
+    versions = rows.withColumn("_new", replaces | ~row.eqNullSafe(before)).where("_new")
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    next_one = F.when(F.col("valid_from").isNull(), F.min("valid_from").over(whole_key)).otherwise(F.lead("valid_from").over(in_order))
+    return versions.withColumn("valid_to", next_one).drop("_new", "_alone")
 
 
 def respondent_version_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

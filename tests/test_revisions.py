@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from labour_analytics import schema as S
 from labour_analytics.plans import deliveries, population, revisions, table_jobs
+from labour_analytics.sources import tables
 from tests.oracle import assert_same_rows
+from tests.rows import respondent
 
 NAMES = ["respondent_version_history", "repair_survey_deliveries", "survey_as_of"]
 
@@ -69,6 +72,26 @@ def test_only_changes_begin_a_version(spark):
     ]
 
 
+def test_rows_without_a_full_key_appear_once_and_stay(spark):
+    codebook = spark.createDataFrame([("area", "1 - Urbana", 1)], S.CODEBOOK_SCHEMA)
+    without = [respondent(**v) for v in (
+        {"id_persona": None}, {"id_persona": None, "edad": None}, {"anio": None}, {"mes": None, "area": "a", "genero": None}, {"mes": None, "area": None, "genero": "a"}
+    )]
+    replaced = [respondent(id_persona=Decimal(1), anio=2020, mes=3, edad=age) for age in (30, None)]
+    base = spark.createDataFrame((without + replaced) * 3, S.RESPONDENTS_SCHEMA)
+    found = revisions.version_history(base, delivered(spark, (day(2), line(1))), codebook).collect()
+    versions = Counter((tuple(r)[:17], r["valid_to"] and r["valid_to"].day) for r in found if r["valid_from"] is None)
+    assert versions == Counter([(r, None) for r in without] + [(r, 2) for r in replaced]) and len(found) == 8
+
+
+def test_history_holds_the_rows_of_a_task_once(spark, odd):
+    """One sort after the shuffle serves the removal of repeats, the windows and the folders by year."""
+    history = revisions.version_history(tables.respondents(spark, odd), tables.survey_lines(spark, odd), tables.codebook(spark, odd))
+    plan = history.sortWithinPartitions("anio")._jdf.queryExecution().executedPlan().toString()
+    after_shuffle = plan.split("REPARTITION_BY_COL")[0]
+    assert after_shuffle.count("Sort [") == 1 and "Aggregate" not in after_shuffle
+
+
 def test_spelling_is_repaired_but_accents_count(spark):
     labels = [("area", "1 - Urbána", 1), ("area", "2 - Rural", 2), ("area", "2 - RURAL", 3), ("area", "3 - Mixta", 4)]
     codebook = spark.createDataFrame(labels, S.CODEBOOK_SCHEMA)

@@ -119,16 +119,16 @@ def upsert(
 ) -> DataFrame:
     """Replace every ``target`` row whose key appears in ``changes`` by the change row.
 
-    ``changes`` must hold one row per key.  Target rows with a NULL key part
-    can never match and skip the join, so they cannot pile up in one task; the
-    rest are anti-joined against the changed keys.  When the changed keys are
-    few (their count is checked) they are broadcast and the target is never
-    shuffled.  Of more keys only short hash marks are broadcast, and just the
-    target rows that meet one are shuffled on the key and compared exactly,
-    with adaptive execution splitting any skewed partition.  Running it again
-    with the same changes gives the same rows.  Pass ``changes`` materialised
-    (see ``labour_analytics.checkpoints.materialised``) so the checks do not
-    compute it again.
+    ``changes`` must hold one row per key.  Target rows are anti-joined against
+    the changed keys; those with a NULL key part never match.  When the changed
+    keys are few (their count is checked) they are broadcast, and the target is
+    read once and never shuffled.  Of more keys only short hash marks are
+    broadcast, and just the target rows that meet one are shuffled on the key and
+    compared exactly, with adaptive execution splitting any skewed partition.
+    Rows with a NULL key part are not shuffled, so they cannot pile up in one
+    task.  Running it again with the same changes gives the same rows.  Pass
+    ``changes`` materialised (see ``labour_analytics.checkpoints.materialised``)
+    so the checks do not compute it again.
     """
     columns = target.columns
     keys = changes.select(*key)
@@ -137,10 +137,10 @@ def upsert(
     for k in key:
         complete = complete & F.col(k).isNotNull()
         cond = cond & (F.col(k) == F.col(f"_c_{k}"))
-    compared, kept = target.where(complete), target.where(~complete)
     if fits_broadcast(changed_keys):
-        changed_keys = F.broadcast(changed_keys)
-    elif [target.schema[k].dataType for k in key] == [f.dataType for f in keys.schema]:  # else equal keys may hash apart
+        return target.join(F.broadcast(changed_keys), cond, "left_anti").unionByName(changes.select(*columns))
+    compared, kept = target.where(complete), target.where(~complete)
+    if [target.schema[k].dataType for k in key] == [f.dataType for f in keys.schema]:  # else equal keys may hash apart
         n = keys.count()
         if n <= MOST_MARKED_KEYS:
             compared, kept = _split_by_marks(target, keys, n // KEYS_PER_BUCKET + 1)

@@ -21,7 +21,7 @@ from labour_analytics.operators import deliveries as D
 from labour_analytics.sources.delivery_lines import parse_lines
 from labour_analytics.plans.sql_text import quote
 
-# A writing task sorts its rows by wave, and they take about 20 times the memory of
+# Tasks sort lines by key and written rows by wave, and these take about 20 times the memory of
 # their file: 600 MB for a part of this size, which is not spilled to disk.
 WRITTEN_PART_BYTES = 32 * 1024 * 1024
 
@@ -87,10 +87,16 @@ def write_upsert(
     deliveries writes the same rows.
     """
     assessed = D.assess_lines(lines, codebook)
-    D.quarantined(assessed).write.mode("overwrite").parquet(quarantine_path)
-    changes = materialised(D.latest_per_key(D.accepted(assessed)).select(*S.SURVEY_COLUMNS))
-    merged = D.upsert(respondents.select(*S.SURVEY_COLUMNS), changes)
+    # Lines are read and assessed once for both tables.  A bad line is a key of its own, without
+    # its answers; of good lines the latest for each key is left.
+    good = F.col("motivo").isNull()
+    answers = {c: F.when(good, F.col(c)) for c in S.SURVEY_COLUMNS}
+    bad_line = F.when(~good, F.monotonically_increasing_id())
+    settled = D.latest_per_key(assessed.withColumns({**answers, "_bad_line": bad_line}), [*S.WAVE_KEY, "_bad_line"])
     with _small_parts(respondents.sparkSession):
+        settled = materialised(settled.drop("_bad_line"))
+        D.quarantined(settled).write.mode("overwrite").parquet(quarantine_path)
+        merged = D.upsert(respondents.select(*S.SURVEY_COLUMNS), D.accepted(settled).select(*S.SURVEY_COLUMNS))
         merged.write.mode("overwrite").partitionBy("anio", "mes").parquet(target_path)
 
 

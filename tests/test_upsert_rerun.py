@@ -26,6 +26,33 @@ def test_upsert_is_idempotent(spark, odd, scratch):
     assert quarantine.count() == D.validate_survey_deliveries(lines, codebook).count() > 0
 
 
+def test_lines_are_read_once_and_repeated_bad_lines_stay(spark, odd, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    once, codebook, people = tables.survey_lines(spark, odd), tables.codebook(spark, odd), tables.respondents(spark, odd)
+    twice = once.unionByName(once)
+    D.write_upsert(people, twice.mapInArrow(counted, twice.schema), codebook, f"{scratch}/upsert-twice", f"{scratch}/quarantine-twice")
+    assert read.value == twice.count()
+    bad = spark.read.parquet(f"{scratch}/quarantine-twice").collect()
+    assert sorted(bad, key=repr) == sorted(2 * D.validate_survey_deliveries(once, codebook).collect(), key=repr)
+    assert _rows(spark.read.parquet(f"{scratch}/upsert-twice")) == _rows(D.upsert_survey_deliveries(people, once, codebook))
+
+
+def test_few_changes_read_the_target_once(spark, scratch):
+    rows = [(1, 1, "old"), (1, 1, "old"), (2, 1, "old"), (None, 1, "old"), (1, None, "old"), (None, None, "old")]
+    schema = "person long, wave int, answer string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/few-target")
+    merged = upsert(spark.read.parquet(f"{scratch}/few-target"), spark.createDataFrame([(1, 1, "new"), (3, 1, "new")], schema), ["person", "wave"])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted([*rows[2:], (1, 1, "new"), (3, 1, "new")], key=repr)
+    assert plan.count("FileScan") == 1
+
+
 def test_many_changes_do_not_shuffle_the_whole_target(spark, scratch):
     target = spark.range(300_000).select(
         F.when(F.col("id") % 10 > 0, F.col("id")).alias("person"), (F.col("id") % 4).cast("int").alias("wave"), F.lit("old").alias("answer")

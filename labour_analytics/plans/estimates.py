build_household_table: shuffle what is added up, not whole rows

Symptom: The job shuffled 538 MB for 85 MB of respondents (3.4 million rows), over six times what it read.
Evidence: All 17 columns and the household id went through the shuffle, since repeats are removed after it; the table itself needs ages, statuses and incomes only.
Fix: Rows carry the household, the member's two digits, the yes-or-no answers that are counted and the income. Repeats matter only for incomes, so rows with one also carry two 64-bit hashes of their other columns. Tasks take at most 16 MB of these short rows, so they don't hold more of them than before.
Effect: at 1 GB of input CPU 1058 -> 627 s, shuffle 5.38 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 549 -> 227 MB; at 6 GB of input CPU 4589 -> 2741 s, shuffle 32.29 -> 9.67 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 6.82 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 1577 -> 940 MB; with hot keys, at 1 GB of input CPU 958 -> 592 s, shuffle 5.37 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 549 -> 227 MB.

@@ -6,6 +6,9 @@ answers.  Models are fitted to these sums, whose number doesn't grow with the su
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,34 +24,67 @@ from labour_analytics.plans.sql_text import quote, with_survey
 from labour_analytics.plans.survey_jobs import survey
 from labour_analytics.sources import tables
 
+# Short rows are shuffled in few bytes, but take about 20 times as much in the tables that
+# add them up: 300 MB for a part of this size.
+SHUFFLED_PART_BYTES = 16 * 1024 * 1024
+
+
+@contextmanager
+def _small_shuffled_parts(spark: SparkSession) -> Iterator[None]:
+    """Spark joins shuffled parts up to at most ``SHUFFLED_PART_BYTES`` for one task meanwhile."""
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before) > SHUFFLED_PART_BYTES:
+        spark.conf.set(name, str(SHUFFLED_PART_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
-def build_household_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write one row per household and wave: its members, earners, working minors and income.
 
-    A person id without its last two digits names the household.  All rows of a
-    household meet in one shuffle, after which repeats go, then persons and then
-    households are added up.  The table goes to ``out``, by default a new folder
-    under the shared checkpoint folder.
+def households(respondents: DataFrame) -> DataFrame:
+    """One row per household and wave: its members, earners, working minors and income.
+
+    A person id without its last two digits names the household.  Rows are cut
+    down to what is added up; then all rows of a household meet in one shuffle,
+    after which repeats go, and persons and households are added up.
     """
-    out = out or new_run_folder(spark, "households")
-    people = tables.respondents(spark, tables_dir).where("id_persona IS NOT NULL AND anio IS NOT NULL AND mes IS NOT NULL")
+    people = respondents.where("id_persona IS NOT NULL AND anio IS NOT NULL AND mes IS NOT NULL")
     wave = ["hogar", "anio", "mes"]
-    rows = people.withColumn("hogar", F.floor(F.col("id_persona") / 100).cast("decimal(24,0)")).repartition(*wave).distinct()
     minor, answered = C.minors(), F.nullif("ingreso_laboral", F.lit(S.INCOME_SENTINEL))
-    kinds = {
+    counted = {
         "n_ocupados": C.employed(), "n_desempleados": C.unemployed(), "n_menores": minor,
         "n_menores_ocupados": minor & C.employed(), "n_menores_no_pagados": minor & C.status_in(S.UNPAID),
     }
-    missing = F.coalesce(C.employed() & answered.isNull(), F.lit(False))
-    persons = rows.groupBy(*wave, "id_persona").agg(
-        *[F.max(F.coalesce(fits, F.lit(False))).alias(name) for name, fits in kinds.items()], F.sum(answered).alias("ingreso"), F.max(missing).alias("falta")
-    )
-    households = persons.groupBy(*wave).agg(
-        F.count("*").alias("n_personas"), *[F.count_if(name).alias(name) for name in kinds],
+    kinds = {**counted, "falta": C.employed() & answered.isNull()}
+    # Repeats change nothing but the income.  Rows that add to it carry two hashes of their other
+    # columns, 128 bits, to tell repeats from other rows.  Hashes skip NULLs, so one marks them.
+    others = [c for c in S.SURVEY_COLUMNS if c not in (*S.WAVE_KEY, "ingreso_laboral")]
+    hashes = [F.xxhash64(*others), F.xxhash64(*[F.col(c).isNull() for c in others], *others)]
+    rows = people.select(
+        F.floor(F.col("id_persona") / 100).cast("decimal(24,0)").alias("hogar"), "anio", "mes",
+        F.pmod("id_persona", F.lit(100)).cast("int").alias("miembro"), answered.alias("ingreso"),
+        *[F.coalesce(fits, F.lit(False)).alias(name) for name, fits in kinds.items()],
+        *[F.when(answered != 0, h).alias(f"_hash_{i}") for i, h in enumerate(hashes)],
+    ).repartition(*wave).distinct()
+    persons = rows.groupBy(*wave, "miembro").agg(*[F.max(name).alias(name) for name in kinds], F.sum("ingreso").alias("ingreso"))
+    return persons.groupBy(*wave).agg(
+        F.count("*").alias("n_personas"), *[F.count_if(name).alias(name) for name in counted],
         F.sum("ingreso").alias("ingreso_hogar"), (~F.max("falta")).alias("ingreso_completo"),
     )
-    households.write.parquet(out)
-    return spark.read.schema(households.schema).parquet(out)
+
+
+def build_household_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write one row per household and wave (see ``households``).
+
+    The table goes to ``out``, by default a new folder under the shared checkpoint
+    folder.
+    """
+    out = out or new_run_folder(spark, "households")
+    found = households(tables.respondents(spark, tables_dir))
+    with _small_shuffled_parts(spark):
+        found.write.parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
 
 
 _MINOR_SQL = "edad BETWEEN 15 AND 17"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -16,7 +18,7 @@ from labour_analytics.plans import estimates, population
 from labour_analytics.plans.survey_jobs import survey
 from labour_analytics.sources import tables
 from tests.oracle import assert_same_rows
-from tests.rows import respondent
+from tests.rows import respondent, respondents_df
 
 BOTH = pytest.mark.parametrize("folder", ["sf001", "odd"])
 
@@ -28,6 +30,38 @@ def test_matches_sql(spark, request, name, folder):
     assert_same_rows(getattr(estimates, name)(spark, tables_dir), tables_dir, getattr(estimates, f"{name.upper()}_SQL"))
 
 
+def test_only_exact_repeats_leave_the_household_income(spark):
+    person = {"id_persona": Decimal(101), "ingreso_laboral": 5}
+    different = [{"area": "a", "genero": None}, {"area": None, "genero": "a"}, {"factor_expansion": 0.0}, {"edad": None}, {"ingreso_laboral": 7}]
+    rows = [respondent(**person | values) for values in different] * 2 + [respondent(**person, factor_expansion=-0.0)]
+    rows += 2 * [respondent(id_persona=Decimal(199), ingreso_laboral=income) for income in (0, None, S.INCOME_SENTINEL)]
+    rows += 2 * [respondent(id_persona=Decimal(200), ingreso_laboral=None), respondent(id_persona=None), respondent(anio=None)]
+    found = estimates.households(respondents_df(spark, rows)).orderBy("hogar").collect()
+    assert [(int(r["hogar"]), r["n_personas"], r["n_ocupados"], r["ingreso_hogar"], r["ingreso_completo"]) for r in found] == [
+        (1, 2, 2, 4 * 5 + 7, False), (2, 1, 1, None, False)
+    ]
+
+
+def test_households_shuffle_no_answers(spark, odd, capsys):
+    estimates.households(tables.respondents(spark, odd)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    names = [column.partition("#")[0] for column in shuffled[0].split(", ")]
+    assert len(shuffled) == 1 and {"hogar", "anio", "mes"} == {"hogar", *S.SURVEY_COLUMNS} & {*names}
+
+
+def test_shuffled_parts_are_small_and_the_setting_returns(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    try:
+        for size, used in (("64MB", str(estimates.SHUFFLED_PART_BYTES)), ("100k", "100k")):
+            spark.conf.set(name, size)
+            with estimates._small_shuffled_parts(spark):
+                assert spark.conf.get(name) == used
+            assert spark.conf.get(name) == size
+    finally:
+        spark.conf.set(name, before)
+
+
 @BOTH
 def test_small_areas_solve_their_equation(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
